@@ -144,3 +144,147 @@ def team_match_downloads(spark, root, focus_team_id=DEFAULT_FOCUS_TEAM, data_ver
                     F.coalesce("event_rows", zero).alias("event_rows"),
                     F.coalesce("player_rows", zero).alias("player_rows"),
                     F.coalesce("team_rows", zero).alias("team_rows")))
+
+
+# ----------------------------------------------------------------- models
+
+def pass_network_centrality(spark, root, damping: float = 0.85):
+    from pitchside.operators.models import pass_network_centrality as centrality
+    ordered = _ordered(spark, root)
+    lineups = ev.starting_lineups(ordered)
+    return centrality(lineups, ev.pass_counts(ordered, lineups), damping)
+
+
+def shot_goal_model(spark, root):
+    from pitchside.operators.models import shot_goal_model as fit_and_score
+    shots = _ordered(spark, root).filter(F.col("type") == "Shot")
+    return fit_and_score(shots)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+TEAM_TOTALS_SQL = """
+SELECT match_id, team_id,
+       COALESCE(SUM(player_match_touches_inside_box), 0) AS team_touches_in_opp_box,
+       COALESCE(SUM(player_match_op_f3_forward_passes), 0) AS team_match_op_f3_passes,
+       COALESCE(SUM(player_match_op_f3_forward_passes), 0) AS team_match_f3_forward_passes
+FROM player_match_stats GROUP BY match_id, team_id
+"""
+
+_SIDES_SQL = """
+WITH rows AS (SELECT DISTINCT ON (match_id, team_id) * FROM team_match_stats),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY team_id) AS side_no,
+                  count(*) OVER (PARTITION BY match_id) AS teams FROM rows),
+home AS (SELECT * FROM ranked WHERE side_no = 1),
+away AS (SELECT * FROM ranked WHERE side_no = 2)
+"""
+
+SCORELINE_SQL = _SIDES_SQL + """
+SELECT h.match_id, h.team_id AS home_team_id, a.team_id AS away_team_id,
+       h.team_match_goals + COALESCE(h.team_match_opposition_own_goals, 0) AS home_goals,
+       a.team_match_goals + COALESCE(a.team_match_opposition_own_goals, 0) AS away_goals
+FROM home h LEFT JOIN away a USING (match_id)
+"""
+
+MATCH_INDEX_SQL = _SIDES_SQL + """
+SELECT h.match_id, h.match_date, h.team_id AS home_team_id, h.team_name AS home_team,
+       a.team_id AS away_team_id, a.team_name AS away_team,
+       h.team_name || ' vs ' || COALESCE(a.team_name, 'TBD') || ' - '
+         || COALESCE(strftime(h.match_date, '%b %d, %Y'), 'TBD') AS label
+FROM home h LEFT JOIN away a USING (match_id)
+"""
+
+MATCH_SUMMARY_SQL = _SIDES_SQL + """
+SELECT h.match_id, h.competition_name, h.season_name,
+       h.team_match_possession AS home_possession, a.team_match_possession AS away_possession,
+       h.team_match_np_xg AS home_np_xg, a.team_match_np_xg AS away_np_xg,
+       h.team_match_np_shots AS home_shots, a.team_match_np_shots AS away_shots,
+       h.team_match_passes AS home_passes, a.team_match_passes AS away_passes
+FROM home h LEFT JOIN away a USING (match_id)
+"""
+
+SEASON_TABLE_SQL = _SIDES_SQL + """
+, games AS (
+  SELECT h.competition_name, h.season_name, h.team_id,
+         h.team_match_goals + COALESCE(h.team_match_opposition_own_goals, 0) AS gf,
+         a.team_match_goals + COALESCE(a.team_match_opposition_own_goals, 0) AS ga
+  FROM home h JOIN away a USING (match_id)
+  UNION ALL
+  SELECT a.competition_name, a.season_name, a.team_id,
+         a.team_match_goals + COALESCE(a.team_match_opposition_own_goals, 0),
+         h.team_match_goals + COALESCE(h.team_match_opposition_own_goals, 0)
+  FROM home h JOIN away a USING (match_id)),
+tab AS (
+  SELECT competition_name, season_name, team_id, count(*) AS played,
+         count(*) FILTER (WHERE gf > ga) AS won, count(*) FILTER (WHERE gf = ga) AS drawn,
+         count(*) FILTER (WHERE gf < ga) AS lost, sum(gf) AS goals_for, sum(ga) AS goals_against
+  FROM games GROUP BY ALL)
+SELECT *, goals_for - goals_against AS goal_difference, won * 3 + drawn AS points,
+       row_number() OVER (PARTITION BY competition_name, season_name
+                          ORDER BY won * 3 + drawn DESC, goals_for - goals_against DESC,
+                                   goals_for DESC, team_id) AS position
+FROM tab
+"""
+
+POSSESSION_COUNTS_SQL = """
+WITH ev AS (SELECT DISTINCT ON (match_id, file_seq) match_id, file_seq, possession_team
+            FROM match_events),
+flagged AS (
+  SELECT match_id, possession_team,
+         (row_number() OVER w = 1
+          OR possession_team IS DISTINCT FROM lag(possession_team) OVER w) AS starts
+  FROM ev WINDOW w AS (PARTITION BY match_id ORDER BY file_seq))
+SELECT match_id, possession_team, count(*) AS possession_count
+FROM flagged WHERE starts AND possession_team IS NOT NULL GROUP BY ALL
+"""
+
+SEASON_TOUCHES_MEAN_SQL = """
+SELECT t.team_id, t.season_name, t.team_name,
+       (SELECT avg(p.player_season_touches_inside_box_90) FROM player_season_stats p
+        WHERE p.team_id = t.team_id AND p.season_name = t.season_name)
+         AS team_season_avg_touches_inside_box_90
+FROM (SELECT DISTINCT ON (team_id, season_name) * FROM team_season_stats) t
+"""
+
+TEAM_FIXTURES_SQL = """
+WITH m AS (SELECT DISTINCT ON (match_id) * FROM match_list
+           WHERE home_team_id = 3999000017 OR away_team_id = 3999000017)
+SELECT row_number() OVER (ORDER BY match_date, kick_off, match_id) AS fixture_no,
+       match_id, match_date, home_team, away_team, home_team_id = 3999000017 AS is_home,
+       competition_name, season_name
+FROM m
+"""
+
+XG_RACE_SQL = """
+WITH ev AS (
+  SELECT DISTINCT ON (match_id, file_seq) * FROM match_events),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY match_id
+            ORDER BY period, minute, second NULLS LAST, file_seq) AS event_seq,
+         minute + COALESCE(second, 0) / 60.0 AS time
+  FROM ev),
+teams AS (SELECT DISTINCT match_id, team_id FROM ordered),
+ends AS (SELECT match_id, max(time) AS end_time FROM ordered GROUP BY match_id),
+shots AS (
+  SELECT match_id, team_id, event_seq, time, player, shot_type, shot_outcome,
+         CAST(round_even(shot_xg * 100, 0) AS BIGINT) AS h
+  FROM ordered WHERE type = 'Shot' AND shot_xg IS NOT NULL),
+running AS (
+  SELECT *, row_number() OVER w AS k, sum(h) OVER w AS cum_after
+  FROM shots WINDOW w AS (PARTITION BY match_id, team_id ORDER BY event_seq
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+totals AS (SELECT match_id, team_id, count(*) AS n, sum(h) AS total_h FROM shots GROUP BY ALL)
+SELECT match_id, team_id, 0 AS point_seq, 'start' AS point_kind, 0.0 AS time, 0.0 AS cum_xg,
+       NULL AS player, NULL AS shot_type, NULL AS shot_outcome, NULL::DOUBLE AS xg
+FROM teams
+UNION ALL
+SELECT t.match_id, t.team_id, COALESCE(n, 0) * 2 + 1, 'end', e.end_time,
+       COALESCE(total_h, 0) / 100.0, NULL, NULL, NULL, NULL
+FROM teams t JOIN ends e USING (match_id) LEFT JOIN totals USING (match_id, team_id)
+UNION ALL
+SELECT match_id, team_id, k * 2 - 1, 'before', time, (cum_after - h) / 100.0, player, shot_type,
+       shot_outcome, h / 100.0 FROM running
+UNION ALL
+SELECT match_id, team_id, k * 2, 'after', time, cum_after / 100.0, player, shot_type,
+       shot_outcome, h / 100.0 FROM running
+"""

@@ -351,3 +351,40 @@ def coverage_matrix(spark, root):
 
 def matrix_profile(spark, root):
     return sm.matrix_profile(sm.rating_cells(read_table(spark, root, "competition_feed")))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+PLAYER_FEED_SCOPE_SQL = """
+WITH cuts AS (SELECT sync_run, min(page_offset) AS cut FROM feed_pages
+              WHERE status <> 'ok' GROUP BY sync_run),
+rec AS (SELECT DISTINCT ON (sync_run, page_offset, page_pos) * FROM player_feed)
+SELECT r.sync_run, r.page_offset, r.page_pos, r.page_offset + r.page_pos AS ingest_seq,
+       r.source_player_id, r.fetched_at
+FROM rec r LEFT JOIN cuts c USING (sync_run)
+WHERE c.cut IS NULL OR r.page_offset < c.cut
+"""
+
+REJECTED_COMPETITIONS_SQL = """
+WITH checked AS (
+  SELECT feed_run, array_pos, source_competition_id,
+         list_filter([
+           CASE WHEN source_competition_id IS NULL THEN 'missing_id' END,
+           CASE WHEN competition_name IS NULL THEN 'missing_name' END,
+           CASE WHEN length(competition_name) > 255 THEN 'name_too_long' END,
+           CASE WHEN length(country_name) > 100 THEN 'country_name_too_long' END,
+           CASE WHEN division_level NOT BETWEEN 1 AND 10 THEN 'division_range' END],
+           lambda x: x IS NOT NULL) AS errors
+  FROM competition_feed)
+SELECT * FROM checked WHERE len(errors) > 0
+"""
+
+SYNC_HEALTH_SQL = """
+WITH runs AS (
+  SELECT DISTINCT ON (sync_run_id) * FROM sync_log
+  ORDER BY sync_run_id, logged_at DESC, (status <> 'in_progress') DESC)
+SELECT sync_type, status, count(*) AS run_count, avg(duration_seconds) AS avg_duration_seconds,
+       sum(records_failed) AS failed_records, max(started_at) AS latest_start
+FROM runs WHERE started_at > TIMESTAMPTZ '2026-01-05 00:00:00+00' - INTERVAL 7 DAY
+GROUP BY ALL
+"""
