@@ -57,39 +57,36 @@ def top_k(df: DataFrame, order: list, k: int | None, name: str = "rank") -> Data
     return head.withColumn(name, F.row_number().over(Window.orderBy(*cols)).cast("int"))
 
 
-def assign_keys(keys: DataFrame, key_cols: list[str], id_col: str,
-                existing: DataFrame | None = None, buckets: int = SURROGATE_BUCKETS) -> DataFrame:
-    """Surrogate ids for the distinct ``key_cols`` of ``keys``.
-
-    Keys already in ``existing`` (a ``key_cols`` + ``id_col`` map) keep their id.
-    New keys get ids above the largest existing one: each key falls into one
-    of ``buckets`` hash buckets, is numbered inside its bucket in key order,
-    and is offset by the sizes of the buckets before it.  The ids depend only
-    on the key set and the map, so a rerun or a recomputed task gives the same
-    ids, and no step holds more than one bucket.
+def with_keys(df: DataFrame, key_cols: list[str], id_col: str,
+              existing: DataFrame | None = None, buckets: int = SURROGATE_BUCKETS) -> DataFrame:
+    """Add surrogate ids to a table holding one row per ``key_cols``.
+
+    Keys found in ``existing`` (a ``key_cols`` + ``id_col`` map) keep their
+    id.  A new key falls into one of ``buckets`` hash buckets and is numbered
+    in key order among the new keys of its bucket; its id is
+    ``(base + number) * buckets + bucket``, where ``base`` lies above every
+    existing id.  Ids are unique (the bucket is the residue, the number
+    separates keys within it), depend only on the key set and the map, and
+    need one window pass over the table: no step holds more than a bucket.
     """
-    distinct = keys.select(*key_cols).dropDuplicates()
+    bucket = F.pmod(F.xxhash64(*key_cols), F.lit(buckets))
     if existing is not None:
-        known = existing.select(*key_cols, id_col)
-        new = distinct.join(known.select(*key_cols), key_cols, "left_anti")
-        base = known.agg(F.max(id_col)).first()[0] or 0
+        known = existing.select(*key_cols, F.col(id_col).alias("_known_id"))
+        top = known.agg(F.max("_known_id")).first()[0]
+        base = 0 if top is None else top // buckets + 1
+        df = df.join(known, key_cols, "left")
     else:
-        known = None
-        new = distinct
         base = 0
-    new = new.withColumn("_bucket", F.pmod(F.xxhash64(*key_cols), F.lit(buckets)))
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key_cols))
-    numbered = new.withColumn("_local", local)
-    sizes = new.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # at most ``buckets`` rows: a fixed, small bound
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
-         - F.col("_n")).alias("_offset"))
-    fresh = (numbered.join(F.broadcast(offsets), "_bucket")
-             .select(*key_cols, (F.lit(base) + F.col("_offset") + F.col("_local")).cast("long")
-                     .alias(id_col)))
-    if known is None:
-        return fresh
-    kept = known.join(distinct, key_cols, "left_semi")
-    return kept.unionByName(fresh)
+        df = df.withColumn("_known_id", F.lit(None).cast("long"))
+    df = df.withColumn("_bucket", bucket).withColumn("_new", F.col("_known_id").isNull())
+    number = F.row_number().over(Window.partitionBy("_bucket", "_new").orderBy(*key_cols))
+    fresh = (F.lit(base) + number) * F.lit(buckets) + F.col("_bucket")
+    return (df.withColumn(id_col, F.coalesce(F.col("_known_id"), fresh.cast("long")))
+            .drop("_known_id", "_bucket", "_new"))
+
+
+def assign_keys(keys: DataFrame, key_cols: list[str], id_col: str,
+                existing: DataFrame | None = None, buckets: int = SURROGATE_BUCKETS) -> DataFrame:
+    """Surrogate ids for the distinct ``key_cols`` of ``keys`` (see ``with_keys``)."""
+    distinct = keys.select(*key_cols).dropDuplicates()
+    return with_keys(distinct, key_cols, id_col, existing, buckets)

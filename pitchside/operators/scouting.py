@@ -199,16 +199,27 @@ def transfer_history_rows(players: DataFrame) -> DataFrame:
         field("$.fee", integral, "bigint").alias("fee"))
 
 
+NUMBER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
+
+
 def xtv_history_points(players: DataFrame) -> DataFrame:
-    """Each player's value history as a dated series with the change to the previous point."""
+    """Each player's value history as a dated series with the change to the previous point.
+
+    Elements without a yyyy-MM-dd ``date`` text are skipped; ``value`` is
+    NULL unless it is a JSON number.
+    """
     elements = F.from_json("xtv_history", "array<string>")
-    rows = players.select("source_player_id", F.posexplode(elements).alias("point_index", "e"))
-    value_text = F.get_json_object("e", "$.value")
+    rows = (players.select("source_player_id", F.posexplode(elements).alias("point_index", "e"))
+            .withColumn("v", F.try_parse_json("e")))
+    kind = _json_kind("v", "$.value")
+    date_text = F.when(_json_kind("v", "$.date") == "STRING",
+                       F.expr("try_variant_get(v, '$.date', 'string')"))
     points = rows.select(
         "source_player_id", F.col("point_index").cast("int"),
-        F.try_to_date(F.get_json_object("e", "$.date"), "yyyy-MM-dd").alias("point_date"),
-        F.when(value_text.rlike(r"^[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?$"),
-               value_text.cast("double")).alias("value")).filter(F.col("point_date").isNotNull())
+        F.try_to_date(date_text, "yyyy-MM-dd").alias("point_date"),
+        F.when(kind.isin(NUMBER_KINDS) | kind.startswith("DECIMAL"),
+               F.expr("try_variant_get(v, '$.value', 'double')")).alias("value"),
+    ).filter(F.col("point_date").isNotNull())
     w = Window.partitionBy("source_player_id").orderBy("point_date", "point_index")
     return points.withColumn("change", F.col("value") - F.lag("value").over(w))
 

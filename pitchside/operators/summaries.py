@@ -154,16 +154,16 @@ def rating_cells(feed: DataFrame) -> DataFrame:
     the driver.
     """
     latest_run = feed.agg(F.max("feed_run").alias("feed_run"))
-    landing = (feed.join(latest_run, "feed_run")
-               .filter(F.col("country_name").isNotNull()))
-    levels = (landing.groupBy("feed_run")
+    whole = feed.join(latest_run, "feed_run")
+    levels = (whole.groupBy("feed_run")
               .agg(F.array_sort(F.collect_set("division_level")).alias("_levels")))
+    landing = whole.filter(F.col("country_name").isNotNull())
     countries = landing.select("feed_run", "country_name").distinct()
     last = (landing.filter(F.col("division_level").isNotNull())
             .groupBy("country_name", "division_level")
             .agg(F.max(F.struct("array_pos", "avg_team_rating")).alias("r"))
             .select("country_name", "division_level",
-                    F.col("r.avg_team_rating").cast("decimal(10,2)").alias("rating"),
+                    F.col("r.avg_team_rating").try_cast("decimal(10,2)").alias("rating"),
                     F.lit(True).alias("_present")))
     grid = (countries.join(levels, "feed_run")
             .select("country_name", F.explode("_levels").alias("division_level")))

@@ -4,7 +4,7 @@ Merges follow one rule: per vendor key the last accepted record in feed
 order wins, NULLs included.  "Last" is an aggregate (``max`` over a struct led
 by the feed position), so every merge is a hash aggregate with a map-side
 partial step: a key with very many records collapses before the shuffle.
-Surrogate ids come from ``assign_keys`` and survive reruns when the previous
+Surrogate ids come from ``with_keys`` and survive reruns when the previous
 id map is passed back in.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pitchside.functions.columns import first_by, last_by, to_json_keep_nulls
-from pitchside.functions.ordering import assign_keys
+from pitchside.functions.ordering import assign_keys, with_keys
 from pitchside.operators.feed import (
     COMPETITION_ORDER, FEED_ORDER, accepted_competitions, accepted_players, check_players,
     normalize_competitions, normalize_players)
@@ -55,9 +55,8 @@ def countries(feed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     latest = (counting.groupBy("source_country_id")
               .agg(last_by(COMPETITION_ORDER, ["country_name"], "r"))
               .select("source_country_id", F.col("r.country_name").alias("country_name")))
-    ids = assign_keys(latest, ["source_country_id"], "country_id", existing)
-    return latest.join(ids, "source_country_id").select("country_id", "source_country_id",
-                                                       "country_name")
+    return with_keys(latest, ["source_country_id"], "country_id", existing).select(
+        "country_id", "source_country_id", "country_name")
 
 
 # ------------------------------------------------------------- competitions
@@ -73,8 +72,7 @@ def competitions_table(feed: DataFrame, country_dim: DataFrame,
               .agg(last_by(COMPETITION_ORDER, payload, "last"),
                    first_by(COMPETITION_ORDER, ["landed_at"], "first"))
               .select("last.*", F.col("first.landed_at").alias("created_at")))
-    ids = assign_keys(merged, ["source_competition_id"], "competition_id", existing)
-    return (merged.join(ids, "source_competition_id")
+    return (with_keys(merged, ["source_competition_id"], "competition_id", existing)
             .join(country_dim.select("source_country_id", "country_id"), "source_country_id", "left")
             .withColumn("is_active", F.lit(True))
             .withColumn("updated_at", F.col("landed_at"))
@@ -132,8 +130,7 @@ def players_table(accepted: DataFrame, competitions: DataFrame,
                   .withColumn("created_at", F.coalesce("_prev_created", "created_at"))
                   .drop("_prev_created"))
         kept = previous.join(merged.select("source_player_id"), "source_player_id", "left_anti")
-    ids = assign_keys(merged, ["source_player_id"], "player_id", existing_ids)
-    table = (merged.join(ids, "source_player_id")
+    table = (with_keys(merged, ["source_player_id"], "player_id", existing_ids)
              .join(competitions.select("source_competition_id", "competition_id"),
                    "source_competition_id", "left")
              .withColumn("is_active", F.lit(True))
@@ -194,10 +191,8 @@ def player_changes(accepted: DataFrame, existing: DataFrame | None = None) -> Da
                .select("source_player_id", "sync_run", F.col("fetched_at").alias("changed_at"),
                        F.inline(F.filter(candidates, lambda s: s["changed"])))
                .drop("changed"))
-    ids = assign_keys(changes, ["source_player_id", "sync_run", "change_type"], "history_id",
-                      existing)
-    return changes.join(ids, ["source_player_id", "sync_run", "change_type"]) \
-        .select(*HISTORY_COLUMNS)
+    return with_keys(changes, ["source_player_id", "sync_run", "change_type"], "history_id",
+                     existing).select(*HISTORY_COLUMNS)
 
 
 def purge_history(history: DataFrame, as_of, months: int = 6) -> DataFrame:

@@ -63,9 +63,8 @@ def ingest_competitions(spark: SparkSession, root: str, out: str | None = None)
                                            "competition_id"))
         comps = store.publish("competitions", comps, print_)
         teams = wh.teams_from_competitions(comps)
-        team_ids = wh.assign_keys(teams, ["source_team_id"], "team_id",
-                                  _ids(store.latest("teams"), "source_team_id", "team_id"))
-        teams = (teams.join(team_ids, "source_team_id")
+        teams = (wh.with_keys(teams, ["source_team_id"], "team_id",
+                              _ids(store.latest("teams"), "source_team_id", "team_id"))
                  .join(comps.select("source_competition_id", "competition_id"),
                        "source_competition_id", "left")
                  .withColumn("is_active", F.lit(True)))

@@ -96,9 +96,16 @@ def players_in_top_tiers(spark, root, max_tier: int = 3):
                 "competition_name_mapped")
 
 
-def test_ingest_sample(spark, root, max_records: int | None = 100):
-    return fd.test_ingest_sample(scope(spark, root), max_records).select(
-        "ingest_rank", "sync_run", "page_offset", "page_pos", "source_player_id", "name", "rating")
+def test_ingest_sample(spark, root, max_records: int | None = 100, out: str | None = None):
+    """The trial-run sample, loaded as the full ingest would load it into a separate target."""
+    from pitchside.plans.registry_paths import source_warehouse
+    from pitchside.sources.store import WarehouseStore
+    sample = fd.test_ingest_sample(scope(spark, root), max_records)
+    target = WarehouseStore(spark, out or f"{source_warehouse(spark, root)}/trial_run")
+    target.publish("players", wh.players_table(sample.drop("ingest_rank"),
+                                               competition_table(spark, root)))
+    return sample.select("ingest_rank", "sync_run", "page_offset", "page_pos", "source_player_id",
+                         "name", "rating")
 
 
 # ---------------------------------------------------------- warehouse views
