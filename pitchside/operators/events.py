@@ -18,20 +18,44 @@ TACTICS_SCHEMA = (
     "formation INT, lineup ARRAY<STRUCT<player: STRUCT<id: BIGINT, name: STRING>, "
     "position: STRUCT<id: INT, name: STRING>, jersey_number: INT>>")
 
+# second NULL sorts after every real second of the same minute
+_LAST_SECOND = 2 ** 31 - 1
+
+
+def match_order() -> list:
+    """Sort keys of match order: period, minute, second (NULL last), file position."""
+    return [F.col("period"), F.col("minute"), F.col("second").asc_nulls_last(), F.col("file_seq")]
+
+
+def match_position() -> "F.Column":
+    """A struct that compares in match order, for ``max``/``min`` picks within a match."""
+    return F.struct("period", "minute", F.coalesce("second", F.lit(_LAST_SECOND)).alias("s"),
+                    "file_seq")
+
+
+def match_time() -> "F.Column":
+    """Minutes into the match, ignoring the period."""
+    return F.col("minute") + F.coalesce(F.col("second"), F.lit(0)) / 60.0
+
+
+def events_once(events: DataFrame) -> DataFrame:
+    """One row per (match_id, file_seq): copies of a delivered event collapse."""
+    return events.dropDuplicates(EVENT_KEY)
+
 
 def ordered_events(events: DataFrame) -> DataFrame:
     """Events once per delivery, numbered in match order, with match time and locations.
 
     ``event_seq`` orders a match by period, minute, second (NULL last), then
-    file position.  ``time`` ignores the period.
+    file position.  ``time`` ignores the period.  The rows are shuffled once,
+    by match: de-duplication and the numbering window both run on that
+    partitioning.
     """
-    once = events.dropDuplicates(EVENT_KEY)
-    order = Window.partitionBy("match_id").orderBy(
-        "period", "minute", F.col("second").asc_nulls_last(), "file_seq")
+    once = events_once(events.repartition("match_id"))
+    order = Window.partitionBy("match_id").orderBy(*match_order())
     return once.select(
         "match_id", "file_seq", F.row_number().over(order).cast("int").alias("event_seq"),
-        "period", "minute", "second",
-        (F.col("minute") + F.coalesce(F.col("second"), F.lit(0)) / 60.0).alias("time"),
+        "period", "minute", "second", match_time().alias("time"),
         "type", "team_id", "team", "player_id", "player", "possession_team",
         "pass_recipient_id", "pass_outcome",
         decode_number_list("location").alias("location_xy"),
@@ -41,18 +65,19 @@ def ordered_events(events: DataFrame) -> DataFrame:
 def possession_counts(events: DataFrame, order: str = "file") -> DataFrame:
     """Possessions per team and match: runs of equal ``possession_team``.
 
-    ``order`` is ``file`` (delivery order, ``file_seq``) or ``match``
-    (``event_seq``).  A NULL team breaks a run but is not counted.
+    ``order`` is ``file`` (delivery order, ``file_seq``) or ``match`` (match
+    order, as ``event_seq``).  A NULL team breaks a run but is not counted.
+    One shuffle by match feeds both the de-duplication and the run window.
     """
     if order == "match":
-        seq = ordered_events(events).select("match_id", "file_seq", "event_seq", "possession_team")
-        key = "event_seq"
+        keys = match_order()
     elif order == "file":
-        seq = events.dropDuplicates(EVENT_KEY).select("match_id", "file_seq", "possession_team")
-        key = "file_seq"
+        keys = [F.col("file_seq")]
     else:
         raise ValueError(f"order must be 'file' or 'match', not {order!r}")
-    w = Window.partitionBy("match_id").orderBy(key)
+    seq = events_once(events.select("match_id", "file_seq", "period", "minute", "second",
+                                    "possession_team").repartition("match_id"))
+    w = Window.partitionBy("match_id").orderBy(*keys)
     prev = F.lag("possession_team").over(w)
     first = F.row_number().over(w) == 1
     starts = seq.select("match_id", "possession_team",
@@ -62,20 +87,21 @@ def possession_counts(events: DataFrame, order: str = "file") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("possession_count")))
 
 
-def starting_lineups(ordered: DataFrame) -> DataFrame:
+def starting_lineups(events: DataFrame) -> DataFrame:
     """Starting eleven and formation per (match, team) from ``Starting XI`` events.
 
     The tactics text is a Python literal; it is rewritten to JSON and parsed
     with a declared schema.  Text that does not parse is skipped, and the
-    parseable row with the largest ``event_seq`` wins.
+    parseable row latest in match order wins.  Only ``Starting XI`` rows are
+    shuffled.
     """
-    parsed = (ordered.filter(F.col("type") == "Starting XI")
-              .select("match_id", "team_id", "team", "event_seq",
+    parsed = (events.filter(F.col("type") == "Starting XI")
+              .select("match_id", "file_seq", "team_id", "team", "period", "minute", "second",
                       F.from_json(python_literal_to_json("tactics"), TACTICS_SCHEMA,
                                   {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}).alias("t"))
               .filter(F.col("t.lineup").isNotNull()))
     latest = (parsed.groupBy("match_id", "team_id")
-              .agg(F.max(F.struct("event_seq", "team", "t")).alias("r")))
+              .agg(F.max(F.struct(match_position().alias("at"), "team", "t")).alias("r")))
     return latest.select(
         "match_id", "team_id", F.col("r.team").alias("team"),
         F.col("r.t.formation").alias("formation"),
@@ -85,17 +111,22 @@ def starting_lineups(ordered: DataFrame) -> DataFrame:
         F.col("p.position.name").alias("position"), F.col("p.jersey_number").alias("jersey_number"))
 
 
+def passes(events: DataFrame) -> DataFrame:
+    """Pass events once per delivery, with decoded locations."""
+    return events_once(events.filter(F.col("type") == "Pass").select(
+        "match_id", "file_seq", "player_id", "pass_recipient_id", "location", "obv_total_net")) \
+        .withColumn("location_xy", decode_number_list("location"))
+
+
 def _starter_ids(lineups: DataFrame) -> DataFrame:
     return lineups.select("match_id", "player_id", "team_id").dropDuplicates(["match_id", "player_id"])
 
 
-def average_positions(ordered: DataFrame, lineups: DataFrame) -> DataFrame:
+def average_positions(events: DataFrame, lineups: DataFrame) -> DataFrame:
     """Per starter: mean pass location, located pass count and summed on-ball value."""
-    passes = ordered.filter(F.col("type") == "Pass").select(
-        "match_id", "player_id", "location_xy", "obv_total_net")
     starters = _starter_ids(lineups)
     located = F.size("location_xy") == 2
-    per_player = (passes.join(starters, ["match_id", "player_id"])
+    per_player = (passes(events).join(starters, ["match_id", "player_id"])
                   .groupBy("match_id", "team_id", "player_id")
                   .agg(F.avg(F.when(located, F.col("location_xy")[0])).alias("avg_x"),
                        F.avg(F.when(located, F.col("location_xy")[1])).alias("avg_y"),
@@ -106,24 +137,23 @@ def average_positions(ordered: DataFrame, lineups: DataFrame) -> DataFrame:
             .withColumn("obv_sum", F.col("_obv").cast("double")).drop("_obv"))
 
 
-def pass_counts(ordered: DataFrame, lineups: DataFrame) -> DataFrame:
+def pass_counts(events: DataFrame, lineups: DataFrame) -> DataFrame:
     """Directed starter-to-starter pass counts per match, outcome ignored."""
     starters = _starter_ids(lineups)
-    passes = ordered.filter(F.col("type") == "Pass").select(
-        "match_id", F.col("player_id").alias("passer_id"),
-        F.col("pass_recipient_id").alias("recipient_id"))
+    made = passes(events).select("match_id", F.col("player_id").alias("passer_id"),
+                                 F.col("pass_recipient_id").alias("recipient_id"))
     s_from = starters.select("match_id", F.col("player_id").alias("passer_id"), "team_id")
     s_to = starters.select("match_id", F.col("player_id").alias("recipient_id"))
-    return (passes.join(s_from, ["match_id", "passer_id"])
+    return (made.join(s_from, ["match_id", "passer_id"])
             .join(s_to, ["match_id", "recipient_id"], "left_semi")
             .groupBy("match_id", "passer_id", "recipient_id", "team_id")
             .agg(F.count(F.lit(1)).alias("pass_count")))
 
 
-def pass_network(ordered: DataFrame, lineups: DataFrame, positions: DataFrame,
+def pass_network(events: DataFrame, lineups: DataFrame, positions: DataFrame,
                  min_passes: int = 2) -> DataFrame:
     """Edges with at least ``min_passes`` passes between positioned starters."""
-    edges = pass_counts(ordered, lineups).filter(F.col("pass_count") >= min_passes)
+    edges = pass_counts(events, lineups).filter(F.col("pass_count") >= min_passes)
     p_from = positions.select("match_id", F.col("player_id").alias("passer_id"),
                               F.col("avg_x").alias("from_x"), F.col("avg_y").alias("from_y"))
     p_to = positions.select("match_id", F.col("player_id").alias("recipient_id"),
@@ -158,18 +188,32 @@ RACE_COLUMNS = ["match_id", "team_id", "point_seq", "point_kind", "time", "cum_x
                 "shot_type", "shot_outcome", "xg"]
 
 
-def xg_race(ordered: DataFrame) -> DataFrame:
+def shots_with_xg(events: DataFrame) -> DataFrame:
+    """Shot events with xG, once per delivery, with match time and xG in whole hundredths.
+
+    Each shot's xG is rounded to hundredths, ties to even, before any sum.
+    """
+    shots = events_once(events.filter((F.col("type") == "Shot") & F.col("shot_xg").isNotNull())
+                        .select("match_id", "file_seq", "team_id", "period", "minute", "second",
+                                "player", "shot_type", "shot_outcome", "shot_xg"))
+    return shots.withColumn("time", match_time()) \
+        .withColumn("h", F.rint(F.col("shot_xg") * 100).cast("long"))
+
+
+def xg_race(events: DataFrame) -> DataFrame:
     """Cumulative xG step series per (match, team): start, before/after each shot, end.
 
-    Shot xG is rounded to hundredths (ties to even) before summing, and the
-    running sum is kept in whole hundredths so it never drifts.
+    The running sum is kept in whole hundredths so it never drifts.  Only
+    shots are shuffled and ordered (within their match and team); a match's
+    teams and end time come from one aggregate over all its events, which
+    copies of an event cannot change.
     """
-    teams = ordered.select("match_id", "team_id").distinct()
-    end_time = ordered.groupBy("match_id").agg(F.max("time").alias("end_time"))
-    shots = (ordered.filter((F.col("type") == "Shot") & F.col("shot_xg").isNotNull())
-             .select("match_id", "team_id", "event_seq", "time", "player", "shot_type",
-                     "shot_outcome", F.rint(F.col("shot_xg") * 100).cast("long").alias("h")))
-    w = Window.partitionBy("match_id", "team_id").orderBy("event_seq")
+    per_team = (events.groupBy("match_id", "team_id")
+                .agg(F.max(match_time()).alias("_team_end")))
+    per_team = per_team.withColumn(
+        "end_time", F.max("_team_end").over(Window.partitionBy("match_id")))
+    shots = shots_with_xg(events)
+    w = Window.partitionBy("match_id", "team_id").orderBy(*match_order())
     running = shots.select(
         "*", F.row_number().over(w).alias("k"),
         F.sum("h").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum_after"))
@@ -189,7 +233,7 @@ def xg_race(ordered: DataFrame) -> DataFrame:
                                                       F.sum("h").alias("total_h"))
     none_s = F.lit(None).cast("string")
     none_d = F.lit(None).cast("double")
-    bounds = (teams.join(totals, ["match_id", "team_id"], "left").join(end_time, "match_id")
+    bounds = (per_team.join(totals, ["match_id", "team_id"], "left")
               .select("match_id", "team_id", F.explode(F.array(
                   F.struct(F.lit(0).alias("point_seq"), F.lit("start").alias("point_kind"),
                            F.lit(0.0).alias("time"), F.lit(0.0).alias("cum_xg")),
@@ -201,19 +245,20 @@ def xg_race(ordered: DataFrame) -> DataFrame:
     return bounds.unionByName(steps).select(*RACE_COLUMNS)
 
 
-def goal_markers(ordered: DataFrame, race: DataFrame) -> DataFrame:
+def goal_markers(events: DataFrame, race: DataFrame) -> DataFrame:
     """Each goal placed on its team's race: the largest cum_xg at or before its time.
 
     This is a backward as-of lookup written as a range window over the union
     of race points and goals of one (match, team).
     """
-    shot_goals = (ordered.filter((F.col("type") == "Shot") & F.col("shot_xg").isNotNull()
-                                 & (F.col("shot_outcome") == "Goal"))
+    shot_goals = (shots_with_xg(events).filter(F.col("shot_outcome") == "Goal")
                   .select("match_id", "team_id", "file_seq", F.lit("shot").alias("kind"), "time",
                           "player"))
-    own_goals = (ordered.filter(F.col("type") == "Own Goal For")
-                 .select("match_id", "team_id", "file_seq", F.lit("own_goal").alias("kind"), "time",
-                         "player"))
+    own_goals = (events_once(events.filter(F.col("type") == "Own Goal For")
+                             .select("match_id", "file_seq", "team_id", "minute", "second",
+                                     "player"))
+                 .select("match_id", "team_id", "file_seq", F.lit("own_goal").alias("kind"),
+                         match_time().alias("time"), "player"))
     goals = shot_goals.unionByName(own_goals).withColumn("cum_xg", F.lit(None).cast("double"))
     points = race.select("match_id", "team_id", F.lit(None).cast("int").alias("file_seq"),
                          F.lit(None).cast("string").alias("kind"), "time",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from pitchside.functions.columns import decode_number_list
 from pitchside.operators import events as ev
 from pitchside.operators import matches as mt
 from pitchside.sources.tables import read_table
@@ -15,14 +16,14 @@ from pitchside.sources.tables import read_table
 DEFAULT_FOCUS_TEAM = 3999000017
 
 
-def _ordered(spark: SparkSession, root: str) -> DataFrame:
-    return ev.ordered_events(read_table(spark, root, "match_events"))
+def _events(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "match_events")
 
 
 # ----------------------------------------------------------------- events
 
 def ordered_events(spark, root):
-    return _ordered(spark, root).drop("tactics")
+    return ev.ordered_events(_events(spark, root)).drop("tactics")
 
 
 def possession_counts(spark, root, order: str = "file"):
@@ -30,13 +31,13 @@ def possession_counts(spark, root, order: str = "file"):
 
 
 def starting_lineups(spark, root):
-    return ev.starting_lineups(_ordered(spark, root))
+    return ev.starting_lineups(_events(spark, root))
 
 
 def _lineups_and_positions(spark, root):
-    ordered = _ordered(spark, root)
-    lineups = ev.starting_lineups(ordered)
-    return ordered, lineups, ev.average_positions(ordered, lineups)
+    events = _events(spark, root)
+    lineups = ev.starting_lineups(events)
+    return events, lineups, ev.average_positions(events, lineups)
 
 
 def average_positions(spark, root):
@@ -45,8 +46,8 @@ def average_positions(spark, root):
 
 
 def pass_network(spark, root, min_passes: int = 2):
-    ordered, lineups, positions = _lineups_and_positions(spark, root)
-    return ev.pass_network(ordered, lineups, positions, min_passes)
+    events, lineups, positions = _lineups_and_positions(spark, root)
+    return ev.pass_network(events, lineups, positions, min_passes)
 
 
 def pass_map_nodes(spark, root):
@@ -55,12 +56,12 @@ def pass_map_nodes(spark, root):
 
 
 def xg_race(spark, root):
-    return ev.xg_race(_ordered(spark, root))
+    return ev.xg_race(_events(spark, root))
 
 
 def goal_markers(spark, root):
-    ordered = _ordered(spark, root)
-    return ev.goal_markers(ordered, ev.xg_race(ordered))
+    events = _events(spark, root)
+    return ev.goal_markers(events, ev.xg_race(events))
 
 
 def distinct_event_players_approx(spark, root):
@@ -150,14 +151,15 @@ def team_match_downloads(spark, root, focus_team_id=DEFAULT_FOCUS_TEAM, data_ver
 
 def pass_network_centrality(spark, root, damping: float = 0.85):
     from pitchside.operators.models import pass_network_centrality as centrality
-    ordered = _ordered(spark, root)
-    lineups = ev.starting_lineups(ordered)
-    return centrality(lineups, ev.pass_counts(ordered, lineups), damping)
+    events = _events(spark, root)
+    lineups = ev.starting_lineups(events)
+    return centrality(lineups, ev.pass_counts(events, lineups), damping)
 
 
 def shot_goal_model(spark, root):
     from pitchside.operators.models import shot_goal_model as fit_and_score
-    shots = _ordered(spark, root).filter(F.col("type") == "Shot")
+    shots = ev.events_once(_events(spark, root).filter(F.col("type") == "Shot")) \
+        .withColumn("location_xy", decode_number_list("location"))
     return fit_and_score(shots)
 
 

@@ -11,7 +11,7 @@ may be late or delivered twice.  Each micro-batch
 3. replaces those matches' partitions of the race table.
 
 A late event therefore lands in match order, not arrival order, and a
-repeated event counts once because ``ordered_events`` keeps one row per
+repeated event counts once because the race keeps one row per
 (match_id, file_seq).  The stream's checkpoint makes a restart resume after
 the last committed batch.
 """
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchside.operators.events import RACE_COLUMNS, ordered_events, xg_race
+from pitchside.operators.events import RACE_COLUMNS, xg_race
 from pitchside.sources.schemas import MATCH_EVENTS
 
 
@@ -36,7 +36,7 @@ def _apply_batch(out: str):
         touched = batch.select("match_id").distinct()
         stored = (spark.read.schema(MATCH_EVENTS + ", batch_id BIGINT").parquet(events_path)
                   .join(touched, "match_id", "left_semi").drop("batch_id"))
-        race = xg_race(ordered_events(stored)).select(*RACE_COLUMNS)
+        race = xg_race(stored).select(*RACE_COLUMNS)
         (race.repartition("match_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("match_id").parquet(f"{out}/race"))

@@ -18,10 +18,10 @@ SF = "sf0.01"
 def test_pagerank_is_the_fixed_point(spark):
     root = data_dir(SF)
     ranks = matches.pass_network_centrality(spark, root).collect()
-    ordered = ev.ordered_events(read_table(spark, root, "match_events"))
-    lineups = ev.starting_lineups(ordered)
+    events = read_table(spark, root, "match_events")
+    lineups = ev.starting_lineups(events)
     edges = defaultdict(float)
-    for e in ev.pass_counts(ordered, lineups).collect():
+    for e in ev.pass_counts(events, lineups).collect():
         edges[(e.match_id, e.team_id, e.passer_id, e.recipient_id)] += e.pass_count
     graphs = defaultdict(dict)
     for r in ranks:

@@ -37,7 +37,7 @@ def race_events(spark):
 
 
 def test_xg_race_rounds_each_shot_and_keeps_steps(spark, race_events):
-    race = ev.xg_race(ev.ordered_events(race_events))
+    race = ev.xg_race(race_events)
     got = {(r.team_id, r.point_seq): (r.point_kind, r.time, round(r.cum_xg, 2))
            for r in race.collect()}
     alder = [got[(10, i)] for i in range(8)]
@@ -51,9 +51,8 @@ def test_xg_race_rounds_each_shot_and_keeps_steps(spark, race_events):
 
 
 def test_goal_markers_use_last_point_at_or_before_goal_time(spark, race_events):
-    ordered = ev.ordered_events(race_events)
     markers = {(r.team_id, r.kind): (r.time, round(r.cum_xg, 2))
-               for r in ev.goal_markers(ordered, ev.xg_race(ordered)).collect()}
+               for r in ev.goal_markers(race_events, ev.xg_race(race_events)).collect()}
     assert markers == {(10, "shot"): (46.5, 0.99), (20, "own_goal"): (60.0, 0.0)}
 
 
@@ -91,7 +90,7 @@ def network_events(spark):
 
 
 def test_lineup_decodes_python_literal(spark, network_events):
-    rows = ev.starting_lineups(ev.ordered_events(network_events)).orderBy("lineup_index").collect()
+    rows = ev.starting_lineups(network_events).orderBy("lineup_index").collect()
     assert [(r.player_id, r.player_name, r.position, r.jersey_number) for r in rows] == [
         (1, "Ann O'Dell", "Goalkeeper", None), (2, "Bo Ek", "Right Back", 4),
         (3, "Cy Dö", "Left Back", 5)]
@@ -99,7 +98,7 @@ def test_lineup_decodes_python_literal(spark, network_events):
 
 
 def test_average_positions_network_and_nodes(spark, network_events):
-    ordered = ev.ordered_events(network_events)
+    ordered = network_events
     lineups = ev.starting_lineups(ordered)
     positions = ev.average_positions(ordered, lineups)
     pos = {r.player_id: (r.avg_x, r.avg_y, r.pass_count, round(r.obv_sum, 6))
