@@ -100,7 +100,8 @@ def accepted_players(scope: DataFrame) -> DataFrame:
 def normalize_players(records: DataFrame) -> DataFrame:
     """Type feed records into the warehouse layout; nothing is rejected here.
 
-    Keeps the feed position, ``ingest_seq`` and ``fetched_at``.
+    Keeps the feed position, ``ingest_seq``, ``fetched_at`` and, when the
+    records were checked, their ``errors``.
     """
     c = F.col
     first = blank_to_null("first_position")
@@ -136,6 +137,7 @@ def normalize_players(records: DataFrame) -> DataFrame:
         "available_loan",
         to_decimal("available_monthly_loan_fee", 15, 2).alias("available_monthly_loan_fee"),
         "available_currency",
+        *(["errors"] if "errors" in records.columns else []),
     )
 
 

@@ -206,12 +206,16 @@ def purge_history(history: DataFrame, as_of, months: int = 6) -> DataFrame:
 def sync_run_audit(scope: DataFrame, feed_pages: DataFrame) -> DataFrame:
     """One audit row per player feed run.
 
+    ``scope`` holds the in-scope records, optionally already checked (with
+    their ``errors``).
+
     Inserted records are a player's first accepted record over all runs; any
     other accepted record is an update.  The failure sample takes the first
     ten rejected records per page, then the first ten of those per run, so no
     task ever holds more than one page of a run.
     """
-    checked = check_players(scope).withColumn("failed", F.size("errors") > 0)
+    checked = (scope if "errors" in scope.columns else check_players(scope)) \
+        .withColumn("failed", F.size("errors") > 0)
     first_ok = (checked.filter(~F.col("failed"))
                 .groupBy("source_player_id")
                 .agg(first_by(FEED_ORDER, [], "f"))

@@ -7,8 +7,9 @@ the previous snapshot, change rows and audit rows are appended only when
 they are not there yet, and a job whose input fingerprint matches the last
 commit publishes nothing, so a rerun over the same input changes nothing.
 
-The output folder is an argument; when it is omitted the jobs use the
-warehouse folder named by the session (see ``pitchside.session``).
+The output folder is an argument; when it is omitted the jobs use a folder
+for the source under the warehouse root named by the session (see
+``pitchside.session`` and ``pitchside.plans.registry_paths``).
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pitchside.operators import feed as fd
 from pitchside.operators import warehouse as wh
 from pitchside.plans.registry_paths import source_warehouse
-from pitchside.sources.store import WarehouseStore, fingerprint
+from pitchside.sources.store import WarehouseStore, fingerprint, run_together
 from pitchside.sources.tables import read_table
 
 AUDIT_COLUMNS = ["sync_run_id", "sync_type", "status", "records_fetched", "records_inserted",
@@ -52,6 +53,10 @@ def _audit_rows(runs: DataFrame) -> DataFrame:
 def ingest_competitions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Competition landings into countries, competitions, teams, quarantine and audit."""
     store = WarehouseStore(spark, out or source_warehouse(spark, root))
+    return _ingest_competitions(spark, root, store)
+
+
+def _ingest_competitions(spark: SparkSession, root: str, store: WarehouseStore) -> DataFrame:
     feed = read_table(spark, root, "competition_feed")
     print_ = fingerprint(feed)
     if not store.is_current("competitions", print_):
@@ -68,55 +73,74 @@ def ingest_competitions(spark: SparkSession, root: str, out: str | None = None)
                  .join(comps.select("source_competition_id", "competition_id"),
                        "source_competition_id", "left")
                  .withColumn("is_active", F.lit(True)))
-        store.publish("teams", teams, print_)
-        store.publish("rejected_competitions", fd.rejected_competitions(feed), print_)
-        checked = fd.check_competitions(feed)
-        run = checked.agg(
-            F.count(F.lit(1)).cast("int").alias("records_fetched"),
-            F.count_if(F.size("errors") == 0).cast("int").alias("records_inserted"),
-            F.lit(0).alias("records_updated"),
-            F.count_if(F.size("errors") > 0).cast("int").alias("records_failed"),
-            F.min("landed_at").alias("started_at"), F.max("landed_at").alias("completed_at"),
-            F.max("feed_run").alias("feed_run"))
-        run = run.select(
-            (F.lit(-1000000) - F.col("feed_run")).cast("long").alias("sync_run_id"),
-            F.lit("competitions").alias("sync_type"), F.lit("completed").alias("status"),
-            "records_fetched", "records_inserted", F.col("records_updated").cast("int"),
-            "records_failed", "started_at", "completed_at",
-            F.floor(F.col("completed_at").cast("double") - F.col("started_at").cast("double"))
-            .cast("int").alias("duration_seconds"),
-            F.array().cast("array<bigint>").alias("failed_sample"))
-        store.append_new("sync_runs", _audit_rows(run), ["sync_run_id", "status"])
+        # teams, quarantine and the audit row are independent of one another
+        run_together(
+            lambda: store.publish("teams", teams, print_),
+            lambda: store.publish("rejected_competitions", fd.rejected_competitions(feed), print_),
+            lambda: store.append_new("sync_runs", _audit_rows(_competition_run(feed)),
+                                     ["sync_run_id", "status"]))
     return store.latest("competitions").select(*wh.COMPETITION_COLUMNS)
 
 
+def _competition_run(feed: DataFrame) -> DataFrame:
+    """The audit figures of one competition ingest."""
+    checked = fd.check_competitions(feed)
+    run = checked.agg(
+        F.count(F.lit(1)).cast("int").alias("records_fetched"),
+        F.count_if(F.size("errors") == 0).cast("int").alias("records_inserted"),
+        F.lit(0).alias("records_updated"),
+        F.count_if(F.size("errors") > 0).cast("int").alias("records_failed"),
+        F.min("landed_at").alias("started_at"), F.max("landed_at").alias("completed_at"),
+        F.max("feed_run").alias("feed_run"))
+    # competition runs get negative ids so they never meet player run numbers
+    return run.select(
+        (F.lit(0) - F.col("feed_run")).cast("long").alias("sync_run_id"),
+        F.lit("competitions").alias("sync_type"), F.lit("completed").alias("status"),
+        "records_fetched", "records_inserted", F.col("records_updated").cast("int"),
+        "records_failed", "started_at", "completed_at",
+        F.floor(F.col("completed_at").cast("double") - F.col("started_at").cast("double"))
+        .cast("int").alias("duration_seconds"),
+        F.array().cast("array<bigint>").alias("failed_sample"))
+
+
 def ingest_players(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """In-scope player records into the players snapshot, change history, quarantine and audit."""
+    """In-scope player records into the players snapshot, change history, quarantine and audit.
+
+    The in-scope records are checked and normalised once and staged as the
+    ``feed_records`` table; the players snapshot, the quarantine, the change
+    rows and the audit rows are all read from that staged table, which also
+    cuts the lineage of everything downstream.
+    """
     store = WarehouseStore(spark, out or source_warehouse(spark, root))
-    ingest_competitions(spark, root, out or store.root)
+    competitions = _ingest_competitions(spark, root, store)
     player_feed = read_table(spark, root, "player_feed")
     pages = read_table(spark, root, "feed_pages")
-    print_ = fingerprint(player_feed, pages, store.latest("competitions"))
+    print_ = fingerprint(player_feed, pages, competitions)
     if not store.is_current("players", print_):
         scope = fd.player_feed_scope(player_feed, pages)
-        accepted = wh.player_records(scope)
+        staged = store.publish("feed_records", fd.normalize_players(fd.check_players(scope)),
+                               print_, partition_by=["sync_run"])
+        accepted = staged.filter(F.size("errors") == 0).drop("errors")
         previous = store.latest("players")
-        players = wh.players_table(accepted, store.latest("competitions"),
+        players = wh.players_table(accepted, competitions,
                                    _ids(previous, "source_player_id", "player_id"), previous)
-        store.publish("players", players, print_)
-        store.publish("rejected_players",
-                      fd.rejected_players(scope).join(
-                          scope.select(*fd.FEED_ORDER, "ingest_seq"), fd.FEED_ORDER), print_)
+        rejected = staged.filter(F.size("errors") > 0).select(
+            *fd.FEED_ORDER, "ingest_seq", "source_player_id", "errors")
         history = store.read("player_history")
         changes = wh.player_changes(
             accepted, None if history is None else history.select(
                 "source_player_id", "sync_run", "change_type", "history_id"))
-        store.append_new("player_history",
-                         changes.withColumn("change_date", F.to_date("changed_at")),
-                         ["source_player_id", "sync_run", "change_type"], ["change_date"])
-        audit = wh.sync_run_audit(scope, pages).withColumnRenamed("sync_run", "sync_run_id") \
+        audit = wh.sync_run_audit(staged, pages).withColumnRenamed("sync_run", "sync_run_id") \
             .withColumn("sync_run_id", F.col("sync_run_id").cast("long"))
-        store.append_new("sync_runs", _audit_rows(audit), ["sync_run_id", "status"])
+        # four independent outputs of the staged records, submitted together
+        run_together(
+            lambda: store.publish("players", players, print_),
+            lambda: store.publish("rejected_players", rejected, print_),
+            lambda: store.append_new("player_history",
+                                     changes.withColumn("change_date", F.to_date("changed_at")),
+                                     ["source_player_id", "sync_run", "change_type"],
+                                     ["change_date"]),
+            lambda: store.append_new("sync_runs", _audit_rows(audit), ["sync_run_id", "status"]))
     return store.latest("players").select(*wh.PLAYER_COLUMNS)
 
 

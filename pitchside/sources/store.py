@@ -11,6 +11,9 @@ assumed.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -20,32 +23,63 @@ COMMIT_SCHEMA = "table_name STRING, version INT, fingerprint STRING, committed_a
 
 
 def fingerprint(*frames: DataFrame) -> str:
-    """Order-independent content fingerprint: row count and summed row hashes per frame."""
-    parts = []
-    for df in frames:
-        row = df.agg(F.count(F.lit(1)).alias("n"),
-                     F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
-        parts.append(f"{row['n']}:{row['h']}")
-    return "|".join(parts)
+    """Order-independent content fingerprint: row count and summed row hashes per frame.
+
+    All frames are summarised in one job (a union of one-row aggregates).
+    """
+    parts = None
+    for i, df in enumerate(frames):
+        one = df.agg(F.lit(i).alias("i"), F.count(F.lit(1)).alias("n"),
+                     F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"))
+        parts = one if parts is None else parts.unionByName(one)
+    rows = sorted(parts.collect(), key=lambda r: r["i"])
+    return "|".join(f"{r['n']}:{r['h']}" for r in rows)
+
+
+def run_together(*jobs):
+    """Run independent Spark jobs from driver threads so their stages share the cluster.
+
+    Returns their results in order; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
 
 
 class WarehouseStore:
+    """Versioned tables under one root; the commit log is read once and kept current.
+
+    Tables may be published from several threads at once; commit-log appends
+    are serialised.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
+        self._latest = None
+        self._lock = threading.RLock()
+
+    def _commits(self) -> dict:
+        with self._lock:
+            return self._load_commits()
+
+    def _load_commits(self) -> dict:
+        if self._latest is None:
+            self._latest = {}
+            try:
+                log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+                # the log holds one small row per publish of this warehouse
+                for row in (log.groupBy("table_name")
+                            .agg(F.max(F.struct("version", "fingerprint")).alias("c"))
+                            .collect()):
+                    self._latest[row["table_name"]] = {"version": row["c"]["version"],
+                                                       "fingerprint": row["c"]["fingerprint"]}
+            except AnalysisException:
+                pass
+        return self._latest
 
     def latest_commit(self, table: str):
-        commits = self._commits()
-        if commits is None:
-            return None
-        return (commits.filter(F.col("table_name") == table)
-                .orderBy(F.col("version").desc()).limit(1).first())
+        return self._commits().get(table)
 
     def path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/version={version}"
@@ -72,7 +106,9 @@ class WarehouseStore:
         row = self.spark.createDataFrame(
             [(table, version, print_)], "table_name STRING, version INT, fingerprint STRING") \
             .withColumn("committed_at", F.current_timestamp())
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        with self._lock:
+            row.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+            self._commits()[table] = {"version": version, "fingerprint": print_}
         return self.spark.read.parquet(self.path(table, version))
 
     def append_new(self, table: str, rows: DataFrame, key: list[str],
