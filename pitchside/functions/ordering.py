@@ -21,17 +21,23 @@ def _sort_cols(order: list) -> list[Column]:
 def number_rows(df: DataFrame, order: list, name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... in the given total order.
 
-    ``order`` must end with a key so that the order is total; then the
-    numbering is deterministic and a recomputed partition gets the same
-    numbers.
+    ``order`` must end with a key so that the order is total.  The rows are
+    range-partitioned, sorted within partitions and tagged with their
+    partition and position, then checkpointed to the shared checkpoint
+    folder: the per-partition counts and the numbered rows both read that
+    one materialised copy, so they always agree, and a lost executor
+    re-reads it instead of re-sampling the range bounds.
     """
+    from pitchside.session import checkpoint_root
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _sort_cols(order)
     ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_pid").cast("long"), 33)))
+                          - F.shiftleft(F.col("_pid").cast("long"), 33))
+              .checkpoint())
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # one row per partition: the window below runs over ``n`` rows only
     offsets = counts.select(

@@ -233,10 +233,11 @@ def matrix_profile(cells: DataFrame) -> DataFrame:
         F.count("value").alias("non_null"),
         F.count_distinct("value").alias("distinct_values"),
         F.avg("number").alias("mean"), F.min("number").alias("min"), F.max("number").alias("max"))
-    # one row per grid column: this window spans a few rows only
-    columns = F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))
+    # the grid's width: one column per level plus the country name (metadata)
+    columns = both.agg(F.count_distinct("column_name")).first()[0]
     return (stats.join(freq, "column_name", "left")
-            .select("column_name", "rows", columns.alias("columns"), "non_null", "distinct_values",
+            .select("column_name", "rows", F.lit(columns).cast("long").alias("columns"),
+                    "non_null", "distinct_values",
                     F.col("top.value").alias("top_value"), F.col("top._f").alias("top_frequency"),
                     "mean", "min", "max"))
 

@@ -202,11 +202,13 @@ def cascade_deletes(spark, root):
     new_history = wh.apply_deletes(history, gone_players, "source_player_id", "cascade")
 
     def summary(name, before, after, ref):
-        b = before.agg(F.count(F.lit(1)).alias("rows_before")).withColumn("table_name", F.lit(name))
-        a = after.agg(F.count(F.lit(1)).alias("rows_after"),
-                      F.count_if(F.col(ref).isNull()).alias("null_refs")) \
-            .withColumn("table_name", F.lit(name))
-        return b.join(a, "table_name").select("table_name", "rows_before", "rows_after", "null_refs")
+        tagged = (before.select(F.lit(False).alias("_after"), F.lit(False).alias("_null"))
+                  .unionByName(after.select(F.lit(True).alias("_after"),
+                                            F.col(ref).isNull().alias("_null"))))
+        return tagged.agg(F.count_if(~F.col("_after")).alias("rows_before"),
+                          F.count_if(F.col("_after")).alias("rows_after"),
+                          F.count_if(F.col("_after") & F.col("_null")).alias("null_refs")) \
+            .select(F.lit(name).alias("table_name"), "rows_before", "rows_after", "null_refs")
 
     out = summary("competitions", comps, new_comps, "country_id")
     out = out.unionByName(summary("teams", teams, new_teams, "competition_id"))
