@@ -290,3 +290,70 @@ UNION ALL
 SELECT match_id, team_id, k * 2, 'after', time, cum_after / 100.0, player, shot_type,
        shot_outcome, h / 100.0 FROM running
 """
+
+ENRICH_TEAM_SEASON_SQL = """
+WITH base AS (SELECT DISTINCT ON (team_id, season_name) * FROM team_season_stats),
+s AS (SELECT team_id, season_name,
+             sum(player_season_touches_inside_box_90 * player_season_minutes / 90.0) AS s
+      FROM player_season_stats GROUP BY ALL)
+SELECT b.*, CASE WHEN b.team_season_matches <> 0
+                 THEN COALESCE(s.s, 0) / b.team_season_matches END
+         AS team_season_avg_touches_inside_box_90
+FROM base b LEFT JOIN s USING (team_id, season_name)
+"""
+
+MATCH_SIDES_SQL = """
+WITH m AS (SELECT DISTINCT match_id FROM player_match_stats WHERE team_id = 3999000017),
+rows AS (SELECT p.* FROM player_match_stats p SEMI JOIN m USING (match_id)),
+opp AS (SELECT match_id, max(team_name COLLATE "binary") AS opponent_team FROM rows
+        WHERE team_id <> 3999000017 GROUP BY match_id)
+SELECT r.match_id, r.team_id, r.player_id, r.player_name,
+       CASE WHEN r.team_id = 3999000017 THEN 'own' ELSE 'opponent' END AS side, o.opponent_team
+FROM rows r LEFT JOIN opp o USING (match_id)
+"""
+
+DOWNLOAD_TEAM_MATCHES_SQL = """
+WITH sel AS (SELECT DISTINCT ON (match_id) * FROM match_list
+             WHERE home_team_id = 3999000017 OR away_team_id = 3999000017)
+SELECT s.match_id, s.match_date,
+       CASE WHEN s.home_team_id <> 3999000017 THEN s.home_team_id
+            WHEN s.away_team_id <> 3999000017 THEN s.away_team_id END AS opponent_team_id,
+       CASE WHEN s.home_team_id <> 3999000017 THEN s.home_team
+            WHEN s.away_team_id <> 3999000017 THEN s.away_team END AS opponent_team,
+       (SELECT count(DISTINCT file_seq) FROM match_events e WHERE e.match_id = s.match_id)
+         AS event_rows,
+       (SELECT count(*) FROM player_match_stats p WHERE p.match_id = s.match_id) AS player_rows,
+       (SELECT count(DISTINCT team_id) FROM team_match_stats t WHERE t.match_id = s.match_id)
+         AS team_rows
+FROM sel s
+"""
+
+ORDERED_EVENTS_SQL = """
+WITH ev AS (SELECT DISTINCT ON (match_id, file_seq) * FROM match_events)
+SELECT match_id, file_seq,
+       row_number() OVER (PARTITION BY match_id
+                          ORDER BY period, minute, second NULLS LAST, file_seq) AS event_seq,
+       period, minute, second, minute + COALESCE(second, 0) / 60.0 AS time, type, team_id, team,
+       player_id, player, possession_team, pass_recipient_id, pass_outcome,
+       CASE WHEN regexp_full_match(location,
+         '\\s*\\[\\s*[-+]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][-+]?\\d+)?(\\s*,\\s*[-+]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][-+]?\\d+)?)*\\s*\\]\\s*')
+            THEN list_transform(string_split(regexp_replace(location, '^\\s*\\[|\\]\\s*$', '', 'g'), ','),
+                                lambda x: CAST(trim(x) AS DOUBLE)) END AS location_xy,
+       obv_total_net, shot_xg, shot_type, shot_outcome, received_at
+FROM ev
+"""
+
+GOAL_MARKERS_SQL = XG_RACE_SQL.replace("SELECT match_id, team_id, 0 AS point_seq", """
+, race AS (
+SELECT match_id, team_id, 0 AS point_seq""", 1) + """
+), goals AS (
+  SELECT match_id, team_id, file_seq, 'shot' AS kind, time, player FROM ordered
+  WHERE type = 'Shot' AND shot_xg IS NOT NULL AND shot_outcome = 'Goal'
+  UNION ALL
+  SELECT match_id, team_id, file_seq, 'own_goal', time, player FROM ordered
+  WHERE type = 'Own Goal For')
+SELECT g.match_id, g.team_id, g.file_seq, g.kind, g.time, g.player,
+       COALESCE((SELECT max(r.cum_xg) FROM race r WHERE r.match_id = g.match_id
+                 AND r.team_id = g.team_id AND r.time <= g.time), 0.0) AS cum_xg
+FROM goals g
+"""

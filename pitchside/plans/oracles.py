@@ -16,7 +16,16 @@ ORACLE_SQL = {
     "season_touches_mean": matches.SEASON_TOUCHES_MEAN_SQL,
     "team_fixtures": matches.TEAM_FIXTURES_SQL,
     "xg_race": matches.XG_RACE_SQL,
+    "enrich_team_season": matches.ENRICH_TEAM_SEASON_SQL,
+    "match_sides": matches.MATCH_SIDES_SQL,
+    "download_team_matches": matches.DOWNLOAD_TEAM_MATCHES_SQL,
+    "ordered_events": matches.ORDERED_EVENTS_SQL,
+    "goal_markers": matches.GOAL_MARKERS_SQL,
     "player_feed_scope": scouting.PLAYER_FEED_SCOPE_SQL,
+    "rejected_players": scouting.REJECTED_PLAYERS_SQL,
+    "test_ingest_sample": scouting.TEST_INGEST_SAMPLE_SQL,
+    "first_seen_players": scouting.FIRST_SEEN_PLAYERS_SQL,
+    "normalized_competitions": scouting.NORMALIZED_COMPETITIONS_SQL,
     "rejected_competitions": scouting.REJECTED_COMPETITIONS_SQL,
     "sync_health": scouting.SYNC_HEALTH_SQL,
 }

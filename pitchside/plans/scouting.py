@@ -397,3 +397,86 @@ SELECT sync_type, status, count(*) AS run_count, avg(duration_seconds) AS avg_du
 FROM runs WHERE started_at > TIMESTAMPTZ '2026-01-05 00:00:00+00' - INTERVAL 7 DAY
 GROUP BY ALL
 """
+
+_SCOPE_CTE = """
+WITH cuts AS (SELECT sync_run, min(page_offset) AS cut FROM feed_pages
+              WHERE status <> 'ok' GROUP BY sync_run),
+rec AS (SELECT DISTINCT ON (sync_run, page_offset, page_pos) * FROM player_feed),
+scope AS (SELECT r.*, r.page_offset + r.page_pos AS ingest_seq
+          FROM rec r LEFT JOIN cuts c USING (sync_run)
+          WHERE c.cut IS NULL OR r.page_offset < c.cut),
+checked AS (
+  SELECT *, list_filter([
+    CASE WHEN source_player_id IS NULL THEN 'missing_id' END,
+    CASE WHEN length(name) > 255 THEN 'name_too_long' END,
+    CASE WHEN length(current_team) > 255 OR length(parent_team) > 255
+              OR length(competition) > 255 OR length(agency) > 255
+              OR length(country) > 100 OR length(nationality1) > 100 OR length(nationality2) > 100
+              OR length(first_position) > 50 OR length(second_position) > 50
+              OR length(preferred_foot) > 50 OR length(gbe_result) > 50
+              OR length(estimated_salary) > 50 OR length(playing_style) > 100
+              OR length(available_currency) > 10 THEN 'text_too_long' END,
+    CASE WHEN birth_date IS NOT NULL AND try_strptime(split_part(birth_date, 'T', 1), '%Y-%m-%d')
+              IS NULL THEN 'bad_birth_date' END,
+    CASE WHEN contract_expiry IS NOT NULL
+              AND try_strptime(split_part(contract_expiry, 'T', 1), '%Y-%m-%d') IS NULL
+         THEN 'bad_contract_expiry' END,
+    CASE WHEN rating NOT BETWEEN 0 AND 100 THEN 'rating_range' END,
+    CASE WHEN potential NOT BETWEEN 0 AND 100 THEN 'potential_range' END,
+    CASE WHEN gbe_score NOT BETWEEN 0 AND 100 THEN 'gbe_score_range' END,
+    CASE WHEN abs(xtv_change_6m_perc) >= 10000 OR abs(xtv_change_12m_perc) >= 10000
+              OR abs(recent_minutes_perc) >= 1000 OR abs(available_sell_on) >= 1000
+         THEN 'value_overflow' END], lambda x: x IS NOT NULL) AS errors
+  FROM scope)
+"""
+
+REJECTED_PLAYERS_SQL = _SCOPE_CTE + """
+SELECT sync_run, page_offset, page_pos, source_player_id, errors FROM checked
+WHERE len(errors) > 0
+"""
+
+TEST_INGEST_SAMPLE_SQL = _SCOPE_CTE + """
+SELECT row_number() OVER (ORDER BY sync_run, page_offset, page_pos) AS ingest_rank,
+       sync_run, page_offset, page_pos, source_player_id, name,
+       TRY_CAST(rating AS DECIMAL(4, 1)) AS rating
+FROM checked WHERE len(errors) = 0
+ORDER BY sync_run, page_offset, page_pos LIMIT 100
+"""
+
+FIRST_SEEN_PLAYERS_SQL = _SCOPE_CTE + """
+, ident AS (
+  SELECT *, COALESCE(CAST(source_player_id AS VARCHAR),
+                     '#' || md5(CAST(ROW(source_player_id, alt_player_id, name, birth_date,
+                       current_team_id, current_team, parent_team_id, parent_team, team_history,
+                       source_competition_id, competition, division_level, country, nationality1,
+                       nationality2, first_position, second_position, playing_style,
+                       preferred_foot, contract_expiry, agency, agency_verified, estimated_salary,
+                       recent_minutes_perc, gbe_score, gbe_result, xtv, xtv_change_6m_perc,
+                       xtv_change_12m_perc, xtv_history, base_value, base_value_history, rating,
+                       potential, available_sale, available_asking_price, available_sell_on,
+                       available_loan, available_monthly_loan_fee, available_currency)
+                       AS VARCHAR))) AS identity
+  FROM scope)
+SELECT sync_run, page_offset, page_pos, source_player_id, name, rating
+FROM (SELECT *, row_number() OVER (PARTITION BY identity
+                                   ORDER BY sync_run, page_offset, page_pos) AS k FROM ident)
+WHERE k = 1
+"""
+
+NORMALIZED_COMPETITIONS_SQL = """
+WITH t AS (
+  SELECT *, CASE WHEN starts_with(trim(teams), '"') AND json_valid(trim(teams))
+                 THEN json_extract_string(trim(teams), '$') ELSE trim(teams) END AS inner_text
+  FROM competition_feed),
+d AS (
+  SELECT *, CASE WHEN json_valid(inner_text) AND json_type(inner_text::JSON) = 'ARRAY'
+                      AND json_array_length(inner_text::JSON) >= 1
+                 THEN inner_text END AS teams_data
+  FROM t)
+SELECT feed_run, array_pos, source_competition_id, competition_name, source_country_id,
+       country_name, division_level, teams_data,
+       CAST(json_array_length(teams_data::JSON) AS INTEGER) AS team_count,
+       CAST(avg_team_rating AS DECIMAL(10, 2)) AS avg_team_rating,
+       CAST(avg_starter_rating AS DECIMAL(10, 2)) AS avg_starter_rating
+FROM d
+"""
