@@ -1,9 +1,11 @@
 """Match event analytics for every match at once.
 
-Every window here is partitioned by match (or by match and team), so a
-window partition holds one match's events, a few thousand rows, no matter
-how large the table or how many events one club has.  Lookups between
-events and lineups are equi-joins on (match_id, player_id).
+Events are numbered in bounded blocks (a minute of a match, or a range of
+file positions) plus block offsets, and an event meets its predecessor
+through an equi-join on (match, number - 1), so no task ever holds a whole
+match.  The remaining windows run over one team's shots in one match or
+over one row per (match, team).  Lookups between events and line-ups are
+equi-joins on (match_id, player_id).
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pitchside.functions.columns import decode_number_list, python_literal_to_json
+from pitchside.functions.ordering import blocked_sequence
 
 EVENT_KEY = ["match_id", "file_seq"]
 
@@ -43,18 +46,32 @@ def events_once(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(EVENT_KEY)
 
 
+FILE_BLOCK = 4096
+
+
+def _sequence(events: DataFrame, order: str, name: str) -> DataFrame:
+    """Number a match's events 1, 2, ... in match or file order, in bounded blocks."""
+    if order == "match":
+        return blocked_sequence(events, ["match_id"], ["period", "minute"],
+                                [F.col("second").asc_nulls_last(), "file_seq"], name)
+    if order == "file":
+        return blocked_sequence(events, ["match_id"],
+                                [F.floor(F.col("file_seq") / FILE_BLOCK)], ["file_seq"], name)
+    raise ValueError(f"order must be 'file' or 'match', not {order!r}")
+
+
 def ordered_events(events: DataFrame) -> DataFrame:
     """Events once per delivery, numbered in match order, with match time and locations.
 
     ``event_seq`` orders a match by period, minute, second (NULL last), then
-    file position.  ``time`` ignores the period.  The rows are shuffled once,
-    by match: de-duplication and the numbering window both run on that
-    partitioning.
+    file position.  ``time`` ignores the period.  The numbering runs per
+    (match, period, minute) block plus block offsets, so no task ever holds
+    a whole match, however many events it has.
     """
-    once = events_once(events.repartition("match_id"))
-    order = Window.partitionBy("match_id").orderBy(*match_order())
-    return once.select(
-        "match_id", "file_seq", F.row_number().over(order).cast("int").alias("event_seq"),
+    once = events_once(events)
+    numbered = _sequence(once, "match", "event_seq")
+    return numbered.select(
+        "match_id", "file_seq", "event_seq",
         "period", "minute", "second", match_time().alias("time"),
         "type", "team_id", "team", "player_id", "player", "possession_team",
         "pass_recipient_id", "pass_outcome",
@@ -67,23 +84,20 @@ def possession_counts(events: DataFrame, order: str = "file") -> DataFrame:
 
     ``order`` is ``file`` (delivery order, ``file_seq``) or ``match`` (match
     order, as ``event_seq``).  A NULL team breaks a run but is not counted.
-    One shuffle by match feeds both the de-duplication and the run window.
+    Events are numbered densely per match in that order (in bounded
+    blocks); each event then meets its predecessor through an equi-join on
+    (match, number - 1), a join on unique keys that no match can skew.
     """
-    if order == "match":
-        keys = match_order()
-    elif order == "file":
-        keys = [F.col("file_seq")]
-    else:
-        raise ValueError(f"order must be 'file' or 'match', not {order!r}")
-    seq = events_once(events.select("match_id", "file_seq", "period", "minute", "second",
-                                    "possession_team").repartition("match_id"))
-    w = Window.partitionBy("match_id").orderBy(*keys)
-    prev = F.lag("possession_team").over(w)
-    first = F.row_number().over(w) == 1
-    starts = seq.select("match_id", "possession_team",
-                        (first | ~F.col("possession_team").eqNullSafe(prev)).alias("starts"))
-    return (starts.filter(F.col("starts") & F.col("possession_team").isNotNull())
-            .groupBy("match_id", "possession_team")
+    once = events_once(events.select("match_id", "file_seq", "period", "minute", "second",
+                                      "possession_team"))
+    seq = _sequence(once, order, "_seq").select("match_id", "_seq", "possession_team")
+    prev = seq.select("match_id", (F.col("_seq") + 1).alias("_seq"),
+                      F.col("possession_team").alias("_prev_team"))
+    starts = (seq.join(prev, ["match_id", "_seq"], "left")
+              .filter(((F.col("_seq") == 1)
+                       | ~F.col("possession_team").eqNullSafe(F.col("_prev_team")))
+                      & F.col("possession_team").isNotNull()))
+    return (starts.groupBy("match_id", "possession_team")
             .agg(F.count(F.lit(1)).alias("possession_count")))
 
 
