@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-SURROGATE_BUCKETS = 1024
+SURROGATE_BUCKETS = 65536
 
 
 def _sort_cols(order: list) -> list[Column]:
