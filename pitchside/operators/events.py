@@ -49,14 +49,14 @@ def events_once(events: DataFrame) -> DataFrame:
 FILE_BLOCK = 4096
 
 
-def _sequence(events: DataFrame, order: str, name: str) -> DataFrame:
-    """Number a match's events 1, 2, ... in match or file order, in bounded blocks."""
+def _blocks(order: str):
+    """Block columns, order inside a block, and a sortable struct of that order."""
     if order == "match":
-        return blocked_sequence(events, ["match_id"], ["period", "minute"],
-                                [F.col("second").asc_nulls_last(), "file_seq"], name)
+        return (["period", "minute"], [F.col("second").asc_nulls_last(), F.col("file_seq")],
+                F.struct(F.coalesce("second", F.lit(_LAST_SECOND)), "file_seq"))
     if order == "file":
-        return blocked_sequence(events, ["match_id"],
-                                [F.floor(F.col("file_seq") / FILE_BLOCK)], ["file_seq"], name)
+        return ([F.floor(F.col("file_seq") / FILE_BLOCK)], [F.col("file_seq")],
+                F.struct("file_seq"))
     raise ValueError(f"order must be 'file' or 'match', not {order!r}")
 
 
@@ -64,12 +64,13 @@ def ordered_events(events: DataFrame) -> DataFrame:
     """Events once per delivery, numbered in match order, with match time and locations.
 
     ``event_seq`` orders a match by period, minute, second (NULL last), then
-    file position.  ``time`` ignores the period.  The numbering runs per
-    (match, period, minute) block plus block offsets, so no task ever holds
-    a whole match, however many events it has.
+    file position.  ``time`` ignores the period.  Numbering (and dropping
+    copies of a delivered event) runs per (match, period, minute) block plus
+    block offsets, so no task ever holds a whole match.
     """
-    once = events_once(events)
-    numbered = _sequence(once, "match", "event_seq")
+    blocks, inner, _ = _blocks("match")
+    numbered = blocked_sequence(events, ["match_id"], blocks, inner, "event_seq",
+                                unique_on=["file_seq"])
     return numbered.select(
         "match_id", "file_seq", "event_seq",
         "period", "minute", "second", match_time().alias("time"),
@@ -84,20 +85,33 @@ def possession_counts(events: DataFrame, order: str = "file") -> DataFrame:
 
     ``order`` is ``file`` (delivery order, ``file_seq``) or ``match`` (match
     order, as ``event_seq``).  A NULL team breaks a run but is not counted.
-    Events are numbered densely per match in that order (in bounded
-    blocks); each event then meets its predecessor through an equi-join on
-    (match, number - 1), a join on unique keys that no match can skew.
+    Events are split into bounded blocks (a minute of the match, or 4,096
+    file positions).  Inside a block one window drops copies and finds each
+    event's predecessor; the first event of a block takes the last team of
+    the block before it, from a window over one row per block.
     """
-    once = events_once(events.select("match_id", "file_seq", "period", "minute", "second",
-                                      "possession_team"))
-    seq = _sequence(once, order, "_seq").select("match_id", "_seq", "possession_team")
-    prev = seq.select("match_id", (F.col("_seq") + 1).alias("_seq"),
-                      F.col("possession_team").alias("_prev_team"))
-    starts = (seq.join(prev, ["match_id", "_seq"], "left")
-              .filter(((F.col("_seq") == 1)
-                       | ~F.col("possession_team").eqNullSafe(F.col("_prev_team")))
-                      & F.col("possession_team").isNotNull()))
-    return (starts.groupBy("match_id", "possession_team")
+    block_cols, inner, sortable = _blocks(order)
+    names = [f"_b{i}" for i in range(len(block_cols))]
+    tagged = events.select("match_id", "file_seq", "period", "minute", "second",
+                           "possession_team",
+                           *[(F.col(b) if isinstance(b, str) else b).alias(n)
+                             for b, n in zip(block_cols, names)])
+    w = Window.partitionBy("match_id", *names).orderBy(*inner)
+    rows = (tagged.withColumn("_prev_fs", F.lag("file_seq").over(w))
+            .filter(F.col("_prev_fs").isNull() | (F.col("_prev_fs") != F.col("file_seq")))
+            .withColumn("_prev_team", F.lag("possession_team").over(w))
+            .withColumn("_first", F.row_number().over(w) == 1))
+    last = (rows.groupBy("match_id", *names)
+            .agg(F.max(F.struct(sortable.alias("at"), "possession_team")).alias("_last")))
+    wb = Window.partitionBy("match_id").orderBy(*names)
+    chain = last.select("match_id", *names,
+                        F.lag(F.col("_last.possession_team")).over(wb).alias("_block_prev"),
+                        (F.row_number().over(wb) == 1).alias("_first_block"))
+    joined = rows.join(chain, ["match_id", *names])
+    prev = F.when(F.col("_first"), F.col("_block_prev")).otherwise(F.col("_prev_team"))
+    opens = (F.col("_first") & F.col("_first_block")) | ~F.col("possession_team").eqNullSafe(prev)
+    return (joined.filter(opens & F.col("possession_team").isNotNull())
+            .groupBy("match_id", "possession_team")
             .agg(F.count(F.lit(1)).alias("possession_count")))
 
 

@@ -106,3 +106,36 @@ def test_enrichment_is_idempotent(spark):
     twice = mt.enrich_team_match(once, pm, poss)
     key = lambda df: sorted(tuple(r) for r in df.select(*once.columns).collect())
     assert key(once) == key(twice)
+
+
+def _brute_possessions(rows, key):
+    seen = {}
+    for r in rows:
+        seen[(r.match_id, r.file_seq)] = r
+    by_match = defaultdict(list)
+    for r in seen.values():
+        by_match[r.match_id].append(r)
+    counts = defaultdict(int)
+    for m, evs in by_match.items():
+        evs.sort(key=key)
+        prev = object()
+        for i, r in enumerate(evs):
+            if (i == 0 or r.possession_team != prev) and r.possession_team is not None:
+                counts[(m, r.possession_team)] += 1
+            prev = r.possession_team
+    return dict(counts)
+
+
+def test_possession_blocks_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(ev, "FILE_BLOCK", 7)
+    rows = read_table(spark, data_dir("odd"), "match_events").select(
+        "match_id", "file_seq", "period", "minute", "second", "possession_team").collect()
+    orders = {
+        "file": lambda r: r.file_seq,
+        "match": lambda r: (r.period, r.minute, r.second is None, r.second or 0, r.file_seq),
+    }
+    events = read_table(spark, data_dir("odd"), "match_events")
+    for order, key in orders.items():
+        got = {(r.match_id, r.possession_team): r.possession_count
+               for r in ev.possession_counts(events, order).collect()}
+        assert got == _brute_possessions(rows, key), order
