@@ -480,3 +480,31 @@ SELECT feed_run, array_pos, source_competition_id, competition_name, source_coun
        CAST(avg_starter_rating AS DECIMAL(10, 2)) AS avg_starter_rating
 FROM d
 """
+
+NORMALIZED_PLAYERS_SQL = _SCOPE_CTE + """
+, pos AS (SELECT * FROM (VALUES ('GK', 'Goalkeeper'), ('CB', 'Centre-Back'), ('LB', 'Left-Back'),
+    ('RB', 'Right-Back'), ('DM', 'Defensive-Midfield'), ('CM', 'Central-Midfield'),
+    ('AM', 'Attacking-Midfield'), ('W', 'Winger'), ('F', 'Forward')) AS t(code, full_name)),
+n AS (
+  SELECT *, CASE WHEN regexp_full_match(COALESCE(first_position, ''), '\\s*') THEN NULL
+                 ELSE first_position END AS fp,
+            CASE WHEN regexp_full_match(COALESCE(second_position, ''), '\\s*') THEN NULL
+                 ELSE second_position END AS sp
+  FROM scope)
+SELECT n.sync_run, n.page_offset, n.page_pos, n.source_player_id, n.name,
+       CAST(try_strptime(split_part(n.birth_date, 'T', 1), '%Y-%m-%d') AS DATE) AS birth_date,
+       n.current_team_id, n.current_team, n.source_competition_id,
+       n.fp AS first_position, COALESCE(p1.full_name, n.fp) AS first_position_full,
+       n.sp AS second_position, COALESCE(p2.full_name, n.sp) AS second_position_full,
+       CAST(try_strptime(split_part(n.contract_expiry, 'T', 1), '%Y-%m-%d') AS DATE)
+         AS contract_expiry,
+       CASE WHEN n.agency_verified IS NULL THEN NULL
+            ELSE lower(n.agency_verified) = 'true' END AS agency_verified,
+       CASE WHEN json_valid(n.team_history) THEN n.team_history END AS team_history,
+       CASE WHEN json_valid(n.xtv_history) THEN n.xtv_history END AS xtv_history,
+       TRY_CAST(n.xtv AS DECIMAL(15, 2)) AS xtv,
+       TRY_CAST(n.xtv_change_12m_perc AS DECIMAL(6, 2)) AS xtv_change_12m_perc,
+       TRY_CAST(n.rating AS DECIMAL(4, 1)) AS rating,
+       TRY_CAST(n.potential AS DECIMAL(4, 1)) AS potential
+FROM n LEFT JOIN pos p1 ON p1.code = n.fp LEFT JOIN pos p2 ON p2.code = n.sp
+"""
