@@ -24,6 +24,7 @@ ORACLE_SQL = {
     "player_feed_scope": scouting.PLAYER_FEED_SCOPE_SQL,
     "rejected_players": scouting.REJECTED_PLAYERS_SQL,
     "normalized_players": scouting.NORMALIZED_PLAYERS_SQL,
+    "sync_run_audit": scouting.SYNC_RUN_AUDIT_SQL,
     "test_ingest_sample": scouting.TEST_INGEST_SAMPLE_SQL,
     "first_seen_players": scouting.FIRST_SEEN_PLAYERS_SQL,
     "normalized_competitions": scouting.NORMALIZED_COMPETITIONS_SQL,

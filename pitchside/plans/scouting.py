@@ -508,3 +508,34 @@ SELECT n.sync_run, n.page_offset, n.page_pos, n.source_player_id, n.name,
        TRY_CAST(n.potential AS DECIMAL(4, 1)) AS potential
 FROM n LEFT JOIN pos p1 ON p1.code = n.fp LEFT JOIN pos p2 ON p2.code = n.sp
 """
+
+SYNC_RUN_AUDIT_SQL = _SCOPE_CTE + """
+, firsts AS (
+  SELECT source_player_id, min((sync_run, page_offset, page_pos)) AS first_pos
+  FROM checked WHERE len(errors) = 0 GROUP BY source_player_id),
+flagged AS (
+  SELECT c.*, len(c.errors) > 0 AS failed,
+         len(c.errors) = 0 AND (c.sync_run, c.page_offset, c.page_pos) = f.first_pos AS is_insert,
+         row_number() OVER (PARTITION BY c.sync_run, len(c.errors) > 0
+                            ORDER BY c.page_offset, c.page_pos) AS k
+  FROM checked c LEFT JOIN firsts f USING (source_player_id)),
+counts AS (
+  SELECT sync_run, count(*) AS fetched, count(*) FILTER (WHERE is_insert) AS inserted,
+         count(*) FILTER (WHERE NOT failed AND NOT is_insert) AS updated,
+         count(*) FILTER (WHERE failed) AS failed_n,
+         list_sort(list(ingest_seq) FILTER (WHERE failed AND k <= 10)) AS sample
+  FROM flagged GROUP BY sync_run),
+timing AS (
+  SELECT p.sync_run, min(p.landed_at) AS started_at,
+         max(p.landed_at) FILTER (WHERE c.cut IS NULL OR p.page_offset <= c.cut) AS completed_at
+  FROM feed_pages p LEFT JOIN cuts c USING (sync_run) GROUP BY p.sync_run)
+SELECT t.sync_run, 'players' AS sync_type, 'completed' AS status,
+       CAST(COALESCE(fetched, 0) AS INTEGER) AS records_fetched,
+       CAST(COALESCE(inserted, 0) AS INTEGER) AS records_inserted,
+       CAST(COALESCE(updated, 0) AS INTEGER) AS records_updated,
+       CAST(COALESCE(failed_n, 0) AS INTEGER) AS records_failed,
+       t.started_at, t.completed_at,
+       CAST(floor(epoch(t.completed_at) - epoch(t.started_at)) AS INTEGER) AS duration_seconds,
+       COALESCE(sample, []) AS failed_sample
+FROM timing t LEFT JOIN counts USING (sync_run)
+"""
