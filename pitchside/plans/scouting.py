@@ -539,3 +539,52 @@ SELECT t.sync_run, 'players' AS sync_type, 'completed' AS status,
        COALESCE(sample, []) AS failed_sample
 FROM timing t LEFT JOIN counts USING (sync_run)
 """
+
+# The two below state everything but the surrogate ids, which are open by design.
+_ACCEPTED_CTE = NORMALIZED_PLAYERS_SQL.replace("SELECT n.sync_run,", """, normalised AS (
+SELECT n.fetched_at, n.country, n.nationality1, n.competition, n.division_level,
+       n.preferred_foot, n.agency, n.gbe_score, n.gbe_result, n.available_sale,
+       n.available_loan, n.sync_run,""", 1) + """)
+, accepted AS (SELECT a.* FROM normalised a JOIN checked c
+               USING (sync_run, page_offset, page_pos) WHERE len(c.errors) = 0)
+"""
+
+PLAYERS_WITHOUT_KEYS_SQL = _ACCEPTED_CTE + """
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY source_player_id
+                       ORDER BY sync_run DESC, page_offset DESC, page_pos DESC) AS last_k,
+                    first_value(fetched_at) OVER (PARTITION BY source_player_id
+                       ORDER BY sync_run, page_offset, page_pos) AS first_fetched
+             FROM accepted)
+SELECT source_player_id, name, birth_date, current_team_id, current_team, source_competition_id,
+       competition, division_level, country, nationality1, first_position, first_position_full,
+       second_position, second_position_full, preferred_foot, contract_expiry, agency,
+       agency_verified, gbe_score, gbe_result, xtv, xtv_change_12m_perc, team_history,
+       xtv_history, rating, potential, available_sale, available_loan, true AS is_active,
+       first_fetched AS created_at, fetched_at AS updated_at, fetched_at AS last_synced_at
+FROM ranked WHERE last_k = 1
+"""
+
+PLAYER_CHANGES_WITHOUT_IDS_SQL = _ACCEPTED_CTE + """
+, states AS (
+  SELECT source_player_id, sync_run, current_team, rating, contract_expiry, fetched_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY source_player_id, sync_run
+                                     ORDER BY page_offset DESC, page_pos DESC) AS k FROM accepted)
+  WHERE k = 1),
+paired AS (
+  SELECT *, lag(current_team) OVER w AS old_team, lag(rating) OVER w AS old_rating,
+         lag(contract_expiry) OVER w AS old_contract, lag(sync_run) OVER w AS prev_run
+  FROM states WINDOW w AS (PARTITION BY source_player_id ORDER BY sync_run))
+SELECT source_player_id, sync_run, 'club_change' AS change_type,
+       json_object('current_club', old_team)::VARCHAR AS old_value,
+       json_object('current_club', current_team)::VARCHAR AS new_value, fetched_at AS changed_at
+FROM paired WHERE prev_run IS NOT NULL AND old_team IS DISTINCT FROM current_team
+UNION ALL
+SELECT source_player_id, sync_run, 'rating_change', json_object('rating', old_rating)::VARCHAR,
+       json_object('rating', rating)::VARCHAR, fetched_at
+FROM paired WHERE prev_run IS NOT NULL AND old_rating IS DISTINCT FROM rating
+UNION ALL
+SELECT source_player_id, sync_run, 'contract_update',
+       json_object('contract_expiry', strftime(old_contract, '%Y-%m-%d'))::VARCHAR,
+       json_object('contract_expiry', strftime(contract_expiry, '%Y-%m-%d'))::VARCHAR, fetched_at
+FROM paired WHERE prev_run IS NOT NULL AND old_contract IS DISTINCT FROM contract_expiry
+"""
