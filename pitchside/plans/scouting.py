@@ -588,3 +588,24 @@ SELECT source_player_id, sync_run, 'contract_update',
        json_object('contract_expiry', strftime(contract_expiry, '%Y-%m-%d'))::VARCHAR, fetched_at
 FROM paired WHERE prev_run IS NOT NULL AND old_contract IS DISTINCT FROM contract_expiry
 """
+
+COMPETITIONS_WITHOUT_KEYS_SQL = NORMALIZED_COMPETITIONS_SQL.replace(
+    "SELECT feed_run, array_pos, source_competition_id,", """, typed AS (
+SELECT landed_at, feed_run, array_pos, source_competition_id,""", 1) + """)
+, accepted AS (
+  SELECT * FROM typed
+  WHERE source_competition_id IS NOT NULL AND competition_name IS NOT NULL
+    AND COALESCE(length(competition_name) <= 255, true)
+    AND COALESCE(length(country_name) <= 100, true)
+    AND (division_level IS NULL OR division_level BETWEEN 1 AND 10)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_competition_id
+                               ORDER BY feed_run DESC, array_pos DESC) AS last_k,
+         first_value(landed_at) OVER (PARTITION BY source_competition_id
+                                      ORDER BY feed_run, array_pos) AS first_landed
+  FROM accepted)
+SELECT source_competition_id, competition_name, source_country_id, country_name, division_level,
+       teams_data, team_count, avg_team_rating, avg_starter_rating, true AS is_active,
+       first_landed AS created_at, landed_at AS updated_at, landed_at AS last_synced_at
+FROM ranked WHERE last_k = 1
+"""

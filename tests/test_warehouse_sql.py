@@ -35,3 +35,13 @@ def test_changes_without_ids(spark, folder):
     cols = df.columns
     got = _json_norm([r.asDict() for r in df.collect()])
     assert normalise(got, cols) == normalise(_json_norm(want), cols)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_competitions_without_keys(spark, folder):
+    root = data_dir(folder)
+    df = scouting.competition_table(spark, root).drop(
+        "competition_id", "country_id", "feed_run", "array_pos")
+    want, _ = duckdb_rows(root, scouting.COMPETITIONS_WITHOUT_KEYS_SQL)
+    cols = df.columns
+    assert normalise([r.asDict() for r in df.collect()], cols) == normalise(want, cols)
