@@ -25,6 +25,31 @@ ORACLE_SQL = {
     "rejected_players": scouting.REJECTED_PLAYERS_SQL,
     "normalized_players": scouting.NORMALIZED_PLAYERS_SQL,
     "sync_run_audit": scouting.SYNC_RUN_AUDIT_SQL,
+    "top_players": scouting.TOP_PLAYERS_SQL,
+    "top_prospects": scouting.TOP_PROSPECTS_SQL,
+    "rising_value": scouting.RISING_VALUE_SQL,
+    "permit_eligible": scouting.PERMIT_ELIGIBLE_SQL,
+    "top_permit_scores": scouting.TOP_PERMIT_SCORES_SQL,
+    "players_for_sale": scouting.PLAYERS_FOR_SALE_SQL,
+    "target_players": scouting.TARGET_PLAYERS_SQL,
+    "career_moves": scouting.CAREER_MOVES_SQL,
+    "value_history_depth": scouting.VALUE_HISTORY_DEPTH_SQL,
+    "player_lookup": scouting.PLAYER_LOOKUP_SQL,
+    "division_summary": scouting.DIVISION_SUMMARY_SQL,
+    "position_summary": scouting.POSITION_SUMMARY_SQL,
+    "daily_new_players": scouting.DAILY_NEW_PLAYERS_SQL,
+    "player_completeness": scouting.PLAYER_COMPLETENESS_SQL,
+    "available_players": scouting.AVAILABLE_PLAYERS_LIST_SQL,
+    "top_available": scouting.TOP_AVAILABLE_SQL,
+    "players_in_top_divisions": scouting.PLAYERS_IN_TOP_DIVISIONS_SQL,
+    "players_in_top_tiers": scouting.PLAYERS_IN_TOP_TIERS_SQL,
+    "active_competitions": scouting.ACTIVE_COMPETITIONS_SQL,
+    "competition_rankings": scouting.COMPETITION_RANKINGS_SQL,
+    "top_competitions": scouting.TOP_COMPETITIONS_SQL,
+    "competition_strength": scouting.COMPETITION_STRENGTH_SQL,
+    "country_tier_summary": scouting.COUNTRY_TIER_SUMMARY_SQL,
+    "teams_from_competitions": scouting.TEAMS_FROM_COMPETITIONS_SQL,
+    "recent_problem_runs": scouting.RECENT_PROBLEM_RUNS_SQL,
     "test_ingest_sample": scouting.TEST_INGEST_SAMPLE_SQL,
     "first_seen_players": scouting.FIRST_SEEN_PLAYERS_SQL,
     "normalized_competitions": scouting.NORMALIZED_COMPETITIONS_SQL,

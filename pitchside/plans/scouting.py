@@ -544,7 +544,9 @@ FROM timing t LEFT JOIN counts USING (sync_run)
 _ACCEPTED_CTE = NORMALIZED_PLAYERS_SQL.replace("SELECT n.sync_run,", """, normalised AS (
 SELECT n.fetched_at, n.country, n.nationality1, n.competition, n.division_level,
        n.preferred_foot, n.agency, n.gbe_score, n.gbe_result, n.available_sale,
-       n.available_loan, n.sync_run,""", 1) + """)
+       n.available_loan,
+       CASE WHEN json_valid(n.base_value_history) THEN n.base_value_history END
+         AS base_value_history, n.sync_run,""", 1) + """)
 , accepted AS (SELECT a.* FROM normalised a JOIN checked c
                USING (sync_run, page_offset, page_pos) WHERE len(c.errors) = 0)
 """
@@ -609,3 +611,259 @@ SELECT source_competition_id, competition_name, source_country_id, country_name,
        first_landed AS created_at, landed_at AS updated_at, landed_at AS last_synced_at
 FROM ranked WHERE last_k = 1
 """
+
+# ----------------------------------------- reference SQL over the warehouse
+
+_PLAYER_CTES = _ACCEPTED_CTE + """
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY source_player_id
+                       ORDER BY sync_run DESC, page_offset DESC, page_pos DESC) AS last_k,
+                    first_value(fetched_at) OVER (PARTITION BY source_player_id
+                       ORDER BY sync_run, page_offset, page_pos) AS first_fetched
+             FROM accepted)
+, players AS (SELECT *, first_fetched AS created_at, true AS is_active FROM ranked
+              WHERE last_k = 1)
+"""
+
+_COMPETITION_CTES = """
+, comp_t AS (
+  SELECT *, CASE WHEN starts_with(trim(teams), '"') AND json_valid(trim(teams))
+                 THEN json_extract_string(trim(teams), '$') ELSE trim(teams) END AS inner_text
+  FROM competition_feed)
+, comp_d AS (
+  SELECT *, CASE WHEN json_valid(inner_text) AND json_type(inner_text::JSON) = 'ARRAY'
+                      AND json_array_length(inner_text::JSON) >= 1 THEN inner_text END AS teams_data
+  FROM comp_t)
+, comp_accepted AS (
+  SELECT * FROM comp_d
+  WHERE source_competition_id IS NOT NULL AND competition_name IS NOT NULL
+    AND COALESCE(length(competition_name) <= 255, true)
+    AND COALESCE(length(country_name) <= 100, true)
+    AND (division_level IS NULL OR division_level BETWEEN 1 AND 10))
+, competitions AS (
+  SELECT source_competition_id, competition_name, source_country_id, country_name,
+         division_level, teams_data, feed_run, array_pos,
+         CAST(json_array_length(teams_data::JSON) AS INTEGER) AS team_count,
+         CAST(avg_team_rating AS DECIMAL(10, 2)) AS avg_team_rating,
+         CAST(avg_starter_rating AS DECIMAL(10, 2)) AS avg_starter_rating, true AS is_active
+  FROM (SELECT *, row_number() OVER (PARTITION BY source_competition_id
+                                     ORDER BY feed_run DESC, array_pos DESC) AS last_k
+        FROM comp_accepted) WHERE last_k = 1)
+"""
+
+_WITH_PLAYERS = _PLAYER_CTES
+_WITH_BOTH = _PLAYER_CTES + _COMPETITION_CTES
+_WITH_COMPETITIONS = "WITH _none AS (SELECT 1)" + _COMPETITION_CTES
+
+TOP_PLAYERS_SQL = _WITH_PLAYERS + """
+SELECT row_number() OVER (ORDER BY rating DESC NULLS LAST, source_player_id) AS rank,
+       source_player_id, name, first_position, current_team, rating
+FROM players ORDER BY rating DESC NULLS LAST, source_player_id LIMIT 20
+"""
+
+TOP_PROSPECTS_SQL = _WITH_PLAYERS + """
+SELECT row_number() OVER (ORDER BY potential - rating DESC, rating DESC, source_player_id) AS rank,
+       source_player_id, name, rating, potential, potential - rating AS growth
+FROM players WHERE potential > rating + 5 AND rating > 70
+ORDER BY potential - rating DESC, rating DESC, source_player_id LIMIT 20
+"""
+
+RISING_VALUE_SQL = _WITH_PLAYERS + """
+SELECT row_number() OVER (ORDER BY xtv_change_12m_perc DESC, rating DESC NULLS LAST,
+                          source_player_id) AS rank,
+       source_player_id, name, rating, xtv, xtv_change_12m_perc
+FROM players WHERE xtv_change_12m_perc > 50 AND rating > 65
+ORDER BY xtv_change_12m_perc DESC, rating DESC NULLS LAST, source_player_id LIMIT 20
+"""
+
+PERMIT_ELIGIBLE_SQL = _WITH_PLAYERS + """
+SELECT source_player_id, name, gbe_score, gbe_result, rating,
+       row_number() OVER (ORDER BY rating DESC NULLS LAST, source_player_id) AS list_order
+FROM players WHERE gbe_result = 'Pass' AND rating > 75
+"""
+
+TOP_PERMIT_SCORES_SQL = _WITH_PLAYERS + """
+SELECT row_number() OVER (ORDER BY gbe_score DESC, source_player_id) AS rank,
+       source_player_id, name, gbe_score, gbe_result, rating
+FROM players WHERE gbe_score IS NOT NULL ORDER BY gbe_score DESC, source_player_id LIMIT 10
+"""
+
+PLAYERS_FOR_SALE_SQL = _WITH_PLAYERS + """
+SELECT source_player_id, name, current_team, division_level, rating, xtv,
+       row_number() OVER (ORDER BY rating DESC NULLS LAST, source_player_id) AS list_order
+FROM players WHERE available_sale AND xtv < 5000000 AND rating > 70
+"""
+
+TARGET_PLAYERS_SQL = _WITH_PLAYERS + """
+SELECT source_player_id, name, first_position, current_team, rating, potential, xtv
+FROM players WHERE rating BETWEEN 70 AND 80 AND potential > 80 AND xtv < 10000000
+"""
+
+CAREER_MOVES_SQL = _WITH_PLAYERS + """
+, m AS (SELECT *, CASE WHEN json_type(team_history::JSON) = 'ARRAY'
+                       THEN CAST(json_array_length(team_history::JSON) AS INTEGER) END AS moves
+        FROM players)
+SELECT row_number() OVER (ORDER BY moves DESC, rating DESC NULLS LAST, source_player_id) AS rank,
+       source_player_id, name, rating, moves
+FROM m WHERE moves > 5 ORDER BY moves DESC, rating DESC NULLS LAST, source_player_id LIMIT 20
+"""
+
+VALUE_HISTORY_DEPTH_SQL = _WITH_PLAYERS + """
+SELECT row_number() OVER (ORDER BY xtv DESC, source_player_id) AS rank, source_player_id, name, xtv,
+       CASE WHEN json_type(xtv_history::JSON) = 'ARRAY'
+            THEN CAST(json_array_length(xtv_history::JSON) AS INTEGER) END AS points
+FROM players WHERE xtv IS NOT NULL ORDER BY xtv DESC, source_player_id LIMIT 5
+"""
+
+PLAYER_LOOKUP_SQL = _WITH_PLAYERS + """
+SELECT source_player_id, name, first_position, source_competition_id, rating
+FROM players WHERE first_position = 'CB'
+"""
+
+DIVISION_SUMMARY_SQL = _WITH_PLAYERS + """
+SELECT division_level, count(*) AS player_count,
+       CAST(round(avg(rating), 1) AS DECIMAL(5, 1)) AS avg_rating,
+       CAST(round(avg(xtv), 0) AS DECIMAL(17, 0)) AS avg_xtv,
+       count(*) FILTER (WHERE available_sale) AS for_sale_count
+FROM players WHERE rating IS NOT NULL GROUP BY division_level
+"""
+
+POSITION_SUMMARY_SQL = _WITH_PLAYERS + """
+SELECT first_position, count(*) AS player_count,
+       CAST(round(avg(rating), 1) AS DECIMAL(5, 1)) AS avg_rating
+FROM players GROUP BY first_position
+"""
+
+DAILY_NEW_PLAYERS_SQL = _WITH_PLAYERS + """
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS new_players
+FROM players WHERE created_at >= TIMESTAMPTZ '2026-01-08 00:00:00+00' - INTERVAL 30 DAY
+GROUP BY ALL
+"""
+
+PLAYER_COMPLETENESS_SQL = _WITH_PLAYERS + """
+, f AS (
+  SELECT 'rating' AS column_name, count(*) AS total, count(rating) AS filled,
+         CAST(min(rating) AS DOUBLE) AS min_value, CAST(max(rating) AS DOUBLE) AS max_value
+  FROM players
+  UNION ALL SELECT 'potential', count(*), count(potential), min(potential), max(potential)
+  FROM players
+  UNION ALL SELECT 'xtv', count(*), count(xtv), min(xtv), max(xtv) FROM players
+  UNION ALL SELECT 'gbe_score', count(*), count(gbe_score), min(gbe_score), max(gbe_score)
+  FROM players
+  UNION ALL SELECT 'birth_date', count(*), count(birth_date), NULL, NULL FROM players
+  UNION ALL SELECT 'team_history', count(*), count(team_history), NULL, NULL FROM players
+  UNION ALL SELECT 'xtv_history', count(*), count(xtv_history), NULL, NULL FROM players
+  UNION ALL SELECT 'base_value_history', count(*), count(base_value_history), NULL, NULL
+  FROM players)
+SELECT column_name, total, filled, total - filled AS missing,
+       CASE WHEN total > 0 THEN filled / total END AS filled_share, min_value, max_value FROM f
+"""
+
+AVAILABLE_PLAYERS_SQL = _WITH_BOTH + """
+, av AS (
+  SELECT p.source_player_id, p.name,
+         CAST(year(DATE '2026-01-08') - year(p.birth_date)
+              - CASE WHEN (month(DATE '2026-01-08'), day(DATE '2026-01-08'))
+                          < (month(p.birth_date), day(p.birth_date)) THEN 1 ELSE 0 END
+              AS INTEGER) AS age,
+         p.first_position, p.current_team, p.competition, p.rating, p.potential, p.xtv,
+         p.available_sale, p.available_loan, c.avg_team_rating AS competition_rating
+  FROM players p LEFT JOIN competitions c USING (source_competition_id)
+  WHERE COALESCE(p.available_sale, false) OR COALESCE(p.available_loan, false))
+"""
+
+AVAILABLE_PLAYERS_LIST_SQL = AVAILABLE_PLAYERS_SQL + """
+SELECT *, row_number() OVER (ORDER BY rating DESC NULLS LAST, source_player_id) AS list_order
+FROM av
+"""
+
+TOP_AVAILABLE_SQL = AVAILABLE_PLAYERS_SQL + """
+SELECT row_number() OVER (ORDER BY rating DESC, source_player_id) AS rank, source_player_id,
+       name, age, first_position, rating, competition_rating
+FROM av WHERE rating >= 75 ORDER BY rating DESC, source_player_id LIMIT 20
+"""
+
+PLAYERS_IN_TOP_DIVISIONS_SQL = _WITH_BOTH + """
+SELECT row_number() OVER (ORDER BY c.division_level, p.rating DESC, p.source_player_id)
+         AS list_order,
+       p.source_player_id, p.name, p.first_position, p.rating, c.competition_name,
+       c.division_level
+FROM players p JOIN competitions c USING (source_competition_id)
+WHERE p.rating IS NOT NULL AND c.division_level <= 3
+"""
+
+PLAYERS_IN_TOP_TIERS_SQL = _WITH_BOTH + """
+SELECT p.source_player_id, p.name, p.rating, p.source_competition_id, c.division_level,
+       c.competition_name AS competition_name_mapped
+FROM players p JOIN competitions c USING (source_competition_id)
+WHERE c.division_level BETWEEN 1 AND 3
+"""
+
+ACTIVE_COMPETITIONS_SQL = _WITH_COMPETITIONS + """
+SELECT source_competition_id, competition_name, country_name, division_level, avg_team_rating,
+       avg_starter_rating, team_count,
+       row_number() OVER (ORDER BY avg_team_rating DESC NULLS LAST, division_level NULLS LAST,
+                          source_competition_id) AS list_order
+FROM competitions
+"""
+
+COMPETITION_RANKINGS_SQL = _WITH_COMPETITIONS + """
+SELECT source_competition_id, competition_name, country_name, division_level, avg_team_rating,
+       CAST(rank() OVER (PARTITION BY division_level ORDER BY avg_team_rating DESC) AS INTEGER)
+         AS division_rank,
+       CAST(rank() OVER (PARTITION BY country_name ORDER BY division_level NULLS LAST) AS INTEGER)
+         AS country_tier
+FROM competitions WHERE avg_team_rating IS NOT NULL
+"""
+
+TOP_COMPETITIONS_SQL = _WITH_COMPETITIONS + """
+SELECT row_number() OVER (ORDER BY avg_team_rating DESC, source_competition_id) AS rank,
+       source_competition_id, competition_name, country_name, division_level, avg_team_rating
+FROM competitions WHERE avg_team_rating IS NOT NULL
+ORDER BY avg_team_rating DESC, source_competition_id LIMIT 20
+"""
+
+COMPETITION_STRENGTH_SQL = _WITH_COMPETITIONS + """
+, g AS (SELECT country_name, division_level, count(*) AS competition_count,
+               avg(CAST(avg_team_rating AS DOUBLE)) AS avg_rating,
+               min(avg_team_rating) AS min_rating, max(avg_team_rating) AS max_rating
+        FROM competitions WHERE avg_team_rating IS NOT NULL GROUP BY ALL)
+SELECT *, row_number() OVER (ORDER BY avg_rating DESC NULLS LAST, country_name NULLS LAST,
+                             division_level NULLS LAST) AS list_order
+FROM g
+"""
+
+COUNTRY_TIER_SUMMARY_SQL = _WITH_COMPETITIONS + """
+, g AS (SELECT country_name, count(*) AS total, count(*) FILTER (WHERE division_level = 1) AS tier1,
+               count(*) FILTER (WHERE division_level = 2) AS tier2,
+               avg(CAST(avg_team_rating AS DOUBLE)) AS avg_rating
+        FROM competitions GROUP BY country_name)
+SELECT row_number() OVER (ORDER BY avg_rating DESC, country_name NULLS LAST) AS rank,
+       country_name, total, tier1, tier2, avg_rating
+FROM g WHERE avg_rating IS NOT NULL ORDER BY avg_rating DESC, country_name NULLS LAST LIMIT 15
+"""
+
+TEAMS_FROM_COMPETITIONS_SQL = _WITH_COMPETITIONS + """
+, listed AS (
+  SELECT c.feed_run, c.array_pos, c.source_competition_id, u.pos,
+         CAST(json_extract(u.e, '$.team_id') AS BIGINT) AS source_team_id,
+         json_extract_string(u.e, '$.team_name') AS team_name
+  FROM competitions c,
+       LATERAL (SELECT unnest(json_extract(c.teams_data::JSON, '$[*]')) AS e,
+                       generate_subscripts(json_extract(c.teams_data::JSON, '$[*]'), 1) AS pos) u
+  WHERE c.teams_data IS NOT NULL)
+SELECT source_team_id, team_name, source_competition_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_team_id
+                               ORDER BY feed_run DESC, array_pos DESC, pos DESC) AS k
+  FROM listed WHERE source_team_id IS NOT NULL) WHERE k = 1
+"""
+
+RECENT_PROBLEM_RUNS_SQL = """
+WITH runs AS (
+  SELECT DISTINCT ON (sync_run_id) * FROM sync_log
+  ORDER BY sync_run_id, logged_at DESC, (status <> 'in_progress') DESC)
+SELECT row_number() OVER (ORDER BY started_at DESC NULLS LAST, sync_run_id DESC) AS rank,
+       sync_run_id, sync_type, status, records_fetched, records_failed, error_message, started_at,
+       completed_at
+FROM runs WHERE status = 'failed' OR records_failed > 0
+ORDER BY started_at DESC NULLS LAST, sync_run_id DESC LIMIT 10
+"""
