@@ -357,3 +357,27 @@ SELECT g.match_id, g.team_id, g.file_seq, g.kind, g.time, g.player,
                  AND r.team_id = g.team_id AND r.time <= g.time), 0.0) AS cum_xg
 FROM goals g
 """
+
+ENRICH_TEAM_MATCH_SQL = POSSESSION_COUNTS_SQL.replace(
+    "SELECT match_id, possession_team, count(*) AS possession_count", """, poss AS (
+SELECT match_id, possession_team, count(*) AS possession_count""", 1) + """)
+, base AS (SELECT DISTINCT ON (match_id, team_id) * FROM team_match_stats)
+, totals AS (
+  SELECT match_id, team_id, COALESCE(SUM(player_match_touches_inside_box), 0) AS touches,
+         COALESCE(SUM(player_match_op_f3_forward_passes), 0) AS fwd
+  FROM player_match_stats GROUP BY ALL)
+SELECT b.match_id, b.match_date, b.team_id, b.team_name, b.opposition_id, b.opposition_name,
+       b.competition_name, b.season_name, b.team_match_goals, b.team_match_opposition_own_goals,
+       b.team_match_gd, b.team_match_np_shots, b.team_match_passes,
+       b.team_match_crosses_into_box, b.team_match_possessions, b.team_match_np_xg,
+       b.team_match_np_xg_conceded, b.team_match_possession, b.team_match_ppda,
+       b.team_match_directness,
+       COALESCE(t.touches, 0) AS team_touches_in_opp_box,
+       COALESCE(t.fwd, 0) AS team_match_op_f3_passes,
+       COALESCE(t.fwd, 0) AS team_match_f3_forward_passes,
+       p.possession_count,
+       CASE WHEN p.possession_count <> 0 THEN b.team_match_passes / p.possession_count END
+         AS passes_per_possession
+FROM base b LEFT JOIN totals t USING (match_id, team_id)
+LEFT JOIN poss p ON p.match_id = b.match_id AND p.possession_team = b.team_name
+"""

@@ -50,6 +50,17 @@ ORACLE_SQL = {
     "country_tier_summary": scouting.COUNTRY_TIER_SUMMARY_SQL,
     "teams_from_competitions": scouting.TEAMS_FROM_COMPETITIONS_SQL,
     "recent_problem_runs": scouting.RECENT_PROBLEM_RUNS_SQL,
+    "transfer_history_rows": scouting.TRANSFER_HISTORY_ROWS_SQL,
+    "xtv_history_points": scouting.XTV_HISTORY_POINTS_SQL,
+    "search_player_names": scouting.SEARCH_PLAYER_NAMES_SQL,
+    "players_by_history_team": scouting.PLAYERS_BY_HISTORY_TEAM_SQL,
+    "most_changed_players": scouting.MOST_CHANGED_PLAYERS_SQL,
+    "club_changes": scouting.CLUB_CHANGES_SQL,
+    "insert_missing_players": scouting.INSERT_MISSING_PLAYERS_SQL,
+    "rating_matrix": scouting.RATING_MATRIX_SQL,
+    "coverage_matrix": scouting.COVERAGE_MATRIX_SQL,
+    "table_counts": scouting.TABLE_COUNTS_SQL,
+    "enrich_team_match": matches.ENRICH_TEAM_MATCH_SQL,
     "test_ingest_sample": scouting.TEST_INGEST_SAMPLE_SQL,
     "first_seen_players": scouting.FIRST_SEEN_PLAYERS_SQL,
     "normalized_competitions": scouting.NORMALIZED_COMPETITIONS_SQL,

@@ -867,3 +867,146 @@ SELECT row_number() OVER (ORDER BY started_at DESC NULLS LAST, sync_run_id DESC)
 FROM runs WHERE status = 'failed' OR records_failed > 0
 ORDER BY started_at DESC NULLS LAST, sync_run_id DESC LIMIT 10
 """
+
+_CHANGE_SPLIT = PLAYER_CHANGES_WITHOUT_IDS_SQL.index("SELECT source_player_id, sync_run, 'club_change'")
+_WITH_CHANGES = (_PLAYER_CTES + PLAYER_CHANGES_WITHOUT_IDS_SQL[len(_ACCEPTED_CTE):_CHANGE_SPLIT]
+                 + ", changes AS (" + PLAYER_CHANGES_WITHOUT_IDS_SQL[_CHANGE_SPLIT:] + ")\n")
+
+TRANSFER_HISTORY_ROWS_SQL = _WITH_PLAYERS + """
+, spells AS (
+  SELECT p.source_player_id, u.e, u.i
+  FROM players p, LATERAL (SELECT unnest(json_extract(p.team_history::JSON, '$[*]')) AS e,
+                                  generate_subscripts(json_extract(p.team_history::JSON, '$[*]'), 1) - 1 AS i) u
+  WHERE json_type(p.team_history::JSON) = 'ARRAY')
+SELECT source_player_id, CAST(i AS INTEGER) AS spell_index,
+       CASE WHEN json_type(e, '$.team_id') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(e, '$.team_id') AS BIGINT) END AS team_id,
+       CASE WHEN json_type(e, '$.team') = 'VARCHAR' THEN json_extract_string(e, '$.team') END AS team,
+       CASE WHEN json_type(e, '$.joined') = 'VARCHAR'
+            THEN CAST(try_strptime(json_extract_string(e, '$.joined'), '%Y-%m-%d') AS DATE) END
+         AS joined,
+       CASE WHEN json_type(e, '$.fee') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(e, '$.fee') AS BIGINT) END AS fee
+FROM spells
+"""
+
+XTV_HISTORY_POINTS_SQL = _WITH_PLAYERS + """
+, pts AS (
+  SELECT p.source_player_id, CAST(u.i AS INTEGER) AS point_index,
+         CASE WHEN json_type(u.e, '$.date') = 'VARCHAR'
+              THEN CAST(try_strptime(json_extract_string(u.e, '$.date'), '%Y-%m-%d') AS DATE) END
+           AS point_date,
+         CASE WHEN json_type(u.e, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(json_extract(u.e, '$.value') AS DOUBLE) END AS value
+  FROM players p, LATERAL (SELECT unnest(json_extract(p.xtv_history::JSON, '$[*]')) AS e,
+                                  generate_subscripts(json_extract(p.xtv_history::JSON, '$[*]'), 1) - 1 AS i) u
+  WHERE json_type(p.xtv_history::JSON) = 'ARRAY')
+SELECT *, value - lag(value) OVER (PARTITION BY source_player_id
+                                   ORDER BY point_date, point_index) AS change
+FROM pts WHERE point_date IS NOT NULL
+"""
+
+SEARCH_PLAYER_NAMES_SQL = _WITH_PLAYERS + """
+SELECT source_player_id, name FROM players
+WHERE name IS NOT NULL
+  AND list_has_all(regexp_extract_all(lower(name), '[\\p{L}\\p{N}]+'), ['van', 'der'])
+"""
+
+PLAYERS_BY_HISTORY_TEAM_SQL = _WITH_PLAYERS + """
+, spells AS (
+  SELECT p.source_player_id, p.name, p.current_team,
+         CAST(len(list_filter(json_extract(p.team_history::JSON, '$[*].team_id'),
+                              lambda t: json_type(t) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                                        AND CAST(t AS DOUBLE) = 10500)) AS INTEGER) AS spells
+  FROM players p WHERE json_type(p.team_history::JSON) = 'ARRAY')
+SELECT * FROM spells WHERE spells >= 1
+"""
+
+MOST_CHANGED_PLAYERS_SQL = _WITH_CHANGES + """
+, per AS (SELECT c.source_player_id, p.name, count(*) AS change_count,
+                 max(c.changed_at) AS last_change
+          FROM changes c JOIN players p USING (source_player_id) GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY change_count DESC, source_player_id) AS rank, *
+FROM per ORDER BY change_count DESC, source_player_id LIMIT 20
+"""
+
+CLUB_CHANGES_SQL = _WITH_CHANGES + """
+SELECT c.source_player_id, p.name, json_extract_string(c.old_value, '$.current_club') AS old_club,
+       json_extract_string(c.new_value, '$.current_club') AS new_club, c.changed_at, c.sync_run,
+       row_number() OVER (ORDER BY c.changed_at DESC NULLS LAST, c.source_player_id,
+                          c.sync_run DESC) AS list_order
+FROM changes c JOIN players p USING (source_player_id)
+WHERE c.change_type = 'club_change'
+"""
+
+INSERT_MISSING_PLAYERS_SQL = _ACCEPTED_CTE + """
+, target AS (
+  SELECT source_player_id, name, current_team, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_player_id
+                                 ORDER BY sync_run DESC, page_offset DESC, page_pos DESC) AS k
+    FROM accepted WHERE sync_run < 2) WHERE k = 1),
+batch AS (
+  SELECT source_player_id, name, current_team, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_player_id
+                                 ORDER BY sync_run, page_offset, page_pos) AS k
+    FROM accepted WHERE sync_run >= 2) WHERE k = 1)
+SELECT *, 'target' AS origin FROM target
+UNION ALL
+SELECT *, 'inserted' FROM batch b WHERE b.source_player_id NOT IN (SELECT source_player_id FROM target)
+"""
+
+_RATING_CELLS = """
+WITH whole AS (SELECT * FROM competition_feed
+               WHERE feed_run = (SELECT max(feed_run) FROM competition_feed)),
+levels AS (SELECT DISTINCT division_level FROM whole WHERE division_level IS NOT NULL),
+countries AS (SELECT DISTINCT country_name FROM whole WHERE country_name IS NOT NULL),
+last AS (
+  SELECT country_name, division_level, TRY_CAST(avg_team_rating AS DECIMAL(10, 2)) AS rating
+  FROM (SELECT *, row_number() OVER (PARTITION BY country_name, division_level
+                                     ORDER BY array_pos DESC) AS k
+        FROM whole WHERE country_name IS NOT NULL AND division_level IS NOT NULL) WHERE k = 1),
+cells AS (
+  SELECT c.country_name, l.division_level,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM last x WHERE x.country_name = c.country_name
+                               AND x.division_level = l.division_level) THEN 'no_data'
+              WHEN r.rating IS NULL THEN 'unrated' ELSE 'rated' END AS cell_state,
+         r.rating
+  FROM countries c CROSS JOIN levels l
+  LEFT JOIN last r ON r.country_name = c.country_name AND r.division_level = l.division_level),
+ordered AS (
+  SELECT c.country_name,
+         row_number() OVER (ORDER BY CASE o.cell_state WHEN 'rated' THEN 0 WHEN 'unrated' THEN 2
+                                                       ELSE 1 END,
+                            o.rating DESC NULLS LAST, c.country_name) AS country_order
+  FROM countries c LEFT JOIN cells o ON o.country_name = c.country_name AND o.division_level = 1)
+"""
+
+RATING_MATRIX_SQL = _RATING_CELLS + """
+SELECT c.country_name, c.division_level, c.cell_state, c.rating, o.country_order
+FROM cells c JOIN ordered o USING (country_name)
+"""
+
+COVERAGE_MATRIX_SQL = _RATING_CELLS + """
+SELECT c.country_name, c.division_level,
+       CASE c.cell_state WHEN 'rated' THEN '1' WHEN 'no_data' THEN 'NO DATA' END AS cell,
+       o.country_order
+FROM cells c JOIN ordered o USING (country_name)
+"""
+
+TABLE_COUNTS_SQL = _WITH_CHANGES + _COMPETITION_CTES + """
+, country_rows AS (SELECT DISTINCT source_country_id FROM competition_feed
+                   WHERE source_country_id IS NOT NULL AND source_country_id <> 0
+                     AND country_name IS NOT NULL AND country_name <> '')
+, team_rows AS (
+  SELECT DISTINCT CAST(json_extract(e, '$.team_id') AS BIGINT) AS t
+  FROM (SELECT unnest(json_extract(teams_data::JSON, '$[*]')) AS e FROM competitions
+        WHERE teams_data IS NOT NULL)
+  WHERE json_extract(e, '$.team_id') IS NOT NULL AND json_type(e, '$.team_id') <> 'NULL')
+SELECT 'countries' AS table_name, (SELECT count(*) FROM country_rows) AS row_count
+UNION ALL SELECT 'competitions', (SELECT count(*) FROM competitions)
+UNION ALL SELECT 'teams', (SELECT count(*) FROM team_rows)
+UNION ALL SELECT 'players', (SELECT count(*) FROM players)
+UNION ALL SELECT 'player_history', (SELECT count(*) FROM changes)
+UNION ALL SELECT 'sync_runs', (SELECT count(DISTINCT sync_run_id) FROM sync_log)
+          + (SELECT count(DISTINCT sync_run) FROM feed_pages) + 1
+"""
