@@ -1010,3 +1010,27 @@ UNION ALL SELECT 'player_history', (SELECT count(*) FROM changes)
 UNION ALL SELECT 'sync_runs', (SELECT count(DISTINCT sync_run_id) FROM sync_log)
           + (SELECT count(DISTINCT sync_run) FROM feed_pages) + 1
 """
+
+
+def register_views(spark: SparkSession, root: str, as_of: str = "2026-01-08") -> list[str]:
+    """Register the warehouse tables and views as temp views for ``spark.sql``.
+
+    Names: ``countries``, ``competitions``, ``players``, ``player_history``,
+    ``active_competitions``, ``available_players``, ``competition_rankings``
+    and ``target_players``.
+    """
+    comps = competition_table(spark, root)
+    players = player_table(spark, root)
+    views = {
+        "countries": country_table(spark, root),
+        "competitions": comps,
+        "players": players,
+        "player_history": change_rows(spark, root),
+        "active_competitions": sc.active_competitions(comps),
+        "available_players": sc.available_players(players, comps, as_of),
+        "competition_rankings": sc.competition_rankings(comps),
+        "target_players": sc.target_players(players),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
