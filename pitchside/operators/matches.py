@@ -1,8 +1,8 @@
 """Team-match and season analytics.
 
 Match tables are small per match (two team rows, a few dozen player rows),
-so every operator groups or pivots by match; nothing loops over matches on
-the driver.  "Home" follows the report's rule: the side with the lower
+so every operator groups or pivots by match; nothing loops over matches in
+Python.  "Home" follows the report's rule: the side with the lower
 ``team_id``, whatever the venue.
 """
 

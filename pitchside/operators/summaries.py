@@ -2,8 +2,8 @@
 
 All groupings are hash aggregates with map-side partial aggregation; groups
 are small by construction (divisions, positions, countries, run types), and
-the only values that reach the driver are the distinct division levels that
-name the columns of the wide grid.
+the only values collected into the Python session are the distinct division
+levels that name the columns of the wide grid and the grid's width.
 """
 
 from __future__ import annotations
@@ -150,8 +150,8 @@ def rating_cells(feed: DataFrame) -> DataFrame:
     One row per (country, level) over every country and level seen in that
     landing: ``rated`` with the rating, ``unrated`` or ``no_data``.  Countries
     and levels are joined on the landing they come from and the landing's
-    level list is exploded per country, so the grid never needs the levels on
-    the driver.
+    level list is exploded per country, so the grid never needs the levels
+    collected into the Python session.
     """
     latest_run = feed.agg(F.max("feed_run").alias("feed_run"))
     whole = feed.join(latest_run, "feed_run")

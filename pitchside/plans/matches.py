@@ -163,7 +163,7 @@ def shot_goal_model(spark, root):
     return fit_and_score(shots)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------ the same results stated in SQL (DuckDB)
 
 TEAM_TOTALS_SQL = """
 SELECT match_id, team_id,

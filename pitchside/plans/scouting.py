@@ -362,7 +362,7 @@ def matrix_profile(spark, root):
     return sm.matrix_profile(sm.rating_cells(read_table(spark, root, "competition_feed")))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------ the same results stated in SQL (DuckDB)
 
 PLAYER_FEED_SCOPE_SQL = """
 WITH cuts AS (SELECT sync_run, min(page_offset) AS cut FROM feed_pages
@@ -612,7 +612,7 @@ SELECT source_competition_id, competition_name, source_country_id, country_name,
 FROM ranked WHERE last_k = 1
 """
 
-# ----------------------------------------- reference SQL over the warehouse
+# ------------------------ the same results stated in SQL, over the warehouse
 
 _PLAYER_CTES = _ACCEPTED_CTE + """
 , ranked AS (SELECT *, row_number() OVER (PARTITION BY source_player_id
