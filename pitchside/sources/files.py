@@ -103,7 +103,7 @@ def read_match_tables(spark: SparkSession, root: str, table: str) -> DataFrame |
     pattern = f"{root.rstrip('/')}/*/{table}.csv"
     from pyspark.errors import AnalysisException
     try:
-        # one header line per file: listing metadata, small enough for the driver
+        # one header line per file: listing metadata, small enough to collect
         headers = _file_headers(spark, pattern).collect()
     except AnalysisException:
         return None

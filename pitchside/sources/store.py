@@ -37,7 +37,7 @@ def fingerprint(*frames: DataFrame) -> str:
 
 
 def run_together(*jobs):
-    """Run independent Spark jobs from driver threads so their stages share the cluster.
+    """Run independent Spark jobs from Python threads so their stages share the cluster.
 
     Returns their results in order; the first failure is raised.
     """
