@@ -106,17 +106,25 @@ def player_records(scope: DataFrame) -> DataFrame:
     return normalize_players(accepted_players(scope))
 
 
-def players_table(accepted: DataFrame, competitions: DataFrame,
+def players_table(accepted: DataFrame, competitions: DataFrame | None,
                   existing_ids: DataFrame | None = None,
-                  previous: DataFrame | None = None) -> DataFrame:
+                  previous: DataFrame | None = None,
+                  columns: list[str] | None = None) -> DataFrame:
     """Last-wins player rows from normalised accepted records.
 
     ``previous`` is an earlier players table; players absent from the new
     records stay as they were, and ``created_at`` of a known player is kept.
+    ``columns`` limits the output to what a caller needs, so unused feed
+    columns (the long JSON histories above all) are never read, and the
+    surrogate-key window and the competition lookup run only when
+    ``player_id`` or ``competition_id`` is asked for.
     """
-    payload = [c for c in PLAYER_COLUMNS if c in accepted.columns] + \
-        [c for c in PLAYER_EXTRA if c in accepted.columns] + ["fetched_at"]
-    payload = [c for c in payload if c not in FEED_ORDER]
+    wanted = list(PLAYER_COLUMNS + PLAYER_EXTRA) if columns is None else list(columns)
+    if "source_player_id" not in wanted:
+        wanted = ["source_player_id"] + wanted
+    payload = [c for c in wanted if c in accepted.columns and c not in FEED_ORDER]
+    payload = payload + (["source_competition_id"] if "competition_id" in wanted
+                         and "source_competition_id" not in payload else []) + ["fetched_at"]
     merged = (accepted.groupBy("source_player_id")
               .agg(last_by(FEED_ORDER, payload, "last"),
                    first_by(FEED_ORDER, ["fetched_at"], "first"))
@@ -130,13 +138,15 @@ def players_table(accepted: DataFrame, competitions: DataFrame,
                   .withColumn("created_at", F.coalesce("_prev_created", "created_at"))
                   .drop("_prev_created"))
         kept = previous.join(merged.select("source_player_id"), "source_player_id", "left_anti")
-    table = (with_keys(merged, ["source_player_id"], "player_id", existing_ids)
-             .join(competitions.select("source_competition_id", "competition_id"),
-                   "source_competition_id", "left")
-             .withColumn("is_active", F.lit(True))
-             .select(*PLAYER_COLUMNS, *PLAYER_EXTRA))
+    table = merged
+    if "player_id" in wanted:
+        table = with_keys(table, ["source_player_id"], "player_id", existing_ids)
+    if "competition_id" in wanted:
+        table = table.join(competitions.select("source_competition_id", "competition_id"),
+                           "source_competition_id", "left")
+    table = table.withColumn("is_active", F.lit(True)).select(*wanted)
     if previous is not None:
-        table = table.unionByName(kept.select(*PLAYER_COLUMNS, *PLAYER_EXTRA))
+        table = table.unionByName(kept.select(*wanted))
     return table
 
 

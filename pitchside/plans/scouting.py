@@ -36,8 +36,11 @@ def accepted_records(spark: SparkSession, root: str) -> DataFrame:
     return wh.player_records(scope(spark, root))
 
 
-def player_table(spark: SparkSession, root: str) -> DataFrame:
-    return wh.players_table(accepted_records(spark, root), competition_table(spark, root))
+def player_table(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The warehouse players table built from the feeds; ``columns`` keeps only those."""
+    comps = competition_table(spark, root) if columns is None or "competition_id" in columns \
+        else None
+    return wh.players_table(accepted_records(spark, root), comps, columns=columns)
 
 
 def change_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -90,8 +93,10 @@ def top_tier_players(players: DataFrame, competitions: DataFrame, max_tier: int
             .withColumn("division_level", F.col("_level")).drop("_level"))
 
 
+_PLAYERS_IN_TOP_TIERS_COLUMNS = ["source_player_id", "name", "rating", "source_competition_id"]
+
 def players_in_top_tiers(spark, root, max_tier: int = 3):
-    return top_tier_players(player_table(spark, root), competition_table(spark, root), max_tier) \
+    return top_tier_players(player_table(spark, root, _PLAYERS_IN_TOP_TIERS_COLUMNS), competition_table(spark, root), max_tier) \
         .select("source_player_id", "name", "rating", "source_competition_id", "division_level",
                 "competition_name_mapped")
 
@@ -233,32 +238,46 @@ def competition_rankings(spark, root):
     return sc.competition_rankings(competition_table(spark, root))
 
 
+_TARGET_PLAYERS_COLUMNS = ["source_player_id", "name", "first_position", "current_team", "rating", "potential", "xtv"]
+
 def target_players(spark, root, **kw):
-    return sc.target_players(player_table(spark, root), **kw)
+    return sc.target_players(player_table(spark, root, _TARGET_PLAYERS_COLUMNS), **kw)
+
 
+_TOP_PLAYERS_COLUMNS = ["source_player_id", "name", "first_position", "current_team", "rating"]
 
 def top_players(spark, root, **kw):
-    return sc.top_players(player_table(spark, root), **kw)
+    return sc.top_players(player_table(spark, root, _TOP_PLAYERS_COLUMNS), **kw)
 
 
+_TOP_PROSPECTS_COLUMNS = ["source_player_id", "name", "rating", "potential"]
+
 def top_prospects(spark, root, **kw):
-    return sc.top_prospects(player_table(spark, root), **kw)
+    return sc.top_prospects(player_table(spark, root, _TOP_PROSPECTS_COLUMNS), **kw)
+
 
+_RISING_VALUE_COLUMNS = ["source_player_id", "name", "rating", "xtv", "xtv_change_12m_perc"]
 
 def rising_value(spark, root, **kw):
-    return sc.rising_value(player_table(spark, root), **kw)
+    return sc.rising_value(player_table(spark, root, _RISING_VALUE_COLUMNS), **kw)
+
 
+_PERMIT_ELIGIBLE_COLUMNS = ["source_player_id", "name", "gbe_score", "gbe_result", "rating"]
 
 def permit_eligible(spark, root, **kw):
-    return sc.permit_eligible(player_table(spark, root), **kw)
+    return sc.permit_eligible(player_table(spark, root, _PERMIT_ELIGIBLE_COLUMNS), **kw)
 
 
+_TOP_PERMIT_SCORES_COLUMNS = ["source_player_id", "name", "gbe_score", "gbe_result", "rating"]
+
 def top_permit_scores(spark, root, **kw):
-    return sc.top_permit_scores(player_table(spark, root), **kw)
+    return sc.top_permit_scores(player_table(spark, root, _TOP_PERMIT_SCORES_COLUMNS), **kw)
+
 
+_PLAYERS_FOR_SALE_COLUMNS = ["source_player_id", "name", "current_team", "division_level", "rating", "xtv", "available_sale"]
 
 def players_for_sale(spark, root, **kw):
-    return sc.players_for_sale(player_table(spark, root), **kw)
+    return sc.players_for_sale(player_table(spark, root, _PLAYERS_FOR_SALE_COLUMNS), **kw)
 
 
 def top_available(spark, root, as_of: str = "2026-01-08", **kw):
@@ -272,46 +291,64 @@ def players_in_top_divisions(spark, root, **kw):
                                        **kw)
 
 
+_CAREER_MOVES_COLUMNS = ["source_player_id", "name", "rating", "team_history"]
+
 def career_moves(spark, root, **kw):
-    return sc.career_moves(player_table(spark, root), **kw)
+    return sc.career_moves(player_table(spark, root, _CAREER_MOVES_COLUMNS), **kw)
 
 
+_VALUE_HISTORY_DEPTH_COLUMNS = ["source_player_id", "name", "xtv", "xtv_history"]
+
 def value_history_depth(spark, root, **kw):
-    return sc.value_history_depth(player_table(spark, root), **kw)
+    return sc.value_history_depth(player_table(spark, root, _VALUE_HISTORY_DEPTH_COLUMNS), **kw)
+
 
+_TRANSFER_HISTORY_ROWS_COLUMNS = ["source_player_id", "team_history"]
 
 def transfer_history_rows(spark, root):
-    return sc.transfer_history_rows(player_table(spark, root))
+    return sc.transfer_history_rows(player_table(spark, root, _TRANSFER_HISTORY_ROWS_COLUMNS))
 
 
+_CLUB_CHANGES_COLUMNS = ["source_player_id", "name"]
+
 def club_changes(spark, root):
-    return sc.club_changes(change_rows(spark, root), player_table(spark, root))
+    return sc.club_changes(change_rows(spark, root), player_table(spark, root, _CLUB_CHANGES_COLUMNS))
 
 
 def top_competitions(spark, root, **kw):
     return sc.top_competitions(competition_table(spark, root), **kw)
 
 
+_PLAYER_LOOKUP_COLUMNS = ["source_player_id", "name", "first_position", "source_competition_id", "rating"]
+
 def player_lookup(spark, root, **kw):
-    return sc.player_lookup(player_table(spark, root), **kw)
+    return sc.player_lookup(player_table(spark, root, _PLAYER_LOOKUP_COLUMNS), **kw)
+
 
+_SEARCH_PLAYER_NAMES_COLUMNS = ["source_player_id", "name"]
 
 def search_player_names(spark, root, query: str = "van der"):
-    return sc.search_player_names(player_table(spark, root), query)
+    return sc.search_player_names(player_table(spark, root, _SEARCH_PLAYER_NAMES_COLUMNS), query)
 
 
+_PLAYERS_BY_HISTORY_TEAM_COLUMNS = ["source_player_id", "name", "current_team", "team_history"]
+
 def players_by_history_team(spark, root, team_id: int = 10500):
-    return sc.players_by_history_team(player_table(spark, root), team_id)
+    return sc.players_by_history_team(player_table(spark, root, _PLAYERS_BY_HISTORY_TEAM_COLUMNS), team_id)
+
 
+_XTV_HISTORY_POINTS_COLUMNS = ["source_player_id", "xtv_history"]
 
 def xtv_history_points(spark, root):
-    return sc.xtv_history_points(player_table(spark, root))
+    return sc.xtv_history_points(player_table(spark, root, _XTV_HISTORY_POINTS_COLUMNS))
 
 
 # ------------------------------------------------------------- summaries
 
+_DIVISION_SUMMARY_COLUMNS = ["source_player_id", "division_level", "rating", "xtv", "available_sale"]
+
 def division_summary(spark, root):
-    return sm.division_summary(player_table(spark, root))
+    return sm.division_summary(player_table(spark, root, _DIVISION_SUMMARY_COLUMNS))
 
 
 def competition_strength(spark, root):
@@ -322,16 +359,22 @@ def country_tier_summary(spark, root, k: int = 15):
     return sm.country_tier_summary(competition_table(spark, root), k)
 
 
+_PLAYER_COMPLETENESS_COLUMNS = ["source_player_id", "rating", "potential", "xtv", "gbe_score", "birth_date", "team_history", "xtv_history", "base_value_history"]
+
 def player_completeness(spark, root):
-    return sm.player_completeness(player_table(spark, root))
+    return sm.player_completeness(player_table(spark, root, _PLAYER_COMPLETENESS_COLUMNS))
+
 
+_POSITION_SUMMARY_COLUMNS = ["source_player_id", "first_position", "rating"]
 
 def position_summary(spark, root):
-    return sm.position_summary(player_table(spark, root))
+    return sm.position_summary(player_table(spark, root, _POSITION_SUMMARY_COLUMNS))
+
 
+_RATING_QUANTILES_BY_POSITION_COLUMNS = ["source_player_id", "first_position", "rating"]
 
 def rating_quantiles_by_position(spark, root):
-    return sm.rating_quantiles_by_position(player_table(spark, root))
+    return sm.rating_quantiles_by_position(player_table(spark, root, _RATING_QUANTILES_BY_POSITION_COLUMNS))
 
 
 def sync_health(spark, root, **kw):
@@ -342,12 +385,16 @@ def recent_problem_runs(spark, root, **kw):
     return sm.recent_problem_runs(read_table(spark, root, "sync_log"), **kw)
 
 
+_DAILY_NEW_PLAYERS_COLUMNS = ["source_player_id", "created_at"]
+
 def daily_new_players(spark, root, **kw):
-    return sm.daily_new_players(player_table(spark, root), **kw)
+    return sm.daily_new_players(player_table(spark, root, _DAILY_NEW_PLAYERS_COLUMNS), **kw)
+
 
+_MOST_CHANGED_PLAYERS_COLUMNS = ["source_player_id", "name"]
 
 def most_changed_players(spark, root, k: int = 20):
-    return sm.most_changed_players(change_rows(spark, root), player_table(spark, root), k)
+    return sm.most_changed_players(change_rows(spark, root), player_table(spark, root, _MOST_CHANGED_PLAYERS_COLUMNS), k)
 
 
 def rating_matrix(spark, root):

@@ -17,7 +17,8 @@ from conftest import data_dir
 from pitchside.plans import matches, scouting
 
 SKIP = {"scope", "country_table", "competition_table", "accepted_records", "player_table",
-        "change_rows", "enriched_team_match", "enriched_team_season", "team_match_downloads"}
+        "change_rows", "enriched_team_match", "enriched_team_season", "team_match_downloads",
+        "register_views"}
 BOUNDED_CHILD = re.compile(r"keys=\[_pid|TakeOrderedAndProject|Limit|keys=\[\]")
 
 
