@@ -299,10 +299,17 @@ def goal_markers(events: DataFrame, race: DataFrame) -> DataFrame:
                     F.coalesce("_at", F.lit(0.0)).alias("cum_xg")))
 
 
-def distinct_event_players_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per team: exact event and match counts, and a HyperLogLog estimate of players."""
-    once = events.dropDuplicates(EVENT_KEY)
-    return once.groupBy("team_id").agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.count_distinct("match_id").alias("matches"),
-        F.approx_count_distinct("player_id", rsd).alias("players_est"))
+def distinct_event_players_approx(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per team: exact event and match counts, and a HyperLogLog estimate of players.
+
+    Events are first reduced per (team, match) to a count and a player
+    sketch; per team the counts are summed and the sketches merged, so a team
+    with a large share of all events is combined from many small partial
+    results.  ``lg_k`` 14 gives about 0.8 % relative standard error.
+    """
+    once = events_once(events.select("match_id", "file_seq", "team_id", "player_id"))
+    per_match = once.groupBy("team_id", "match_id").agg(
+        F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("player_id", lg_k).alias("sketch"))
+    return per_match.groupBy("team_id").agg(
+        F.sum("n").alias("event_count"), F.count(F.lit(1)).alias("matches"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("players_est"))
