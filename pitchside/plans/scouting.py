@@ -119,12 +119,16 @@ def teams_from_competitions(spark, root):
     return wh.teams_from_competitions(competition_table(spark, root))
 
 
+_SURROGATE_KEYS_COLUMNS = ["source_player_id", "player_id"]
+
 def surrogate_keys(spark, root):
-    return player_table(spark, root).select("source_player_id", "player_id")
+    return player_table(spark, root, _SURROGATE_KEYS_COLUMNS).select("source_player_id", "player_id")
+
 
+_RESOLVE_PLAYER_COMPETITIONS_COLUMNS = ["source_player_id", "source_competition_id", "competition_id"]
 
 def resolve_player_competitions(spark, root):
-    return wh.resolve_player_competitions(player_table(spark, root), competition_table(spark, root))
+    return wh.resolve_player_competitions(player_table(spark, root, _RESOLVE_PLAYER_COMPETITIONS_COLUMNS), competition_table(spark, root))
 
 
 def player_changes(spark, root):
@@ -227,8 +231,10 @@ def active_competitions(spark, root):
     return sc.active_competitions(competition_table(spark, root))
 
 
+_AVAILABLE_PLAYERS_COLUMNS = ["source_player_id", "name", "birth_date", "first_position", "current_team", "competition", "rating", "potential", "xtv", "available_sale", "available_loan", "competition_id", "is_active"]
+
 def available_players(spark, root, as_of: str = "2026-01-08"):
-    return sc.available_players(player_table(spark, root), competition_table(spark, root), as_of) \
+    return sc.available_players(player_table(spark, root, _AVAILABLE_PLAYERS_COLUMNS), competition_table(spark, root), as_of) \
         .select("source_player_id", "name", "age", "first_position", "current_team", "competition",
                 "rating", "potential", "xtv", "available_sale", "available_loan",
                 "competition_rating", "list_order")
@@ -280,14 +286,18 @@ def players_for_sale(spark, root, **kw):
     return sc.players_for_sale(player_table(spark, root, _PLAYERS_FOR_SALE_COLUMNS), **kw)
 
 
+_TOP_AVAILABLE_COLUMNS = ["source_player_id", "name", "birth_date", "first_position", "current_team", "competition", "rating", "potential", "xtv", "available_sale", "available_loan", "competition_id", "is_active"]
+
 def top_available(spark, root, as_of: str = "2026-01-08", **kw):
-    available = sc.available_players(player_table(spark, root), competition_table(spark, root),
+    available = sc.available_players(player_table(spark, root, _TOP_AVAILABLE_COLUMNS), competition_table(spark, root),
                                      as_of, ordered=False)
     return sc.top_available(available, **kw)
 
 
+_PLAYERS_IN_TOP_DIVISIONS_COLUMNS = ["source_player_id", "name", "first_position", "rating", "competition_id"]
+
 def players_in_top_divisions(spark, root, **kw):
-    return sc.players_in_top_divisions(player_table(spark, root), competition_table(spark, root),
+    return sc.players_in_top_divisions(player_table(spark, root, _PLAYERS_IN_TOP_DIVISIONS_COLUMNS), competition_table(spark, root),
                                        **kw)
 
 
