@@ -381,3 +381,57 @@ SELECT b.match_id, b.match_date, b.team_id, b.team_name, b.opposition_id, b.oppo
 FROM base b LEFT JOIN totals t USING (match_id, team_id)
 LEFT JOIN poss p ON p.match_id = b.match_id AND p.possession_team = b.team_name
 """
+
+# All columns of compare_to_season but the free-form display text.
+_METRIC_ROWS = [
+    ("Goals", "goals", None, False),
+    ("xG (Non Penalty)", "team_match_np_xg", "team_season_np_xg_pg", False),
+    ("xG Conceded", "team_match_np_xg_conceded", "team_season_np_xg_conceded_pg", True),
+    ("Shots", "team_match_np_shots", "team_season_np_shots_pg", False),
+    ("Touches in Opp. Box", "touches", "touches90", False),
+    ("Crosses into Box", "team_match_crosses_into_box", "team_season_crosses_into_box_pg", False),
+    ("Final 3rd Forward Passes", "fwd", None, False),
+    ("Possession %", "team_match_possession", "team_season_possession", False),
+    ("Passes per Possession", "ppp", None, False),
+    ("PPDA", "team_match_ppda", "team_season_ppda", True),
+]
+
+COMPARE_TO_SEASON_WITHOUT_DISPLAY_SQL = POSSESSION_COUNTS_SQL.replace(
+    "SELECT match_id, possession_team, count(*) AS possession_count", """, poss AS (
+SELECT match_id, possession_team, count(*) AS possession_count""", 1) + """)
+, tm AS (SELECT DISTINCT ON (match_id, team_id) * FROM team_match_stats)
+, totals AS (
+  SELECT match_id, team_id, COALESCE(SUM(player_match_touches_inside_box), 0) AS touches,
+         COALESCE(SUM(player_match_op_f3_forward_passes), 0) AS fwd
+  FROM player_match_stats GROUP BY ALL)
+, ts AS (SELECT DISTINCT ON (team_id, season_name) * FROM team_season_stats)
+, pss AS (SELECT team_id, season_name,
+                 sum(player_season_touches_inside_box_90 * player_season_minutes / 90.0) AS s
+          FROM player_season_stats GROUP BY ALL)
+, season AS (SELECT ts.*, CASE WHEN ts.team_season_matches <> 0
+                               THEN COALESCE(pss.s, 0) / ts.team_season_matches END AS touches90
+             FROM ts LEFT JOIN pss USING (team_id, season_name))
+, m AS (
+  SELECT tm.*, tm.team_match_goals + COALESCE(tm.team_match_opposition_own_goals, 0) AS goals,
+         COALESCE(t.touches, 0) AS touches, COALESCE(t.fwd, 0) AS fwd,
+         CASE WHEN p.possession_count <> 0 THEN tm.team_match_passes / p.possession_count END
+           AS ppp,
+         s.team_season_np_xg_pg, s.team_season_np_xg_conceded_pg, s.team_season_np_shots_pg,
+         s.touches90, s.team_season_crosses_into_box_pg, s.team_season_possession,
+         s.team_season_ppda
+  FROM tm LEFT JOIN totals t USING (match_id, team_id)
+  LEFT JOIN poss p ON p.match_id = tm.match_id AND p.possession_team = tm.team_name
+  LEFT JOIN season s ON s.team_id = tm.team_id AND s.season_name = tm.season_name)
+, long AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT match_id, team_id, '{label}' AS metric, CAST({value} AS DOUBLE) AS value, "
+    f"CAST({season or 'NULL'} AS DOUBLE) AS season_avg, {str(lower).lower()} AS lower_better FROM m"
+    for label, value, season, lower in _METRIC_ROWS) + """)
+SELECT match_id, team_id, metric, value, season_avg, value - season_avg AS difference,
+       CASE WHEN value - season_avg IS NULL THEN NULL
+            WHEN abs(value - season_avg) <= 0.001 THEN 'same'
+            WHEN (lower_better AND value - season_avg < 0)
+                 OR (NOT lower_better AND value - season_avg > 0) THEN 'better'
+            ELSE 'worse' END AS verdict
+FROM long
+"""

@@ -45,3 +45,13 @@ def test_competitions_without_keys(spark, folder):
     want, _ = duckdb_rows(root, scouting.COMPETITIONS_WITHOUT_KEYS_SQL)
     cols = df.columns
     assert normalise([r.asDict() for r in df.collect()], cols) == normalise(want, cols)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_season_comparison_without_display(spark, folder):
+    from pitchside.plans import matches
+    root = data_dir(folder)
+    df = matches.compare_to_season(spark, root).drop("display")
+    want, _ = duckdb_rows(root, matches.COMPARE_TO_SEASON_WITHOUT_DISPLAY_SQL)
+    cols = df.columns
+    assert normalise([r.asDict() for r in df.collect()], cols) == normalise(want, cols)
