@@ -41,11 +41,20 @@ def build_session(master: str = "local[*]", app_name: str = "pitchside",
     return spark
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
     if value:
         return value
-    value = spark.sparkContext.getConf().get(key, None)
+    sc = _context(spark)
+    value = sc.getConf().get(key, None) if sc is not None else None
     return value or None
 
 
@@ -54,13 +63,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` from the session.  When it is unset the
     folder falls back to a subfolder of the SQL warehouse directory, which a
-    cluster keeps on shared storage as well.
+    cluster keeps on shared storage as well, and it is set as the context's
+    checkpoint folder so ``DataFrame.checkpoint`` can use it.
     """
     root = _conf(spark, CHECKPOINT_CONF)
     if root is None:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    sc = _context(spark)
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
