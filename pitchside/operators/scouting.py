@@ -252,6 +252,22 @@ def top_competitions(competitions: DataFrame, k=20) -> DataFrame:
     return ranked.select("rank", *df.columns)
 
 
+def lookup(df: DataFrame, **equals) -> DataFrame:
+    """Rows where every named column equals its value, or is in it when a list is given.
+
+    The predicates are plain comparisons, so on a Parquet table they are
+    pushed into the scan.  With no condition every row is returned.
+    """
+    for column, value in equals.items():
+        if value is None:
+            continue
+        if isinstance(value, (list, tuple, set)):
+            df = df.filter(F.col(column).isin(list(value)))
+        else:
+            df = df.filter(F.col(column) == value)
+    return df
+
+
 def player_lookup(players: DataFrame, source_player_ids=None, position="CB",
                   source_competition_id=None) -> DataFrame:
     df = players

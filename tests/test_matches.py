@@ -133,3 +133,13 @@ def test_rating_matrix_example(spark):
                      ("A", 1): ("unrated", None, 2), ("A", 2): ("rated", 1200.0, 2)}
     wide = sm.wide_grid(sm.coverage_matrix(feed), "cell").orderBy("country_order").collect()
     assert [tuple(r)[1:] for r in wide] == [("B", "1", "NO DATA"), ("A", None, "1")]
+
+
+def test_lookup_by_equality_and_lists(spark):
+    comps = spark.createDataFrame(
+        [(1, "X", 1), (2, "X", 2), (3, "Y", 1), (4, None, 1)],
+        "source_competition_id long, country_name string, division_level int")
+    ids = lambda df: sorted(r.source_competition_id for r in df.collect())
+    assert ids(sc.lookup(comps, country_name="X", division_level=1)) == [1]
+    assert ids(sc.lookup(comps, source_competition_id=[2, 3, 9])) == [2, 3]
+    assert ids(sc.lookup(comps)) == [1, 2, 3, 4]
