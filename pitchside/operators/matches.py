@@ -153,18 +153,25 @@ def match_summary(team_match: DataFrame) -> DataFrame:
                         F.col("home.season_name").alias("season_name"), *out)
 
 
-def season_table(team_match: DataFrame) -> DataFrame:
-    """League tables per (competition, season) from every complete scoreline."""
+def team_results(team_match: DataFrame) -> DataFrame:
+    """Both sides of every complete scoreline: one row per (match, team) with
+    goals for (``gf``) and against (``ga``)."""
     sides = match_sides(team_match).filter(F.col("away").isNotNull())
 
     def side_rows(me, other):
         return sides.select(
+            "match_id", F.col(f"{me}.match_date").alias("match_date"),
             F.col(f"{me}.competition_name").alias("competition_name"),
             F.col(f"{me}.season_name").alias("season_name"),
             F.col(f"{me}.team_id").alias("team_id"),
             _goals(me).alias("gf"), _goals(other).alias("ga"))
 
-    rows = side_rows("home", "away").unionByName(side_rows("away", "home"))
+    return side_rows("home", "away").unionByName(side_rows("away", "home"))
+
+
+def season_table(team_match: DataFrame) -> DataFrame:
+    """League tables per (competition, season) from every complete scoreline."""
+    rows = team_results(team_match)
     table = rows.groupBy("competition_name", "season_name", "team_id").agg(
         F.count(F.lit(1)).alias("played"),
         F.count_if(F.col("gf") > F.col("ga")).alias("won"),
@@ -180,6 +187,43 @@ def season_table(team_match: DataFrame) -> DataFrame:
     return table.withColumn("position", F.row_number().over(w).cast("int"))
 
 
+
+FORM_LENGTH = 5
+
+
+def form_guide(team_match: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
+    """Each team's last ``length`` results per (competition, season).
+
+    ``form`` lists the results oldest first as W/D/L letters and
+    ``form_points`` scores them 3/1/0 (a result without a score shows as
+    ``-`` and scores nothing).  The most recent matches are picked by
+    date, then match id; undated matches count as the oldest.  The
+    ``row_number() <= length`` filter lets Spark keep only ``length`` rows
+    per team and season in each task before the shuffle (window group
+    limit), so the window sorts a handful of rows per team whatever the
+    season's size.
+    """
+    rows = team_results(team_match).withColumn(
+        "result", F.when(F.col("gf") > F.col("ga"), "W")
+        .when(F.col("gf") == F.col("ga"), "D").when(F.col("gf") < F.col("ga"), "L"))
+    key = ["competition_name", "season_name", "team_id"]
+    latest = Window.partitionBy(*key).orderBy(
+        F.col("match_date").desc_nulls_last(), F.col("match_id").desc())
+    recent = rows.withColumn("recency", F.row_number().over(latest)).filter(
+        F.col("recency") <= length)
+    points = (F.when(F.col("result") == "W", 3).when(F.col("result") == "D", 1)
+              .otherwise(0))
+    grouped = recent.groupBy(*key).agg(
+        F.sort_array(F.collect_list(F.struct(F.col("recency"), F.col("result"))),
+                     asc=False).alias("_last"),
+        F.count(F.lit(1)).cast("int").alias("matches"),
+        F.sum(points).cast("long").alias("form_points"),
+        F.max("match_date").alias("last_match_date"))
+    return grouped.select(
+        *key, "matches",
+        F.array_join(F.transform("_last", lambda r: r["result"]), "", "-").alias("form"),
+        "form_points", "last_match_date")
+
 # ---------------------------------------------------------- season compare
 
 # Report metrics: label, match column, season column, whether lower is better.

@@ -106,6 +106,10 @@ def season_table(spark, root):
     return mt.season_table(read_table(spark, root, "team_match_stats"))
 
 
+def team_form_guide(spark, root):
+    return mt.form_guide(read_table(spark, root, "team_match_stats"))
+
+
 def compare_to_season(spark, root, focus_team_id=None):
     return mt.compare_to_season(enriched_team_match(spark, root),
                                 mt.scoreline(read_table(spark, root, "team_match_stats")),
@@ -228,6 +232,29 @@ SELECT *, goals_for - goals_against AS goal_difference, won * 3 + drawn AS point
 FROM tab
 """
 
+TEAM_FORM_GUIDE_SQL = _SIDES_SQL + """
+, games AS (
+  SELECT h.match_id, h.match_date, h.competition_name, h.season_name, h.team_id,
+         h.team_match_goals + COALESCE(h.team_match_opposition_own_goals, 0) AS gf,
+         a.team_match_goals + COALESCE(a.team_match_opposition_own_goals, 0) AS ga
+  FROM home h JOIN away a USING (match_id)
+  UNION ALL
+  SELECT a.match_id, a.match_date, a.competition_name, a.season_name, a.team_id,
+         a.team_match_goals + COALESCE(a.team_match_opposition_own_goals, 0),
+         h.team_match_goals + COALESCE(h.team_match_opposition_own_goals, 0)
+  FROM home h JOIN away a USING (match_id)),
+recent AS (
+  SELECT *, CASE WHEN gf > ga THEN 'W' WHEN gf = ga THEN 'D' WHEN gf < ga THEN 'L' END AS result,
+         row_number() OVER (PARTITION BY competition_name, season_name, team_id
+                            ORDER BY match_date DESC NULLS LAST, match_id DESC) AS recency
+  FROM games)
+SELECT competition_name, season_name, team_id, count(*) AS matches,
+       string_agg(COALESCE(result, '-'), '' ORDER BY recency DESC) AS form,
+       sum(CASE result WHEN 'W' THEN 3 WHEN 'D' THEN 1 ELSE 0 END) AS form_points,
+       max(match_date) AS last_match_date
+FROM recent WHERE recency <= 5 GROUP BY ALL
+"""
+
 POSSESSION_COUNTS_SQL = """
 WITH ev AS (SELECT DISTINCT ON (match_id, file_seq) match_id, file_seq, possession_team
             FROM match_events),

@@ -12,6 +12,7 @@ ORACLE_SQL = {
     "match_index": matches.MATCH_INDEX_SQL,
     "match_summary": matches.MATCH_SUMMARY_SQL,
     "season_table": matches.SEASON_TABLE_SQL,
+    "team_form_guide": matches.TEAM_FORM_GUIDE_SQL,
     "possession_counts": matches.POSSESSION_COUNTS_SQL,
     "season_touches_mean": matches.SEASON_TOUCHES_MEAN_SQL,
     "team_fixtures": matches.TEAM_FIXTURES_SQL,

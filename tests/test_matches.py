@@ -31,6 +31,28 @@ def test_index_scoreline_and_table(spark):
     assert tab == {10: (3, 1), 20: (0, 2)}
 
 
+
+def test_form_guide_keeps_the_last_five_by_date(spark):
+    day = lambda d: dt.date(2026, 2, d)
+    rows = []
+    # Alder (10) v Birch (20) on seven dates; Alder's scores run 1..7 against a constant 3
+    for n, d in enumerate([1, 8, 3, 5, 7, 2, 6]):
+        rows += [_team_row(100 + n, 10, "Alder", n + 1, match_date=day(d)),
+                 _team_row(100 + n, 20, "Birch", 3, match_date=day(d))]
+    rows += [_team_row(200, 10, "Alder", 0, match_date=None),   # undated: oldest
+             _team_row(200, 30, "Cedar", 5, match_date=None),
+             _team_row(201, 30, "Cedar", None, match_date=day(9)),  # no score
+             _team_row(201, 40, "Dogwood", 1, match_date=day(9)),
+             _team_row(202, 40, "Dogwood", 2, match_date=day(9))]   # lone team: no result
+    form = {r.team_id: (r.form, r.matches, r.form_points, r.last_match_date)
+            for r in mt.form_guide(table(spark, "team_match_stats", rows)).collect()}
+    # Alder by date: d1 score 1, d2 6, d3 3, d5 4, d6 7, d7 5, d8 2 -> last five d3..d8
+    assert form[10] == ("DWWWL", 5, 10, day(8))
+    assert form[20] == ("DLLLW", 5, 4, day(8))
+    assert form[30] == ("W-", 2, 3, day(9))
+    assert form[40] == ("-", 1, 0, day(9))
+    assert len(form) == 4
+
 def test_season_touches(spark):
     ts = table(spark, "team_season_stats", [
         {"team_id": 1, "season_name": "S", "team_name": "A", "team_season_matches": 10},
