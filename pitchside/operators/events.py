@@ -212,6 +212,39 @@ def pass_map_nodes(lineups: DataFrame, positions: DataFrame) -> DataFrame:
     return nodes.withColumn("obv_band", band)
 
 
+# pitch size in the event coordinates, and the zone grid drawn over it
+PITCH_LENGTH, PITCH_WIDTH = 120.0, 80.0
+ZONE_COLUMNS, ZONE_ROWS = 6, 4
+
+
+def zone_heatmap(events: DataFrame, lineups: DataFrame) -> DataFrame:
+    """Per starter and match: passes and carries started in each pitch zone.
+
+    The pitch (0..120 along x, 0..80 across y) is cut into a 6 x 4 grid of
+    20 x 20 zones; a point on the far touchline or goal line falls in the
+    last zone.  Events without a two-number location on the pitch are not
+    counted, and only zones with at least one event appear.  Only Pass and
+    Carry rows are shuffled; counting is a partial aggregate per zone.
+    """
+    starters = _starter_ids(lineups)
+    moves = events_once(events.filter(F.col("type").isin("Pass", "Carry")).select(
+        "match_id", "file_seq", "type", "player_id", "location"))
+    xy = decode_number_list("location")
+    x, y = F.col("xy")[0], F.col("xy")[1]
+    on_pitch = ((F.size("xy") == 2) & x.between(0.0, PITCH_LENGTH)
+                & y.between(0.0, PITCH_WIDTH))
+    zoned = (moves.withColumn("xy", xy).filter(on_pitch)
+             .select("match_id", "player_id", "type",
+                     F.least(F.floor(x * ZONE_COLUMNS / PITCH_LENGTH),
+                             F.lit(ZONE_COLUMNS - 1)).cast("int").alias("zone_x"),
+                     F.least(F.floor(y * ZONE_ROWS / PITCH_WIDTH),
+                             F.lit(ZONE_ROWS - 1)).cast("int").alias("zone_y")))
+    return (zoned.join(starters, ["match_id", "player_id"])
+            .groupBy("match_id", "team_id", "player_id", "zone_x", "zone_y")
+            .agg(F.count_if(F.col("type") == "Pass").alias("pass_count"),
+                 F.count_if(F.col("type") == "Carry").alias("carry_count")))
+
+
 RACE_COLUMNS = ["match_id", "team_id", "point_seq", "point_kind", "time", "cum_xg", "player",
                 "shot_type", "shot_outcome", "xg"]
 

@@ -55,6 +55,12 @@ def pass_map_nodes(spark, root):
     return ev.pass_map_nodes(lineups, positions)
 
 
+def player_position_heatmap(spark, root):
+    """Per starter and match, passes and carries per 20 x 20 zone of the pitch."""
+    events = _events(spark, root)
+    return ev.zone_heatmap(events, ev.starting_lineups(events))
+
+
 def xg_race(spark, root):
     return ev.xg_race(_events(spark, root))
 

@@ -120,3 +120,29 @@ def test_location_decoding(spark):
                                                       "[ -3e1 ,4 ]", "x"])])
     got = [r.location_xy for r in ev.ordered_events(events).orderBy("event_seq").collect()]
     assert got == [[1.5, 2.0], None, [1.0, 2.0, 3.0], None, [-30.0, 4.0], None]
+
+
+def test_zone_heatmap_counts_passes_and_carries_per_zone(spark):
+    def move(kind, player, location, seq=None):
+        row = {"period": 1, "minute": 7, "second": 0, "type": kind, "player_id": player,
+               "location": location}
+        if seq is not None:
+            row["file_seq"] = seq
+        return row
+
+    events = _events(spark, [
+        {"period": 1, "minute": 0, "second": 0, "type": "Starting XI", "tactics": TACTICS},
+        move("Pass", 1, "[0, 0]"), move("Carry", 1, "[19.9, 19.9]"),
+        move("Pass", 1, "[120, 80]"), move("Carry", 1, "[100, 60]"),
+        move("Pass", 2, "[60, 40]"), move("Carry", 2, "[60.0, 40.0]"),
+        # off the pitch, three numbers, unreadable, missing: not counted
+        move("Pass", 2, "[-0.1, 10]"), move("Carry", 2, "[10, 80.5]"),
+        move("Pass", 2, "[10, 10, 1]"), move("Carry", 3, "x"), move("Pass", 3, None),
+        # not a pass or carry, and a player outside the starting eleven
+        move("Shot", 3, "[110, 40]"), move("Pass", 12, "[5, 5]"),
+        # a second delivery of the player-2 pass at file position 6
+        move("Pass", 2, "[60, 40]", seq=6),
+    ])
+    got = {(r.player_id, r.zone_x, r.zone_y): (r.pass_count, r.carry_count, r.team_id)
+           for r in ev.zone_heatmap(events, ev.starting_lineups(events)).collect()}
+    assert got == {(1, 0, 0): (1, 1, 10), (1, 5, 3): (1, 1, 10), (2, 3, 2): (1, 1, 10)}

@@ -129,3 +129,24 @@ def test_event_figures_match_plain_python(spark, folder):
         assert g.last_name == (name.split(" ")[-1] if name is not None else None)
         assert math.isclose(g.size, min(20 + n / 3, 50), abs_tol=1e-12)
         assert math.isclose(g.obv_scaled, scaled, abs_tol=1e-9) and g.obv_band == band
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_zone_heatmap_matches_plain_python(spark, folder):
+    root = data_dir(folder)
+    events = _events(spark, root)
+    starters = {(m, pid): team for (m, team, _), (_, pid, *_r) in _lineups(events).items()}
+    want = defaultdict(lambda: [0, 0])
+    for r in events:
+        if r.type not in ("Pass", "Carry") or (r.match_id, r.player_id) not in starters:
+            continue
+        loc = _location(r.location)
+        if loc is None or len(loc) != 2 or not (0 <= loc[0] <= 120 and 0 <= loc[1] <= 80):
+            continue
+        zone = (min(int(loc[0] // 20), 5), min(int(loc[1] // 20), 3))
+        key = (r.match_id, starters[(r.match_id, r.player_id)], r.player_id, *zone)
+        want[key][0 if r.type == "Pass" else 1] += 1
+    got = {(r.match_id, r.team_id, r.player_id, r.zone_x, r.zone_y): [r.pass_count, r.carry_count]
+           for r in matches.player_position_heatmap(spark, root).collect()}
+    assert got == dict(want)
+    assert sum(n for v in got.values() for n in v) > 0
