@@ -6,10 +6,11 @@
    parts, they agree on a whole part.  Nodes that share a part of a band are
    joined into candidate groups by chaining each to the first of its part.
 3. A candidate group is compared in tiles of up to ``TILE`` nodes of nearby
-   size.  Hashed bitmaps bound the overlap from above by their bit counts; what
-   passes is settled by intersecting the sorted arrays.  A node already linked
-   into a tile's group is not compared with its members again, so a tile
-   returns fewer links than it has nodes.
+   size, twice.  First only hashed bitmaps travel, whose bit counts bound the
+   overlap from above; this takes apart groups that merely share a passage.
+   What still hangs together is settled by intersecting the sorted arrays.  A
+   node already linked into a tile's group is not compared with its members
+   again, so a tile returns fewer links than it has nodes.
 4. The links' connected components are the groups.
 
 No step drops a pair, and no group is expanded into all its pairs.  Sets are
@@ -92,11 +93,13 @@ def bitmap(members: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.uint64)
 
 
-def tile_links(nodes: np.ndarray, sets: list[np.ndarray], similarity: tuple[int, int]) -> list[tuple[int, int]]:
-    """Links that join the nodes of a tile as all their similar pairs would."""
+def tile_links(nodes: np.ndarray, size: np.ndarray, bits: np.ndarray, sets: list[np.ndarray] | None,
+               similarity: tuple[int, int]) -> list[tuple[int, int]]:
+    """Links that join the nodes of a tile as all their similar pairs would.
+
+    Without ``sets`` a pair counts as similar if its bitmaps allow it.
+    """
     least, whole = similarity
-    size = np.array([len(s) for s in sets])
-    bits = np.stack([bitmap(s) for s in sets])
     left, links = np.argsort(size, kind="stable"), []
     while len(left):
         reached, left = [left[0]], left[1:]
@@ -108,6 +111,11 @@ def tile_links(nodes: np.ndarray, sets: list[np.ndarray], similarity: tuple[int,
             near = np.flatnonzero(bound * (whole + least) >= least * total)
             if not len(near):
                 continue
+            if sets is None:
+                links += [(int(nodes[p]), int(nodes[i])) for i in left[near]]
+                reached += left[near].tolist()
+                left = np.delete(left, near)
+                continue
             others = [sets[i] for i in left[near]]
             joined = np.concatenate(others)
             place = np.minimum(np.searchsorted(sets[p], joined), size[p] - 1)
@@ -204,10 +212,9 @@ def _tiles(groups: DataFrame, similarity: tuple[int, int], tile: int) -> DataFra
     return own.select("node", F.explode(F.when(F.col("all") <= tile, F.array("root")).otherwise(many)).alias("unit"))
 
 
-def _links(texts: DataFrame, length: int, similarity: tuple[int, int], tile: int) -> DataFrame:
-    """Verified links between nodes that join all similar pairs."""
-    groups = components(_candidates(texts, length, similarity)).checkpoint()
-    wanted = _seen_filter(groups)
+def _sets(texts: DataFrame, length: int, nodes: DataFrame, full: bool) -> DataFrame:
+    """``node, size`` and the bitmap, or the ``full`` set, of the texts whose node may be in ``nodes``."""
+    wanted = _seen_filter(nodes)
     schema = pa.schema([("node", pa.int64()), ("size", pa.int64()), ("members", pa.binary())])
 
     def work(batches):
@@ -216,18 +223,32 @@ def _links(texts: DataFrame, length: int, similarity: tuple[int, int], tile: int
             found = [f for f, bit in zip(found, (wanted[at >> 6] >> (at & 63)) & 1) if bit]
             yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in found], pa.int64()),
                                               pa.array([len(s) for _, s in found], pa.int64()),
-                                              pa.array([s.tobytes() for _, s in found], pa.binary())], schema=schema)
+                                              pa.array([(s if full else bitmap(s)).tobytes() for _, s in found], pa.binary())],
+                                             schema=schema)
 
-    sets = texts.mapInArrow(work, "node long, size long, members binary")
-    sizes = sets.groupBy("node").agg(F.first("size").alias("size"))
-    tiles = _tiles(groups.join(sizes, "node"), similarity, tile)
+    return texts.mapInArrow(work, "node long, size long, members binary")
 
+
+def _links(texts: DataFrame, length: int, similarity: tuple[int, int], tile: int) -> DataFrame:
+    """Verified links between nodes that join all similar pairs."""
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         part = part.drop_duplicates("node").sort_values("node")
-        links = tile_links(part.node.to_numpy(), [np.frombuffer(m, np.uint64) for m in part.members], similarity)
+        sets = [np.frombuffer(m, np.uint64) for m in part.members]
+        links = tile_links(part.node.to_numpy(), part["size"].to_numpy(), np.stack([bitmap(s) for s in sets]), sets, similarity)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return sets.select("node", "members").join(tiles, "node").groupBy("unit").applyInPandas(compare, "a long, b long")
+    def compare_bits(part: pd.DataFrame) -> pd.DataFrame:
+        links = tile_links(part.node.to_numpy(), part["size"].to_numpy(),
+                           np.stack([np.frombuffer(m, np.uint64) for m in part.members]), None, similarity)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    groups = components(_candidates(texts, length, similarity)).checkpoint()
+    bits = _sets(texts, length, groups, False).join(groups, "node").dropDuplicates(["node"]).checkpoint()
+    loose = (bits.join(_tiles(bits.select("node", "root", "size"), similarity, 2 * tile), "node")
+             .groupBy("unit").applyInPandas(compare_bits, "a long, b long"))
+    groups = components(loose).join(bits.select("node", "size"), "node").checkpoint()
+    return (_sets(texts, length, groups, True).join(_tiles(groups, similarity, tile), "node")
+            .groupBy("unit").applyInPandas(compare, "a long, b long"))
 
 
 def drop_similar(docs: DataFrame, text: str = "text", length: int = LENGTH,
