@@ -170,7 +170,8 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
              .groupBy(F.col(doc_id).alias("id")).agg(F.max(label).cast("int").alias("label"))
              .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(2)).cast("int")))
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    counts = _count(texts.join(marks, "id").select("text", "part", "label"))
+    # labels grow with the corpus, so they are never broadcast
+    counts = _count(texts.join(marks.hint("merge"), "id").select("text", "part", "label"))
     ratio = log_ratio(counts.sum(axis=0))
     sample = marks.filter("part = 1").orderBy(F.xxhash64(F.col("id"), F.lit(1))).limit(CALIBRATION_ROWS)
     held = texts.join(F.broadcast(sample), "id").select("text", "label")
