@@ -28,6 +28,7 @@ from pitchside.llm.tokens import encoder
 BLOCK = 128
 PERCENTILE = 97
 SEGMENT_IDS = 1 << 18
+KNOWN_CHUNKS = 400_000           # sorting the texts needs memory beside the encoder
 END_ID = 0
 FILE_COLUMNS = "part int, start_in_part long, n_ids long, doc_ids array<long>, doc_tokens array<long>, payload binary"
 FILE_ARROW = pa.schema([("part", pa.int32()), ("start_in_part", pa.int64()), ("n_ids", pa.int64()),
@@ -96,7 +97,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str =
     end = end_id.to_bytes(4, "little")
 
     def work(batches):
-        encode, part, before = encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encode, part, before = encoder(tokenizer, KNOWN_CHUNKS), TaskContext.get().partitionId(), 0
         keys, sizes, held = [], [], []
 
         def segment():

@@ -22,7 +22,7 @@ SPACE, VISIBLE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 CHUNK = re.compile(rf"{SPACE}*(?:[{LETTERS}]+(?=[.,])|{VISIBLE}+)|{SPACE}+")
 WORD = re.compile(rf" ?[{LETTERS}]+")
-KNOWN_CHUNKS = 1_000_000
+KNOWN_CHUNKS = 1_000_000      # about 200 MB a worker
 LONG_CHUNK = 200
 
 
@@ -32,9 +32,10 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes texts to little-endian 32-bit ids, remembering up to ``KNOWN_CHUNKS`` short chunks."""
+    """Encodes texts to little-endian 32-bit ids, remembering about ``most_known`` short chunks."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most_known: int = KNOWN_CHUNKS):
+        self.most_known = most_known
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         # the end-of-text string inside a document is ordinary text
@@ -62,7 +63,7 @@ class Encoder:
             return b"".join(map(known.__getitem__, chunks))
         except KeyError:
             pass
-        if len(known) > KNOWN_CHUNKS:
+        if len(known) > self.most_known:
             known.clear()
         out = []
         for chunk in chunks:
@@ -76,6 +77,6 @@ class Encoder:
 
 
 @functools.lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, most_known: int = KNOWN_CHUNKS) -> Encoder:
     """The encoder of this worker process, which keeps its chunks from task to task."""
-    return Encoder(path)
+    return Encoder(path, most_known)
