@@ -23,6 +23,7 @@ from pitchside.llm.batches import slices
 WINDOW = 10
 BLOCK_BYTES = 32 << 20
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+LOWER = {c: c + 32 for c in range(65, 91)}
 # every byte that is no part of a word becomes a space; multi-byte characters are kept as they are
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
               for b in range(256))
@@ -74,7 +75,7 @@ def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, np.nd
 
 def spans(text: str, hits: list[int]) -> list[tuple[int, int]]:
     """Character ranges of runs of hit words in the original text."""
-    place = [m.span() for m in WORD.finditer(text)]
+    place = [m.span() for m in WORD.finditer(text.translate(LOWER))]
     out: list[tuple[int, int]] = []
     for before, i in zip([-2, *hits], hits):
         if i == before + 1:
