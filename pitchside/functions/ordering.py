@@ -67,7 +67,11 @@ def with_keys(df: DataFrame, key_cols: list[str], id_col: str,
               existing: DataFrame | None = None, buckets: int = SURROGATE_BUCKETS) -> DataFrame:
     """Add surrogate ids to a table holding one row per ``key_cols``.
 
-    Keys found in ``existing`` (a ``key_cols`` + ``id_col`` map) keep their
+    A key of one whole number gets a permanent id: a hash that maps each
+    number to a different one, so the id never depends on other keys, on
+    earlier runs or on a stored map.
+
+    For other keys, those found in ``existing`` (a ``key_cols`` + ``id_col`` map) keep their
     id.  A new key falls into one of ``buckets`` hash buckets and is numbered
     in key order among the new keys of its bucket; its id is
     ``(base + number) * buckets + bucket``, where ``base`` lies above every
@@ -75,6 +79,8 @@ def with_keys(df: DataFrame, key_cols: list[str], id_col: str,
     separates keys within it), depend only on the key set and the map, and
     need one window pass over the table: no step holds more than a bucket.
     """
+    if len(key_cols) == 1 and df.schema[key_cols[0]].dataType.typeName() in ("integer", "long"):
+        return df.withColumn(id_col, F.xxhash64(F.col(key_cols[0]).cast("long")))
     bucket = F.pmod(F.xxhash64(*key_cols), F.lit(buckets))
     if existing is not None:
         known = existing.select(*key_cols, F.col(id_col).alias("_known_id"))

@@ -113,7 +113,8 @@ def players_table(accepted: DataFrame, competitions: DataFrame | None,
     """Last-wins player rows from normalised accepted records.
 
     ``previous`` is an earlier players table; players absent from the new
-    records stay as they were, and ``created_at`` of a known player is kept.
+    records stay as they were.  ``created_at`` is the fetch time of a player's
+    first accepted record in feed order, also when an earlier page lands late.
     ``columns`` limits the output to what a caller needs, so unused feed
     columns (the long JSON histories above all) are never read, and the
     surrogate-key window and the competition lookup run only when
@@ -133,10 +134,6 @@ def players_table(accepted: DataFrame, competitions: DataFrame | None,
               .withColumn("last_synced_at", F.col("fetched_at"))
               .drop("fetched_at", *FEED_ORDER))
     if previous is not None:
-        prev = previous.select("source_player_id", F.col("created_at").alias("_prev_created"))
-        merged = (merged.join(prev, "source_player_id", "left")
-                  .withColumn("created_at", F.coalesce("_prev_created", "created_at"))
-                  .drop("_prev_created"))
         kept = previous.join(merged.select("source_player_id"), "source_player_id", "left_anti")
     table = merged
     if "player_id" in wanted:

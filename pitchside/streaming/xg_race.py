@@ -57,4 +57,5 @@ def start_live_xg_race(spark: SparkSession, landing: str, out: str, checkpoint:
 
 
 def read_race(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/race").select(*RACE_COLUMNS)
+    return (spark.read.parquet(f"{out}/race").withColumn("match_id", F.col("match_id").cast("long"))
+            .select(*RACE_COLUMNS))
