@@ -6,6 +6,9 @@ whole-stage code generation and never move rows into Python.
 
 from __future__ import annotations
 
+import calendar
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column, functions as F
 
 # Vendor position codes and their full names, as the scouting feed defines them.
@@ -22,6 +25,9 @@ POSITION_NAMES = {
 }
 
 _NUMBER = r"[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?"
+# A quoted string of a Python literal, a stretch outside quotes, or a quote that is never closed.
+LITERAL_TOKENS = r"""('[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^'"]++|['"])"""
+JSON_STRING = r'"[^"\\\x00-\x1f]*+(?:\\.[^"\\\x00-\x1f]*+)*+"'
 NUMBER_LIST_PATTERN = rf"^\s*\[\s*{_NUMBER}(\s*,\s*{_NUMBER})*\s*\]\s*$"
 
 
@@ -55,9 +61,18 @@ def bad_feed_date(text) -> Column:
 
 
 def json_or_null(text) -> Column:
-    """The text when it parses as JSON, else NULL."""
+    """The text when it parses as JSON, else NULL.
+
+    Objects may repeat a key.  Spark's JSON functions stop reading after the
+    first value, so the text is put inside an array and inside an object:
+    whatever follows the value breaks at least one of them.  They also take
+    single-quoted strings and raw control characters, which JSON does not.
+    """
     c = col(text)
-    return F.when(F.try_parse_json(c).isNotNull(), c)
+    one_element = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    one_field = F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}"))) == F.array(F.lit("v"))
+    quotes_left = F.regexp_replace(c, JSON_STRING, "").rlike("[\"']")
+    return F.when(one_element & one_field & ~quotes_left, c)
 
 
 def json_array_size(text) -> Column:
@@ -95,14 +110,20 @@ def decode_number_list(text) -> Column:
 
 
 def python_literal_to_json(text) -> Column:
-    """Rewrite Python literal tokens None, True and False in value position to JSON.
+    """Rewrite a Python literal so that the JSON reader takes it.
 
-    Quoting stays as it is: the JSON reader accepts single-quoted strings.
+    Outside quotes None, True and False get their JSON names; inside them only
+    ``\\xNN`` escapes change.  Quoting stays as it is: the JSON reader accepts
+    single-quoted strings.
     """
-    c = col(text)
-    c = F.regexp_replace(c, r"(?<=[:\[,]\s?)None(?=\s*[,}\]])", "null")
-    c = F.regexp_replace(c, r"(?<=[:\[,]\s?)True(?=\s*[,}\]])", "true")
-    return F.regexp_replace(c, r"(?<=[:\[,]\s?)False(?=\s*[,}\]])", "false")
+    def rewrite(token):
+        outside = token
+        for name, value in (("None", "null"), ("True", "true"), ("False", "false")):
+            outside = F.regexp_replace(outside, rf"\b{name}\b", value)
+        inside = F.regexp_replace(token, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
+        return F.when(token.rlike("^['\"]"), inside).otherwise(outside)
+
+    return F.array_join(F.transform(F.regexp_extract_all(col(text), F.lit(LITERAL_TOKENS), 1), rewrite), "")
 
 
 def json_string_or_array(text) -> Column:
@@ -112,6 +133,23 @@ def json_string_or_array(text) -> Column:
     return F.when(t.startswith('"'), unwrapped).otherwise(t)
 
 
+def utc_before(at: str | datetime, days: int = 0, months: int = 0) -> Column:
+    """The instant ``days`` and calendar ``months`` before ``at``; without a zone, ``at`` is in UTC.
+
+    The session's time zone plays no part.
+    """
+    at = datetime.fromisoformat(at) if isinstance(at, str) else at
+    at = (at if at.tzinfo else at.replace(tzinfo=timezone.utc)).astimezone(timezone.utc)
+    year, month = divmod(at.year * 12 + at.month - 1 - int(months), 12)
+    day = min(at.day, calendar.monthrange(year, month + 1)[1])
+    return F.lit(at.replace(year=year, month=month + 1, day=day) - timedelta(days=int(days)))
+
+
+def utc_day(instant) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(instant)) / 86400).cast("int"))
+
+
 def last_by(order_cols: list[str], value_cols: list[str], alias: str) -> Column:
     """Aggregate: the values of the row that is last in the given order.
 

@@ -171,7 +171,7 @@ def test_ingest_sample(scope: DataFrame, max_records: int | None = 100) -> DataF
 def decode_team_list(teams) -> "F.Column":
     """The team array as JSON text when it is a non-empty array, directly or
     inside a JSON string; NULL otherwise."""
-    inner = json_string_or_array(teams)
+    inner = json_or_null(json_string_or_array(teams))
     return F.when(F.coalesce(json_array_size(inner), F.lit(0)) >= 1, inner)
 
 

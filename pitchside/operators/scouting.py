@@ -226,10 +226,10 @@ def xtv_history_points(players: DataFrame) -> DataFrame:
 
 def players_by_history_team(players: DataFrame, team_id=10500) -> DataFrame:
     """Players whose JSON team history holds the club, with the number of spells."""
-    spells = F.from_json("team_history", "array<struct<team_id:double>>")
-    counted = players.select(
-        "source_player_id", "name", "current_team",
-        F.size(F.filter(spells, lambda s: s["team_id"] == float(team_id))).alias("spells"))
+    # elements may be of mixed kinds, so each is read on its own; a lone object is not a history
+    elements = F.when(F.json_array_length("team_history") > 0, F.from_json("team_history", "array<string>"))
+    spells = F.filter(elements, lambda e: F.from_json(e, "team_id double")["team_id"] == float(team_id))
+    counted = players.select("source_player_id", "name", "current_team", F.size(spells).alias("spells"))
     return counted.filter(F.col("spells") >= 1).withColumn("spells", F.col("spells").cast("int"))
 
 
@@ -281,20 +281,15 @@ def player_lookup(players: DataFrame, source_player_ids=None, position="CB",
                      "rating")
 
 
-WORD_PATTERN = r"[\p{L}\p{N}]+"
-
-
 def search_player_names(players: DataFrame, query: str = "van der") -> DataFrame:
     """Players whose name holds every word of ``query`` as a whole word, ignoring case."""
-    import regex
-    words = sorted({w.lower() for w in regex.findall(WORD_PATTERN, query or "")})
-    if not words:
-        return players.select("source_player_id", "name").limit(0)
-    name_words = F.regexp_extract_all(F.lower(F.col("name")), F.lit(f"({WORD_PATTERN})"), 1)
-    cond = F.lit(True)
-    for w in words:
-        cond = cond & F.array_contains(name_words, w)
-    return players.filter(F.col("name").isNotNull() & cond).select("source_player_id", "name")
+    def words(text):
+        # split first: lower-casing can turn one letter into a letter and a mark
+        return F.transform(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{N}]+)"), 1), F.lower)
+
+    wanted, own = words(F.lit(query or "")), words(F.col("name"))
+    return (players.filter((F.size(wanted) > 0) & (F.size(F.array_except(wanted, own)) == 0))
+            .select("source_player_id", "name"))
 
 
 def filter_json(df: DataFrame, column: str, path: str, value) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from pitchside.functions.columns import utc_before, utc_day
 from pitchside.functions.ordering import number_rows, top_k
 
 
@@ -107,8 +108,7 @@ def run_states(sync_log: DataFrame) -> DataFrame:
 
 
 def sync_health(sync_log: DataFrame, as_of: str = "2026-01-05 00:00:00", days: int = 7) -> DataFrame:
-    cutoff = F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(int(days)))
-    recent = run_states(sync_log).filter(F.col("started_at") > cutoff)
+    recent = run_states(sync_log).filter(F.col("started_at") > utc_before(as_of, days))
     return recent.groupBy("sync_type", "status").agg(
         F.count(F.lit(1)).alias("run_count"),
         F.avg("duration_seconds").alias("avg_duration_seconds"),
@@ -127,9 +127,8 @@ def recent_problem_runs(sync_log: DataFrame, problems_only: bool = True, k=10) -
 
 
 def daily_new_players(players: DataFrame, as_of: str = "2026-01-08 00:00:00", days: int = 30) -> DataFrame:
-    cutoff = F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(int(days)))
-    return (players.filter(F.col("created_at") >= cutoff)
-            .groupBy(F.to_date("created_at").alias("day"))
+    return (players.filter(F.col("created_at") >= utc_before(as_of, days))
+            .groupBy(utc_day("created_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("new_players")))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from pitchside.functions.columns import first_by, last_by, to_json_keep_nulls
+from pitchside.functions.columns import first_by, last_by, to_json_keep_nulls, utc_before
 from pitchside.functions.ordering import assign_keys, with_keys
 from pitchside.operators.feed import (
     COMPETITION_ORDER, FEED_ORDER, accepted_competitions, accepted_players, check_players,
@@ -86,10 +86,11 @@ def teams_from_competitions(competitions: DataFrame) -> DataFrame:
     A team listed by several competitions keeps the last in the feed order of
     the records that won those competitions.
     """
-    element = "array<struct<team_id:bigint,team_name:string>>"
+    element = "team_id bigint, team_name string"
     listed = (competitions.filter(F.col("teams_data").isNotNull())
               .select(*COMPETITION_ORDER, "source_competition_id",
-                      F.posexplode(F.from_json("teams_data", element)).alias("team_pos", "t"))
+                      F.posexplode(F.from_json("teams_data", "array<string>")).alias("team_pos", "e"))
+              .withColumn("t", F.from_json("e", element))
               .filter(F.col("t.team_id").isNotNull())
               .select(*COMPETITION_ORDER, "team_pos", "source_competition_id",
                       F.col("t.team_id").alias("source_team_id"),
@@ -204,8 +205,7 @@ def player_changes(accepted: DataFrame, existing: DataFrame | None = None) -> Da
 
 def purge_history(history: DataFrame, as_of, months: int = 6) -> DataFrame:
     """History rows not strictly before ``as_of`` minus ``months``; NULL times stay."""
-    cutoff = F.lit(as_of).cast("timestamp") - F.make_ym_interval(F.lit(0), F.lit(int(months)))
-    return history.filter(F.col("changed_at").isNull() | (F.col("changed_at") >= cutoff))
+    return history.filter(F.col("changed_at").isNull() | (F.col("changed_at") >= utc_before(as_of, months=months)))
 
 
 # ------------------------------------------------------------------- audit

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from pitchside.functions.columns import utc_day
 from pitchside.operators import feed as fd
 from pitchside.operators import warehouse as wh
 from pitchside.plans.registry_paths import source_warehouse
@@ -137,7 +138,7 @@ def ingest_players(spark: SparkSession, root: str, out: str | None = None) -> Da
             lambda: store.publish("players", players, print_),
             lambda: store.publish("rejected_players", rejected, print_),
             lambda: store.append_new("player_history",
-                                     changes.withColumn("change_date", F.to_date("changed_at")),
+                                     changes.withColumn("change_date", utc_day("changed_at")),
                                      ["source_player_id", "sync_run", "change_type"],
                                      ["change_date"]),
             lambda: store.append_new("sync_runs", _audit_rows(audit), ["sync_run_id", "status"]))
