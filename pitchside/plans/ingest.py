@@ -2,10 +2,12 @@
 
 ``ingest_competitions`` and ``ingest_players`` read the landed tables, build
 the warehouse tables with the operators of ``pitchside.operators`` and
-publish them to a ``WarehouseStore``.  Surrogate ids are carried over from
-the previous snapshot, change rows and audit rows are appended only when
-they are not there yet, and a job whose input fingerprint matches the last
-commit publishes nothing, so a rerun over the same input changes nothing.
+publish them to a ``WarehouseStore``.  A run is logged as ``in_progress``
+before its records are read, and its final audit row is appended when its
+figures are new, also when a page that lands late changes them.  The main
+table is committed last, with the fingerprint of the input: a job that broke
+off before is done again in full, and a rerun over the same input changes
+nothing.
 
 The output folder is an argument; when it is omitted the jobs use a folder
 for the source under the warehouse root named by the session (see
@@ -20,6 +22,7 @@ from pitchside.functions.columns import utc_day
 from pitchside.operators import feed as fd
 from pitchside.operators import warehouse as wh
 from pitchside.plans.registry_paths import source_warehouse
+from pitchside.session import checkpoint_root
 from pitchside.sources.store import WarehouseStore, fingerprint, run_together
 from pitchside.sources.tables import read_table
 
@@ -32,8 +35,12 @@ def _ids(df: DataFrame | None, key: str, id_col: str) -> DataFrame | None:
     return None if df is None else df.select(key, id_col)
 
 
-def _audit_rows(runs: DataFrame) -> DataFrame:
-    """Status rows for the audit log: ``in_progress`` at the start, then the final row."""
+AUDIT_FIGURES = ["sync_run_id", "status", "records_fetched", "records_inserted", "records_updated",
+                 "records_failed", "started_at", "completed_at"]
+
+
+def _log_start(store: WarehouseStore, runs: DataFrame) -> None:
+    """Append an ``in_progress`` row for each of ``runs`` (sync_run_id, sync_type, started_at) not logged yet."""
     started = runs.select(
         "sync_run_id", "sync_type", F.lit("in_progress").alias("status"),
         *[F.lit(0).alias(c) for c in ["records_fetched", "records_inserted", "records_updated",
@@ -42,13 +49,21 @@ def _audit_rows(runs: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("completed_at"),
         F.lit(None).cast("int").alias("duration_seconds"),
         F.lit(None).cast("string").alias("metadata"), F.col("started_at").alias("logged_at"))
+    store.append_new("sync_runs", started.select(*AUDIT_COLUMNS), ["sync_run_id", "status"])
+
+
+def _log_end(store: WarehouseStore, runs: DataFrame) -> None:
+    """Append the final row of each run whose figures differ from its latest logged ones."""
     final = runs.select(
         "sync_run_id", "sync_type", "status", "records_fetched", "records_inserted",
         "records_updated", "records_failed", F.lit(None).cast("string").alias("error_message"),
         "started_at", "completed_at", "duration_seconds",
         F.to_json(F.struct(F.col("failed_sample").alias("failed_ingest_seq"))).alias("metadata"),
-        F.col("completed_at").alias("logged_at"))
-    return started.unionByName(final).select(*AUDIT_COLUMNS)
+        F.greatest(F.current_timestamp(), "completed_at").alias("logged_at"))
+    known = latest_sync_runs(store)
+    if known is not None:
+        final = final.join(known.select(*AUDIT_FIGURES), AUDIT_FIGURES, "left_anti")
+    store.append_new("sync_runs", final.select(*AUDIT_COLUMNS), ["sync_run_id", "status", "logged_at"])
 
 
 def ingest_competitions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -58,28 +73,33 @@ def ingest_competitions(spark: SparkSession, root: str, out: str | None = None)
 
 
 def _ingest_competitions(spark: SparkSession, root: str, store: WarehouseStore) -> DataFrame:
+    checkpoint_root(spark)
     feed = read_table(spark, root, "competition_feed")
     print_ = fingerprint(feed)
     if not store.is_current("competitions", print_):
+        run = _competition_run(feed)
+        _log_start(store, run)
         country_dim = wh.countries(feed, _ids(store.latest("countries"), "source_country_id",
                                               "country_id"))
         country_dim = store.publish("countries", country_dim, print_)
         comps = wh.competitions_table(feed, country_dim,
                                       _ids(store.latest("competitions"), "source_competition_id",
-                                           "competition_id"))
-        comps = store.publish("competitions", comps, print_)
+                                           "competition_id")).checkpoint()
         teams = wh.teams_from_competitions(comps)
         teams = (wh.with_keys(teams, ["source_team_id"], "team_id",
                               _ids(store.latest("teams"), "source_team_id", "team_id"))
                  .join(comps.select("source_competition_id", "competition_id"),
                        "source_competition_id", "left")
                  .withColumn("is_active", F.lit(True)))
+        known = store.latest("teams")
+        if known is not None:  # teams no longer listed stay
+            teams = teams.unionByName(known.join(teams.select("source_team_id"), "source_team_id", "left_anti"))
         # teams, quarantine and the audit row are independent of one another
         run_together(
             lambda: store.publish("teams", teams, print_),
             lambda: store.publish("rejected_competitions", fd.rejected_competitions(feed), print_),
-            lambda: store.append_new("sync_runs", _audit_rows(_competition_run(feed)),
-                                     ["sync_run_id", "status"]))
+            lambda: _log_end(store, run))
+        store.publish("competitions", comps, print_)
     return store.latest("competitions").select(*wh.COMPETITION_COLUMNS)
 
 
@@ -118,6 +138,8 @@ def ingest_players(spark: SparkSession, root: str, out: str | None = None) -> Da
     pages = read_table(spark, root, "feed_pages")
     print_ = fingerprint(player_feed, pages, competitions)
     if not store.is_current("players", print_):
+        _log_start(store, pages.groupBy(F.col("sync_run").cast("long").alias("sync_run_id")).agg(
+            F.lit("players").alias("sync_type"), F.min("landed_at").alias("started_at")))
         scope = fd.player_feed_scope(player_feed, pages)
         staged = store.publish("feed_records", fd.normalize_players(fd.check_players(scope)),
                                print_, partition_by=["sync_run"])
@@ -127,21 +149,20 @@ def ingest_players(spark: SparkSession, root: str, out: str | None = None) -> Da
                                    _ids(previous, "source_player_id", "player_id"), previous)
         rejected = staged.filter(F.size("errors") > 0).select(
             *fd.FEED_ORDER, "ingest_seq", "source_player_id", "errors")
-        history = store.read("player_history")
+        history = store.latest("player_history")
         changes = wh.player_changes(
             accepted, None if history is None else history.select(
                 "source_player_id", "sync_run", "change_type", "history_id"))
         audit = wh.sync_run_audit(staged, pages).withColumnRenamed("sync_run", "sync_run_id") \
             .withColumn("sync_run_id", F.col("sync_run_id").cast("long"))
-        # four independent outputs of the staged records, submitted together
+        # independent outputs of the staged records, submitted together; a late page can
+        # change or withdraw older change rows, so the history is a snapshot as well
         run_together(
-            lambda: store.publish("players", players, print_),
             lambda: store.publish("rejected_players", rejected, print_),
-            lambda: store.append_new("player_history",
-                                     changes.withColumn("change_date", utc_day("changed_at")),
-                                     ["source_player_id", "sync_run", "change_type"],
-                                     ["change_date"]),
-            lambda: store.append_new("sync_runs", _audit_rows(audit), ["sync_run_id", "status"]))
+            lambda: store.publish("player_history", changes.withColumn("change_date", utc_day("changed_at")),
+                                  print_, partition_by=["change_date"]),
+            lambda: _log_end(store, audit))
+        store.publish("players", players, print_)
     return store.latest("players").select(*wh.PLAYER_COLUMNS)
 
 

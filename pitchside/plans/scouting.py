@@ -143,8 +143,10 @@ def purge_old_history(spark, root, as_of: str = "2026-01-08 00:00:00", months: i
     return wh.purge_history(change_rows(spark, root), as_of, months)
 
 
-def insert_missing_players(spark, root, first_batch_run: int = 2):
-    """Target: the warehouse over runs before ``first_batch_run``; batch: later accepted records."""
+def insert_missing_players(spark, root, first_batch_run: int = 2, out: str | None = None):
+    """Add later runs' new players to the warehouse of the runs before ``first_batch_run``, as a new snapshot."""
+    from pitchside.plans.registry_paths import source_warehouse
+    from pitchside.sources.store import WarehouseStore
     records = scope(spark, root)
     comps = competition_table(spark, root)
     early = wh.player_records(records.filter(F.col("sync_run") < first_batch_run))
@@ -152,8 +154,10 @@ def insert_missing_players(spark, root, first_batch_run: int = 2):
                                                    "rating")
     batch = wh.player_records(records.filter(F.col("sync_run") >= first_batch_run)).select(
         *fd.FEED_ORDER, "source_player_id", "name", "current_team", "rating")
-    return wh.insert_missing(target, batch).select("source_player_id", "name", "current_team",
-                                                   "rating", "origin")
+    merged = wh.insert_missing(target, batch).select("source_player_id", "name", "current_team",
+                                                     "rating", "origin")
+    store = WarehouseStore(spark, out or f"{source_warehouse(spark, root)}/insert_missing")
+    return store.publish("players", merged)
 
 
 def table_counts(spark, root):
