@@ -10,6 +10,7 @@ of block starts lets a reader decode any block alone.
 Segment layout, little-endian: ids and exceptions (two uint32); per block its
 minimum (uint32), width (uint8) and start in the packed bytes (uint32, one more
 for the end); exception positions and high bits (uint32 each); packed bytes.
+A block is packed by bit plane: the lowest bits of its values, then the next.
 
 Segments are rows of Parquet files, so Spark's commit protocol covers them and
 any storage Spark can reach will do.
@@ -27,6 +28,7 @@ from pitchside.llm.tokens import encoder
 
 BLOCK = 128
 PERCENTILE = 97
+PLANE = BLOCK // 8                # bytes
 SEGMENT_IDS = 1 << 18
 KNOWN_CHUNKS = 400_000           # sorting the texts needs memory beside the encoder
 END_ID = 0
@@ -49,14 +51,12 @@ def encode_blocks(ids: np.ndarray) -> bytes:
     width = np.ceil(np.log2(wide.astype(np.float64) + 1)).astype(np.uint8)
     high = rest >> width[:, None].astype(np.uint32)
     row, column = np.nonzero(high)
-    starts = np.concatenate([[0], np.cumsum(width.astype(np.int64) * (BLOCK // 8))]).astype("<u4")
-    packed = np.zeros(int(starts[-1]), np.uint8)
-    for w in np.unique(width[width > 0]):
-        of = np.flatnonzero(width == w)
-        bits = (rest[of][:, :, None] >> np.arange(w, dtype=np.uint32)) & 1
-        size = int(w) * BLOCK // 8
-        packed[starts[of][:, None] + np.arange(size)] = np.packbits(bits.astype(np.uint8).reshape(len(of), -1), axis=1)
-    parts = [np.array([n, len(row)], "<u4"), low.astype("<u4"), width, starts,
+    plane = np.concatenate([[0], np.cumsum(width, dtype=np.int64)])
+    packed = np.zeros((plane[-1], PLANE), np.uint8)
+    for bit in range(width.max(initial=0)):
+        of = np.flatnonzero(width > bit)
+        packed[plane[of] + bit] = np.packbits((rest[of] & np.uint32(1 << bit)) != 0, axis=1)
+    parts = [np.array([n, len(row)], "<u4"), low.astype("<u4"), width, (plane * PLANE).astype("<u4"),
              (row * BLOCK + column).astype("<u4"), high[row, column].astype("<u4"), packed]
     return b"".join(p.tobytes() for p in parts)
 
@@ -74,13 +74,11 @@ def decode_blocks(data: bytes) -> np.ndarray:
 
     low, width, starts = take("<u4", blocks), take("u1", blocks), take("<u4", blocks + 1)
     place, high = take("<u4", exceptions), take("<u4", exceptions)
-    packed = np.frombuffer(data, np.uint8, offset=at)
+    packed = np.frombuffer(data, np.uint8, offset=at).reshape(-1, PLANE)
     out = np.zeros((blocks, BLOCK), np.uint32)
-    for w in np.unique(width[width > 0]):
-        of = np.flatnonzero(width == w)
-        size = int(w) * BLOCK // 8
-        bits = np.unpackbits(packed[starts[of][:, None] + np.arange(size)], axis=1).reshape(len(of), BLOCK, w)
-        out[of] = bits @ (np.uint32(1) << np.arange(w, dtype=np.uint32))
+    for bit in range(width.max(initial=0)):
+        of = np.flatnonzero(width > bit)
+        out[of] |= np.unpackbits(packed[starts[of] // PLANE + bit], axis=1).astype(np.uint32) << np.uint32(bit)
     flat = out.ravel()
     flat[place] |= high << width[place // BLOCK].astype(np.uint32)
     return (out + low[:, None]).ravel()[:n]
