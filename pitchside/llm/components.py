@@ -2,10 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+import contextlib
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitchside.session import checkpoint_root
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextlib.contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries built and run inside lose their shuffle files when they end.
+
+    Otherwise files stay until the driver happens to collect garbage, and a
+    job of many steps fills the disks.  Build what the caller gets outside.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``df`` that leaves no shuffle files behind."""
+    with short_lived_shuffles(df.sparkSession):
+        return df.select("*").checkpoint()
+
 
 def components(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``edges`` (columns a, b): the root is the smallest node reached.
@@ -18,11 +44,12 @@ def components(edges: DataFrame) -> DataFrame:
     checkpoint_root(edges.sparkSession)
 
     def state(e):
-        return tuple(e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        with short_lived_shuffles(e.sparkSession):
+            return tuple(e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
     # every edge points from its larger to its smaller end
-    edges = (edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .filter("a <> b").distinct().checkpoint())
+    edges = settled(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                    .filter("a <> b").distinct())
     now = state(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -32,7 +59,7 @@ def components(edges: DataFrame) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = (large.join(low, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
                  .filter("a <> b").distinct())
-        edges, before = small.checkpoint(), now
+        edges, before = settled(small), now
         now = state(edges)
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(

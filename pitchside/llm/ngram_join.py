@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pitchside.llm.batches import slices, unused_name, utf8
-from pitchside.llm.components import components
+from pitchside.llm.components import components, settled, short_lived_shuffles
 from pitchside.llm.shingles import mix, shingle_sets
 from pitchside.session import checkpoint_root
 
@@ -179,9 +179,9 @@ def _candidates(texts: DataFrame, length: int, similarity: tuple[int, int]) -> D
 def _seen_filter(nodes: DataFrame) -> np.ndarray:
     """A bit for each hash of a node in ``nodes``: at most 2 ** 20 longs, however many nodes there are."""
     place = F.col("node").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    words = (nodes.groupBy(F.shiftright(place, 6).alias("word"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))).alias("bits"))
-             .toPandas())
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    with short_lived_shuffles(nodes.sparkSession):
+        words = nodes.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
     out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     out[words.word.to_numpy(np.int64)] = words.bits.to_numpy(np.int64)
     return out
@@ -242,11 +242,11 @@ def _links(texts: DataFrame, length: int, similarity: tuple[int, int], tile: int
                            np.stack([np.frombuffer(m, np.uint64) for m in part.members]), None, similarity)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    groups = components(_candidates(texts, length, similarity)).checkpoint()
-    bits = _sets(texts, length, groups, False).join(groups, "node").dropDuplicates(["node"]).checkpoint()
+    groups = settled(components(_candidates(texts, length, similarity)))
+    bits = settled(_sets(texts, length, groups, False).join(groups, "node").dropDuplicates(["node"]))
     loose = (bits.join(_tiles(bits.select("node", "root", "size"), similarity, 2 * tile), "node")
              .groupBy("unit").applyInPandas(compare_bits, "a long, b long"))
-    groups = components(loose).join(bits.select("node", "size"), "node").checkpoint()
+    groups = settled(components(loose).join(bits.select("node", "size"), "node"))
     return (_sets(texts, length, groups, True).join(_tiles(groups, similarity, tile), "node")
             .groupBy("unit").applyInPandas(compare, "a long, b long"))
 
@@ -278,7 +278,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(text).alias("text"), F.col(doc_id).alias("doc_id"))
-    rows = document_nodes(texts, "text", length).checkpoint()
+    rows = settled(document_nodes(texts, "text", length))
     roots = components(_links(texts.select("text"), length, similarity, tile))
     lowest = (rows.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("low"))
               .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
