@@ -7,7 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from pitchside.session import scratch_folder
 
 SLICE_BYTES = 4 << 20
 
@@ -24,6 +26,14 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def numbered_copy(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once with a distinct number per row as ``name``, which every later read finds unchanged."""
+    path = scratch_folder(df.sparkSession, "numbered")
+    numbered = df.withColumn(name, F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    return df.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: int | str,
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds about ``max_bytes`` of text, or a single row.

@@ -28,7 +28,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from pitchside.llm.batches import slices, unused_name, utf8
+from pitchside.llm.batches import numbered_copy, slices, unused_name, utf8
 from pitchside.llm.components import components, settled, short_lived_shuffles
 from pitchside.llm.shingles import mix, shingle_sets
 from pitchside.session import checkpoint_root
@@ -255,12 +255,13 @@ def drop_similar(docs: DataFrame, text: str = "text", length: int = LENGTH,
                  similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
     """The first row of each group of similar texts, with all its columns.
 
-    Rows without words stay.  Rows are told apart by their place in the table,
-    so null and repeated ids do no harm; ``docs`` is read several times and
-    must give its rows in the same order each time, as a stored table does.
+    Rows without words stay.  Rows are told apart by a number of their own, so
+    null and repeated ids do no harm.  ``docs`` is read once, into a numbered
+    copy under the checkpoint folder: a second scan may be split differently
+    and would number the rows anew.
     """
     row = unused_name(docs, "row")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    numbered = numbered_copy(docs, row)
     groups = similar_groups(numbered, row, text, length, similarity)
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(row))
     return numbered.join(first, row, "left_semi").select(*docs.columns)

@@ -191,6 +191,17 @@ def test_drop_similar(docs, none):
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "2", "3", "4", "7", "None"]
 
 
+def test_drop_similar_when_later_scans_are_split_differently(spark, tmp_path):
+    rows = [(i, f"text number{i} has words{i} of its own{i}") for i in range(12)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(12, "doc_id").write.parquet(f"{tmp_path}/docs")
+    kept = ngram_join.drop_similar(spark.read.parquet(f"{tmp_path}/docs"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")  # as if executors had joined meanwhile
+    try:
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(12))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_personal_data(spark, docs, none):
     # invented addresses and numbers
     text = "Mail a.b@mail.example.com or +1 (555) 555-0100 from 10.0.0.255, card 4111 1111 1111 1111, not 999.1.1.1"
