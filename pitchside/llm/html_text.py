@@ -8,7 +8,10 @@ with the largest sum; the smallest density on the path from there to the body
 is the threshold that a part of the page must reach, and from each part that
 does, the subtree with the largest sum is kept.
 
-Menus, footers, forms and the like never count as text, whatever their density.
+Menus, footers, forms and the like never count as text, whatever their density,
+unless they hold an article, a main element or a top heading: then they wrap the
+content.  So does what only a class, id or role marks, or a form, if it holds
+most of the page's text.
 """
 
 from __future__ import annotations
@@ -30,34 +33,61 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCK = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer "
                   "form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td "
                   "tfoot th thead tr ul".split())
-# elements that are no part of an article
-ASIDE = frozenset("nav footer aside form script style noscript template button select textarea iframe object svg canvas "
-                  "menu dialog head title input label".split())
-# words in a class, id or role that mark such parts
+# elements that never show text of an article
+SILENT = frozenset("script style noscript template button select textarea iframe object svg canvas head title input "
+                   "label".split())
+# elements that are no part of an article unless they wrap one
+ASIDE = frozenset("nav footer aside menu dialog".split())
+WHOLE = frozenset("article main h1".split())
+# classes, ids and roles that mark such parts
 MARKED = frozenset("ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar "
                    "navigation menu breadcrumb breadcrumbs sidebar footer header masthead comment comments respond replies "
                    "cookie cookies consent notice newsletter subscribe signup popup modal share sharing social related "
-                   "recommended widget toolbar pagination pager search login complementary contentinfo".split())
+                   "recommended widget toolbar pagination pager search login complementary contentinfo "
+                   "site-header site-footer page-footer main-nav main-menu site-navigation nav-menu side-bar comment-list "
+                   "comments-area comment-body comment-form cookie-banner cookie-notice cookie-consent related-posts "
+                   "related-articles share-buttons social-share social-links newsletter-signup search-form ad-banner "
+                   "ad-container ad-slot".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "aside", "item", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "aside", "marked", "item", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, aside: bool):
-        self.tag, self.parent, self.aside, self.parts = tag, parent, aside, []
+    def __init__(self, tag: str, parent: Node | None, marked: bool):
+        self.tag, self.parent, self.marked, self.aside, self.parts = tag, parent, marked, False, []
         # the open paragraph or list item that a new block would end
         self.item = self if tag in ("p", "li") else None if tag in BLOCK or parent is None else parent.item
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def _aside(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in ASIDE or tag == "header" and not inside_article:
+def _marked(tag: str, attributes: str, inside_article: bool) -> bool:
+    if tag in ASIDE or tag == "form" or tag == "header" and not inside_article:
         return True
-    if tag in ("body", "html", "article", "main") or not attributes:
+    if tag in ("body", "html") or not attributes:
         return False
-    words = re.split(r"[^a-z]+", " ".join(filter(None, sum(NAMES.findall(attributes), ()))).lower())
-    return not MARKED.isdisjoint(words)
+    return not MARKED.isdisjoint(" ".join(filter(None, sum(NAMES.findall(attributes), ()))).lower().split())
+
+
+def set_asides(nodes: list[Node]) -> None:
+    """Decide which nodes are no part of the text, now that all they hold is known."""
+    plain, holds = dict.fromkeys(nodes, 0), set()
+    for node in reversed(nodes):
+        if node.tag in SILENT:
+            continue
+        # text of links is left out, or a long menu would pass for most of a page
+        plain[node] = 0 if node.tag == "a" else plain[node] + sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        # comments and teasers are often article elements themselves
+        if node.tag in WHOLE and not (node.tag == "article" and node.marked):
+            holds.add(node)
+        if node.parent is not None:
+            plain[node.parent] += plain[node]
+            if node in holds:
+                holds.add(node.parent)
+    for node in nodes:
+        most = node.tag not in ASIDE and 2 * plain[node] > plain[nodes[0]]
+        wrapper = node in holds or node.tag == "article" or most
+        node.aside = node.tag in SILENT or node.marked and not wrapper or node.parent is not None and node.parent.aside
 
 
 def parse(page: str) -> list[Node]:
@@ -95,7 +125,7 @@ def parse(page: str) -> list[Node]:
         if tag in BLOCK:
             while node.item is not None and (node.item.tag == "p" or tag == "li"):
                 node = node.item.parent
-        child = Node(tag, node, node.aside or _aside(tag, attributes, articles > 0))
+        child = Node(tag, node, _marked(tag, attributes, articles > 0))
         node.parts.append(child)
         nodes.append(child)
         if tag in RAW:
@@ -131,7 +161,7 @@ def measure(nodes: list[Node]) -> None:
 
 def content(nodes: list[Node]) -> list[Node]:
     """The roots of the subtrees that hold the main text, in page order."""
-    top = path = max((n for n in nodes if n.tag in BLOCK), key=lambda n: n.total)
+    top = path = max((n for n in nodes if n.tag in BLOCK and not n.aside), key=lambda n: n.total)
     threshold, above = top.density, set()
     while path.parent is not None and path.tag != "body":
         threshold, path = min(threshold, path.density), path.parent
@@ -178,6 +208,7 @@ def blocks(roots: list[Node]) -> list[str]:
 def main_text(page: str | None) -> str:
     """A page's main text, one block a line; empty for null, empty and text-free pages."""
     nodes = parse(page or "")
+    set_asides(nodes)
     measure(nodes)
     return "\n".join(blocks(content(nodes))) if nodes[0].chars else ""
 

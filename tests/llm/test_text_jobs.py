@@ -240,6 +240,14 @@ def test_main_text():
     assert html_text.main_text("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_names_of_layouts_do_not_hide_the_main_text():
+    for name in ("content has-sidebar", "no-sidebar", "sidebar"):
+        assert html_text.main_text(f"<div class='{name}'><article><p>All of it</article></div>") == "All of it"
+    assert html_text.main_text("<nav><a href=/>Home</a></nav><div class=widget><p>Most of the text</div>") == "Most of the text"
+    page = "<article><h1>T</h1><section id=search-methods><h2 id=related-work>Related</h2><p>Work</section></article>"
+    assert html_text.main_text(page) == "T\nRelated\nWork"
+
+
 def test_archive_returns_exact_records(spark, tmp_path):
     pages = spark.createDataFrame([(3, "u", "same"), (1, "u", "same"), (1, "u", "same"), (5, None, None), (None, "u", "é")],
                                   "page_id long, url string, html string")
