@@ -3,10 +3,11 @@
 Every node of a page's tree gets a density: its characters per tag, lowered
 where much of its text is link text compared with the page as a whole.  A
 node's density sum adds those of the blocks right below it; bold words and line
-breaks are part of their block.  Content lies under the node
-with the largest sum; the smallest density on the path from there to the body
-is the threshold that a part of the page must reach, and from each part that
-does, the subtree with the largest sum is kept.
+breaks are part of their block.  Content lies around the node with the largest
+sum.  If an article or main element encloses it, all such elements and top
+headings are kept whole, and outside them each part as dense as the thinnest
+node on the path from there to the body.  Otherwise the whole page is kept,
+without lists of links beside the densest node.
 
 Menus, footers, forms and the like never count as text, whatever their density,
 unless they hold an article, a main element or a top heading: then they wrap the
@@ -159,21 +160,38 @@ def measure(nodes: list[Node]) -> None:
             node.parent.total += node.density if node.tag in BLOCK else node.total
 
 
+def _drop_link_lists(nodes: list[Node], top: Node) -> None:
+    """Make blocks beside ``top`` asides that hold several links and hardly any other text."""
+    around, up = set(), top
+    while up is not None:
+        around.add(up)
+        up = up.parent
+    inside = {top}
+    for node in nodes[1:]:
+        if node.parent in inside:
+            inside.add(node)
+        elif node.tag in BLOCK and node not in around and node.link_tags > 1 and node.link_chars > 0.9 * node.chars:
+            node.aside = True
+
+
 def content(nodes: list[Node]) -> list[Node]:
     """The roots of the subtrees that hold the main text, in page order."""
     top = path = max((n for n in nodes if n.tag in BLOCK and not n.aside), key=lambda n: n.total)
-    threshold, above = top.density, set()
+    threshold, above, enclosed = top.density, set(), top.tag in ("article", "main")
     while path.parent is not None and path.tag != "body":
         threshold, path = min(threshold, path.density), path.parent
         above.add(path)
-    kept, waiting = [], [path]
+        enclosed = enclosed or path.tag in ("article", "main")
+    if not enclosed:
+        _drop_link_lists(nodes, top)
+        return nodes[:1]
+    kept, waiting = [], [nodes[0]]
     while waiting:
         node = waiting.pop()
-        below = [p for p in node.parts if isinstance(p, Node) and not p.aside]
-        if node is top or node not in above and node.density >= threshold:
+        if node.tag in WHOLE or node not in above and node is not nodes[0] and node.density >= threshold:
             kept.append(node)
         else:
-            waiting += reversed(below)
+            waiting += reversed([p for p in node.parts if isinstance(p, Node) and not p.aside])
     return kept
 
 

@@ -248,6 +248,14 @@ def test_names_of_layouts_do_not_hide_the_main_text():
     assert html_text.main_text(page) == "T\nRelated\nWork"
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_every_section_of_an_article_is_kept(around):
+    long, short = "word " * 59 + "words", "A short paragraph"
+    page = (f"<body><{around}>Direct text<h1>T</h1><section>{f'<p>{long}</p>' * 4}</section>"
+            f"<section><h2>S</h2><p>{short}</p></section></{around}><div><a href=/a>Home</a> <a href=/b>News</a></div></body>")
+    assert html_text.main_text(page).split("\n") == ["Direct text", "T", *[long] * 4, "S", short]
+
+
 def test_archive_returns_exact_records(spark, tmp_path):
     pages = spark.createDataFrame([(3, "u", "same"), (1, "u", "same"), (1, "u", "same"), (5, None, None), (None, "u", "é")],
                                   "page_id long, url string, html string")
