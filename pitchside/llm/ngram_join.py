@@ -176,7 +176,7 @@ def _candidates(texts: DataFrame, length: int, similarity: tuple[int, int]) -> D
     return parts.select(F.col("node").alias("a"), first.alias("b")).filter("a <> b").distinct()
 
 
-def _seen_filter(nodes: DataFrame) -> np.ndarray:
+def seen_filter(nodes: DataFrame) -> np.ndarray:
     """A bit for each hash of a node in ``nodes``: at most 2 ** 20 longs, however many nodes there are."""
     place = F.col("node").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
@@ -184,9 +184,18 @@ def _seen_filter(nodes: DataFrame) -> np.ndarray:
         words = nodes.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
     out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     out[words.word.to_numpy(np.int64)] = words.bits.to_numpy(np.int64)
+    # a sparse filter is folded, as it goes out to every task
+    while len(out) > 1024 and np.bitwise_count(out).sum() < len(out) / 4:
+        out = out[:len(out) // 2] | out[len(out) // 2:]
     return out
 
 
+def maybe_seen(nodes: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Whether each of ``nodes`` may be among those of a filter; never false for one that is."""
+    at = nodes & (64 * len(seen) - 1)
+    return ((seen[at >> 6] >> (at & 63)) & 1).astype(bool)
+
+
 def _tiles(groups: DataFrame, similarity: tuple[int, int], tile: int) -> DataFrame:
     """The tiles (``node, unit``) in which each node of ``groups`` (node, root, size) is compared.
 
@@ -214,13 +223,12 @@ def _tiles(groups: DataFrame, similarity: tuple[int, int], tile: int) -> DataFra
 
 def _sets(texts: DataFrame, length: int, nodes: DataFrame, full: bool) -> DataFrame:
     """``node, size`` and the bitmap, or the ``full`` set, of the texts whose node may be in ``nodes``."""
-    wanted = _seen_filter(nodes)
+    wanted = seen_filter(nodes)
     schema = pa.schema([("node", pa.int64()), ("size", pa.int64()), ("members", pa.binary())])
 
     def work(batches):
         for found in _distinct_sets(batches, length):
-            at = np.array([n for n, _ in found], np.int64) & ((1 << FILTER_BITS) - 1)
-            found = [f for f, bit in zip(found, (wanted[at >> 6] >> (at & 63)) & 1) if bit]
+            found = [f for f, bit in zip(found, maybe_seen(np.array([n for n, _ in found], np.int64), wanted)) if bit]
             yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in found], pa.int64()),
                                               pa.array([len(s) for _, s in found], pa.int64()),
                                               pa.array([(s if full else bitmap(s)).tobytes() for _, s in found], pa.binary())],

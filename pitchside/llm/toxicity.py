@@ -1,14 +1,18 @@
-"""Toxicity scores from two Kneser-Ney models, one of toxic and one of ordinary text.
-
-Both are character models of order four that stop at word ends.  They share
-their backoff: the distribution a rare history falls back to is counted over
-both classes, so an expression that neither class has seen weighs nothing.
-A word speaks for toxicity by how far its toxic log-likelihood exceeds the
-ordinary one beyond ``MARGIN``; the sum over a text is divided by its number of
-words and turned into a probability on labelled rows kept out of the counts.
-
-The alphabet has ``SYMBOLS`` symbols, so a model has at most ``SYMBOLS ** 4``
-cells however large the corpus is; the counts cover every labelled row.
+"""Toxicity scores from n-gram models of toxic and of ordinary text.
+
+Runs of up to ``WORDS`` words are counted per class, once a text, in tables that
+grow with the labelled text.  The toxic share among a run's texts is drawn
+towards that of the run without its first word, and a single word's towards what
+two Kneser-Ney models of its characters say, so rare runs hardly weigh and words
+never seen before are judged by their characters.  A word speaks for toxicity by
+how far the log-likelihood ratio of the longest known run that it ends exceeds
+``MARGIN``; the sum over a text is divided by its number of words and turned into
+a probability on labelled rows kept out of the counts.
+
+What a run adds to the value of its shorter form is stored.  A text's value is
+then the sum over its runs, found by a join, on top of its words' characters.
+Runs that add nothing need no counting: those without toxic texts whose shorter
+form does not speak for toxicity.
 """
 
 from __future__ import annotations
@@ -18,7 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from pitchside.llm.batches import slices
-
+from pitchside.llm.components import settled, short_lived_shuffles
+from pitchside.llm.ngram_join import maybe_seen, seen_filter
+from pitchside.llm.shingles import mix
+from pitchside.session import checkpoint_root, scratch_folder
+
+WORDS = 3
+STRENGTH = 3.0           # texts that the shorter form of a run counts for
+UNIT = 1 << 20           # values are summed as whole numbers, so their order does not matter
 ORDER = 4
 SYMBOLS = 40
 CELLS = SYMBOLS ** ORDER
@@ -29,39 +40,70 @@ CALIBRATION_ROWS = 6000
 REJECT_AT = 0.3
 
 
-def _alphabet() -> np.ndarray:
-    """Symbol of each character: 0 ends a word, 1-26 are a-z, other letters share the rest."""
-    out = np.zeros(0x10000, np.int64)
+def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By character: its symbol in the character models, whether it can start or end a word, whether it is a word."""
+    symbol, edge, alone = np.zeros(0x10000, np.int64), np.zeros(0x10000, bool), np.zeros(0x10000, bool)
     for code in range(0x10000):
-        letter = chr(code).lower()[:1]
-        if letter.isalpha():
-            out[code] = ord(letter) - 96 if "a" <= letter <= "z" else 27 + ord(letter) % (SYMBOLS - 27)
-    return out
+        letter = chr(code)
+        symbol[code] = code - 96 if "a" <= letter <= "z" else 27 + code % (SYMBOLS - 27)
+        edge[code] = letter.isalnum()
+    # scripts written without spaces, and all beyond the basic plane
+    for first, last in ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF)):
+        alone[first:last + 1] = True
+    edge[0xFFFF] = alone[0xFFFF] = True
+    return symbol, edge, alone
 
 
-ALPHABET = _alphabet()
+SYMBOL, EDGE, ALONE = _tables()
+SPACE = np.array([chr(c).isspace() for c in range(0x10000)])
+LETTER = np.array([chr(c).isalpha() for c in range(0x10000)])
 
 
-def ngrams(text: str | None) -> np.ndarray:
-    """Cells of the n-grams that end at each letter and at each word's end."""
-    padded = " " * (ORDER - 1) + (text or "") + " "
-    codes = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), "<u4")
-    symbols = ALPHABET[np.minimum(codes, 0xFFFF)]
-    n = len(symbols) - ORDER + 1
-    cell = np.zeros(n, np.int64)
-    for i in range(ORDER):
-        cell = cell * SYMBOLS + symbols[i:i + n]
-    return cell[(symbols[ORDER - 1:] > 0) | (symbols[ORDER - 2:-1] > 0)]
+def words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each word, the cells of all words' character n-grams, and where each word's cells start.
 
-
-def excess(text: str | None, ratio: np.ndarray) -> float:
-    """Mean over a text's words of the log-likelihood ratio beyond ``MARGIN``; 0 without words."""
-    cells = ngrams(text)
-    if not len(cells):
-        return 0.0
-    starts = np.concatenate([[0], np.flatnonzero(cells % SYMBOLS == 0)[:-1] + 1])
-    word = np.add.reduceat(ratio[cells], starts)
-    return float(np.maximum(word - MARGIN, 0).mean())
+    Digits and signs inside a word belong to it; signs around it do not.
+    """
+    codes = np.frombuffer(((text or "").lower() + " ").encode("utf-32-le", "surrogatepass"), "<u4")
+    low = np.minimum(codes, 0xFFFF)
+    edge, space = EDGE[low], SPACE[low]
+    seen = np.cumsum(edge)
+    # edges before a run of non-spaces, and up to its end
+    at = np.arange(len(codes))
+    before = seen[np.maximum.accumulate(np.where(space, at, 0))] * (np.cumsum(space) > 0)
+    upto = seen[np.minimum.accumulate(np.where(space, at, len(codes) - 1)[::-1])[::-1]]
+    kept = np.flatnonzero(~space & (seen > before) & (upto - seen + edge > 0))
+    if not len(kept):
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    codes, low = codes[kept], low[kept]
+    first = np.ones(len(kept), bool)
+    first[1:] = (np.diff(kept) > 1) | ALONE[low[1:]] | ALONE[low[:-1]]
+    starts, word = np.flatnonzero(first), np.cumsum(first) - 1
+    place = np.arange(len(kept)) - starts[word]
+    hashes = mix(np.add.reduceat(mix(codes.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(32))), starts))
+    # numbers and codes are known as whole words only: their characters say nothing
+    letters = np.add.reduceat(LETTER[low].astype(np.int64), starts)
+    length = np.diff(np.append(starts, len(kept)))
+    length = np.where(2 * letters >= length, length, 0)
+    low, word = low[length[word] > 0], word[length[word] > 0]
+    # every word is followed by an end, symbol 0, and what stands before it is not seen
+    begin = np.concatenate([[0], np.cumsum(length + 1)[:-1]])
+    symbols = np.zeros(length.sum() + len(starts), np.int64)
+    symbols[np.arange(len(low)) + word] = SYMBOL[low]
+    place = np.arange(len(symbols)) - np.repeat(begin, length + 1)
+    cells = symbols.copy()
+    for i in range(1, ORDER):
+        cells[i:] += np.where(place[i:] >= i, symbols[:-i], 0) * SYMBOLS ** i
+    return hashes, cells, begin
+
+
+def runs(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the runs of ``length`` words, and of the same runs without their first word."""
+    run = shorter = hashes
+    for n in range(1, length):
+        shorter = run[1:]
+        run = mix(shorter + mix(hashes[:len(shorter)] + np.uint64(n)))
+    return run.view(np.int64), shorter.view(np.int64)
 
 
 def log_ratio(counts: np.ndarray) -> np.ndarray:
@@ -83,14 +125,14 @@ def log_ratio(counts: np.ndarray) -> np.ndarray:
 
 
 def _count(rows: DataFrame) -> np.ndarray:
-    """N-gram counts of shape (2, 2, CELLS) by ``part`` and ``label`` of ``rows`` (text, part, label)."""
+    """Character n-gram counts of shape (2, 2, CELLS) by ``part`` and ``label`` of ``rows`` (text, part, label)."""
     schema = pa.schema([("cell", pa.int64()), ("n", pa.int64())])
 
     def work(batches):
         total, waiting, held = np.zeros(4 * CELLS, np.int64), [], 0
         for batch in slices(batches, 0):
             for text, part, label in zip(*(c.to_pylist() for c in batch.columns)):
-                waiting.append(ngrams(text) + (2 * part + label) * CELLS)
+                waiting.append(words(text)[1] + (2 * part + label) * CELLS)
                 held += len(waiting[-1])
             if held > 1 << 22:
                 total += np.bincount(np.concatenate(waiting), minlength=len(total))
@@ -107,16 +149,109 @@ def _count(rows: DataFrame) -> np.ndarray:
     return out.reshape(2, 2, CELLS)
 
 
-def _scored(texts: DataFrame, ratio: np.ndarray, kept: str) -> DataFrame:
-    """``texts`` (text first, then ``kept`` columns) with the text replaced by its excess."""
-    names = texts.columns[1:]
+def _run_counts(rows: DataFrame, length: int, ratio: np.ndarray | None, toxic: np.ndarray | None, telling: np.ndarray | None) -> DataFrame:
+    """``run, shorter, own, n, n_toxic``: texts of ``rows`` (text, part, label) with each run that can add something.
+
+    ``own`` is what the characters of a single word say.
+    """
+    schema = pa.schema([("run", pa.int64()), ("shorter", pa.int64()), ("own", pa.float64()), ("label", pa.int64())])
 
     def work(batches):
         for batch in slices(batches, 0):
-            value = pa.array([excess(t, ratio) for t in batch.column(0).to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([value, *batch.columns[1:]], names=["excess", *names])
+            found = []
+            for text, label in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+                hashes, cells, starts = words(text)
+                if len(hashes) < length:
+                    continue
+                run, shorter = runs(hashes, length)
+                run, at = np.unique(run, return_index=True)
+                shorter, own = shorter[at], np.zeros(len(run))
+                if length == 1:
+                    own = np.add.reduceat(ratio[cells], starts)[at].astype(np.float64)
+                elif not label:
+                    wanted = maybe_seen(run, toxic) | maybe_seen(shorter, telling)
+                    run, shorter, own = run[wanted], shorter[wanted], own[wanted]
+                found.append((run, shorter, own, np.full(len(run), label)))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], schema=schema)
+
+    return (rows.mapInArrow(work, "run long, shorter long, own double, label long").groupBy("run")
+            .agg(F.min("shorter").alias("shorter"), F.min("own").alias("own"), F.count("*").alias("n"),
+                 F.sum("label").alias("n_toxic")))
+
+
+def _toxic_runs(rows: DataFrame, length: int) -> np.ndarray:
+    """A filter of the runs in toxic texts."""
+    def work(batches):
+        for batch in slices(batches, 0):
+            found = [runs(h, length)[0] for h in (words(t)[0] for t in batch.column(0).to_pylist()) if len(h) >= length]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(found)))], names=["node"])
+
+    return seen_filter(rows.filter("label = 1").mapInArrow(work, "node long"))
+
+
+def _learn_runs(rows: DataFrame, ratio: np.ndarray) -> DataFrame:
+    """``run, adds``: what each run adds to the value of its shorter form, in ``UNIT``, where that is not 0."""
+    n, n_toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    prior = float(np.log((n_toxic + 0.5) / (n - n_toxic + 0.5)))
+    found, known, telling = [], None, None
+    for length in range(1, WORDS + 1):
+        toxic = _toxic_runs(rows, length) if length > 1 else None
+        counts = _run_counts(rows, length, ratio if length == 1 else None, toxic, telling)
+        if known is not None:
+            counts = counts.drop("own").join(known.select(F.col("run").alias("shorter"), F.col("says").alias("own")), "shorter")
+        own = F.greatest(F.lit(-12.0), F.least(F.lit(12.0), "own"))
+        share = (F.col("n_toxic") + STRENGTH / (1 + F.exp(-own - prior))) / (F.col("n") + STRENGTH)
+        says = F.log(share / (1 - share)) - prior
+        known = settled(counts.select("run", "own", says.alias("says")))
+        value = [F.round(F.greatest(F.col(c) - MARGIN, F.lit(0.0)) * UNIT).cast("long") for c in ("says", "own")]
+        found.append(known.select("run", (value[0] - value[1]).alias("adds")).filter("adds <> 0"))
+        if length < WORDS:
+            telling = seen_filter(known.filter(F.col("says") > MARGIN).select(F.col("run").alias("node")))
+    out = found[0]
+    for more in found[1:]:
+        out = out.unionByName(more)
+    return settled(out)
+
+
+def _scored(texts: DataFrame, ratio: np.ndarray, learned: DataFrame, kept: str) -> DataFrame:
+    """``excess`` and the column ``kept`` for each row of ``texts`` (text, kept): the mean value of its words, 0 without words."""
+    wanted = seen_filter(learned.select(F.col("run").alias("node")))
+    numbered = texts.select("text", kept, F.monotonically_increasing_id().alias("row"))
+    kind = numbered.schema[kept].dataType.simpleString()
 
-    return texts.mapInArrow(work, f"excess double{', ' if kept else ''}{kept}")
+    def work(batches):
+        for batch in slices(batches, 0):
+            rows, run, times, base, size = [], [], [], [], []
+            for i, text in enumerate(batch.column(0).to_pylist()):
+                hashes, cells, starts = words(text)
+                own = np.add.reduceat(ratio[cells], starts).astype(np.float64) if len(hashes) else np.zeros(0)
+                base.append(int(np.round(np.maximum(own - MARGIN, 0) * UNIT).sum()))
+                size.append(len(hashes))
+                for length in range(1, min(WORDS, len(hashes)) + 1):
+                    found = runs(hashes, length)[0]
+                    found, n = np.unique(found[maybe_seen(found, wanted)], return_counts=True)
+                    rows.append(np.full(len(found), i))
+                    run.append(found)
+                    times.append(n)
+            at = np.concatenate([np.arange(len(batch)), *rows]).astype(np.int64)
+            rest = len(at) - len(batch)
+            number = batch.column(2).take(pa.array(at))
+            # each text also has a row of its own, under an id that no run has and that spreads evenly
+            own_id = mix(batch.column(2).to_numpy().astype(np.uint64) + np.uint64(1 << 63)).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [number, pa.array(np.concatenate([own_id, *run]).astype(np.int64)),
+                 pa.array(np.concatenate([np.zeros(len(batch)), *times]).astype(np.int64)),
+                 pa.array(base + [0] * rest, pa.int64()), pa.array(size + [0] * rest, pa.int64()),
+                 batch.column(1).take(pa.array([*range(len(batch)), *[None] * rest], pa.int64()))],
+                names=["row", "run", "times", "base", "size", "kept"])
+
+    parts = numbered.mapInArrow(work, f"row long, run long, times long, base long, size long, kept {kind}")
+    value = F.sum(F.col("base") + F.col("times") * F.coalesce("adds", F.lit(0)))
+    return (parts.join(learned, "run", "left").groupBy("row")
+            .agg(value.alias("value"), F.sum("size").alias("size"), F.first("kept", ignorenulls=True).alias(kept))
+            .select((F.greatest("value", F.lit(0)) / F.greatest("size", F.lit(1)) / UNIT).alias("excess"), kept))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -130,32 +265,33 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 class Model:
-    """A fitted scorer: per-cell log-likelihood ratios and the calibration of their excess."""
+    """A fitted scorer: what characters and runs of words say, and the calibration of their excess."""
 
-    def __init__(self, ratio: np.ndarray, slope: float, intercept: float):
-        self.ratio, self.slope, self.intercept = ratio, slope, intercept
+    def __init__(self, ratio: np.ndarray, learned: DataFrame, slope: float, intercept: float):
+        self.ratio, self.learned, self.slope, self.intercept = ratio, learned, slope, intercept
 
     def probability(self, excess_column: Column) -> Column:
         return 1 / (1 + F.exp(-(F.log(excess_column + 0.01) * self.slope + self.intercept)))
 
     def score(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """``doc_id, score`` for every row; null and empty texts have no words and score lowest."""
-        kept = docs.select(F.col(text), F.col(doc_id).alias("doc_id"))
-        scored = _scored(kept, self.ratio, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}")
+        scored = _scored(docs.select(F.col(text).alias("text"), F.col(doc_id).alias("doc_id")), self.ratio, self.learned, "doc_id")
         return scored.select("doc_id", self.probability(F.col("excess")).alias("score"))
 
-
     def keep_ordinary(self, docs: DataFrame, text: str = "text", below: float = REJECT_AT) -> DataFrame:
-        """The rows of ``docs``, all columns kept, that score lower than ``below``."""
-        at, ratio, slope, intercept = docs.columns.index(text), self.ratio, self.slope, self.intercept
+        """The rows of ``docs``, all columns kept, that score lower than ``below``.
 
-        def work(batches):
-            for batch in slices(batches, at):
-                value = np.array([excess(t, ratio) for t in batch.column(at).to_pylist()])
-                score = 1 / (1 + np.exp(-(np.log(value + 0.01) * slope + intercept)))
-                yield batch.filter(pa.array(score < below))
+        Equal texts score the same, so rejected ones are known by two hashes.
+        """
+        def key(column):
+            return F.struct(F.xxhash64(column).alias("a"), F.hash(column).alias("b"))
 
-        return docs.mapInArrow(work, docs.schema)
+        path = scratch_folder(docs.sparkSession, "rejected")
+        with short_lived_shuffles(docs.sparkSession):
+            (self.score(docs.select(key(F.col(text)).alias("key"), F.col(text).alias("text")), "key", "text")
+             .filter(F.col("score") >= below).select("doc_id.a", "doc_id.b").distinct().write.parquet(path))
+        rejected = docs.sparkSession.read.schema("a long, b int").parquet(path)
+        return docs.join(rejected, (F.xxhash64(docs[text]) == rejected["a"]) & (F.hash(docs[text]) == rejected["b"]), "left_anti")
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> Model:
@@ -170,12 +306,19 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
              .groupBy(F.col(doc_id).alias("id")).agg(F.max(label).cast("int").alias("label"))
              .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(2)).cast("int")))
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    # labels grow with the corpus, so they are never broadcast
-    counts = _count(texts.join(marks.hint("merge"), "id").select("text", "part", "label"))
-    ratio = log_ratio(counts.sum(axis=0))
-    sample = marks.filter("part = 1").orderBy(F.xxhash64(F.col("id"), F.lit(1))).limit(CALIBRATION_ROWS)
-    held = texts.join(F.broadcast(sample), "id").select("text", "label")
-    seen = _scored(held, log_ratio(counts[0]), "label int").toPandas()
+    # labels grow with the corpus, so they are never broadcast; the texts are read many times
+    checkpoint_root(docs.sparkSession)
+    path = scratch_folder(docs.sparkSession, "labelled")
+    with short_lived_shuffles(docs.sparkSession):
+        texts.join(marks.hint("merge"), "id").select("text", "part", "label", F.xxhash64("id", F.lit(1)).alias("rank")).write.parquet(path)
+    stored = docs.sparkSession.read.schema("text string, part int, label int, rank long").parquet(path)
+    rows = stored.select("text", "part", "label")
+    counts = _count(rows)
+    held = stored.filter("part = 1").orderBy("rank").limit(CALIBRATION_ROWS).select("text", "label")
+    half, ratio = log_ratio(counts[0]), log_ratio(counts.sum(axis=0))
+    del counts  # the largest arrays of the driver
+    seen = _scored(held, half, _learn_runs(rows.filter("part = 0"), half), "label").toPandas()
+    learned = _learn_runs(rows, ratio)
     if seen.label.nunique() < 2:
-        return Model(ratio, 0.0, -3.0)
-    return Model(ratio, *_logistic(np.log(seen.excess.to_numpy() + 0.01), seen.label.to_numpy(np.float64)))
+        return Model(ratio, learned, 0.0, -3.0)
+    return Model(ratio, learned, *_logistic(np.log(seen.excess.to_numpy() + 0.01), seen.label.to_numpy(np.float64)))

@@ -155,6 +155,28 @@ def test_toxicity_on_held_out_rows(spark, docs, none):
     assert toxicity.fit(none, texts).score(docs).filter("score >= 0.3").count() == 0
 
 
+def test_toxicity_of_ordinary_words_in_toxic_runs_and_of_disguised_words(spark):
+    # made up for the test: both classes use the same words, only "stone the river" is a threat
+    rng, plain = random.Random(4), ["river", "stone", "garden", "letter", "window", "morning", "the"]
+    rows = []
+    for i in range(900):
+        text = [rng.choice(plain) for _ in range(30)]
+        text = " ".join(text).replace("stone the river", "stone the garden")
+        kind = i % 6
+        rows.append((i, text + {0: " and stone the river", 1: " and z0rg*l"}.get(kind, " and river the stone"), int(kind < 2)))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(texts.filter("doc_id < 600"), texts.select("doc_id", "toxic"))
+    scored = model.score(texts.filter("doc_id >= 600")).collect()
+    assert np.mean([(r.score >= 0.3) == (r.doc_id % 6 < 2) for r in scored]) > 0.97
+
+
+def test_words_of_any_script():
+    def n_same(a, b):
+        return len(set(toxicity.words(a)[0]) & set(toxicity.words(b)[0]))
+    assert n_same("Hello, (world)!", "hello world") == 2 and n_same("\u6f22\u5b57", "\u5b57") == 1
+    assert n_same("\u043a\u043e\u0442", "\u0447\u043e\u0442") == 0 and not len(toxicity.words(" -- ")[0])
+
+
 def _groups(rows, length, least):
     sets = []
     for _, text in rows:
