@@ -1,9 +1,11 @@
 """Order MinHash fingerprints: signatures that react to the order of words, not only to their set.
 
-A text's k-mers (runs of ``K`` space-separated words; the last ones are
-shorter) are numbered by occurrence, so a repeated k-mer counts each time.
-Every occurrence gets one hash, whose top bits choose one of ``SLOTS`` slots.
-A slot keeps the ``KEEP`` smallest hashes, puts them back into text order and
+A text's k-mers (runs of ``K`` space-separated words, or of characters where
+spaces are rare; the last ones are shorter) are numbered by occurrence, so a
+repeated k-mer counts each time.  Every occurrence gets one hash, whose top bits
+choose one of ``SLOTS`` slots.  Each slot ranks all k-mers: first those that chose
+it, then the others by a hash of their own for that slot, which only short texts
+need.  A slot keeps the ``KEEP`` first ones, puts them back into text order and
 hashes that tuple.  Two texts agree in a slot only if the same k-mers were
 smallest and stand in the same order, which falls with edit distance.
 
@@ -22,6 +24,7 @@ K = 3
 KEEP = 2
 SLOTS = 64
 PLACE_BITS = 28          # a k-mer's place in the text, kept beside its hash in one long
+LONG_WORD = 12           # characters a word on average, above which a text is taken by characters
 LOWEST = -(1 << 63)
 
 
@@ -38,13 +41,13 @@ def _slot(x: Column) -> Column:
 
 
 def add_signature(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name``: one long per used slot (slot number above 26 bits of tuple hash), in slot order.
+    """Add ``name``: one long per slot (slot number above 26 bits of tuple hash), in slot order.
 
     Null counts as the empty text, which has one k-mer: the empty word.
-    Equal texts get equal signatures.  A text without spaces is one k-mer.
+    Equal texts get equal signatures.
     """
-    w, s, o, t = (f"_{name}_{x}" for x in ("words", "sorted", "numbered", "least"))
-    words, kmers, numbered, least = map(F.col, (w, s, o, t))
+    w, s, o, t, u = (f"_{name}_{x}" for x in ("words", "sorted", "numbered", "least", "full"))
+    words, kmers, numbered, least, full = map(F.col, (w, s, o, t, u))
 
     def packed(word, i):
         following = [F.get(words, i + j) for j in range(1, K)]
@@ -59,23 +62,38 @@ def add_signature(df: DataFrame, text: str, name: str) -> DataFrame:
         again = F.shiftleft(F.xxhash64(_kmer(x), earlier), PLACE_BITS) + _place(x)
         return F.when(_kmer(F.get(kmers, i - 1)) == _kmer(x), again).otherwise(x)
 
-    def tuple_hash(x, i):
-        same = F.filter(F.slice(least, i + 1, KEEP), lambda y: _slot(y) == _slot(x))
-        in_order = F.sort_array(F.transform(same, lambda y: F.struct(_place(y).alias("at"), _kmer(y).alias("kmer"))))
+    def tuple_hash(slot, members):
+        in_order = F.sort_array(F.transform(members, lambda y: F.struct(_place(y).alias("at"), _kmer(y).alias("kmer"))))
         value = F.xxhash64(F.transform(in_order, lambda y: y["kmer"])).bitwiseAND(F.lit((1 << 26) - 1))
-        head = F.pmod(_slot(x), F.lit(SLOTS)) * (1 << 26) + value
-        return F.when(_slot(F.get(least, i - 1)).eqNullSafe(_slot(x)), F.lit(None)).otherwise(head)
-
-    return (df.withColumn(w, F.split(F.coalesce(F.col(text), F.lit("")), " "))
+        return F.pmod(slot, F.lit(SLOTS)) * (1 << 26) + value
+
+    def full_slot(x, i):
+        # the first of a slot's KEEP members speaks for it
+        starts = ~_slot(F.get(least, i - 1)).eqNullSafe(_slot(x)) & _slot(F.get(least, i + KEEP - 1)).eqNullSafe(_slot(x))
+        return F.when(starts, tuple_hash(_slot(x), F.slice(least, i + 1, KEEP)))
+
+    def filled_slot(slot):
+        ranked = F.sort_array(F.transform(numbered, lambda x: F.struct(
+            (_slot(x) != slot).alias("other"),
+            F.when(_slot(x) == slot, _kmer(x)).otherwise(F.xxhash64(_kmer(x), slot)).alias("rank"), x.alias("x"))))
+        return tuple_hash(slot, F.transform(F.slice(ranked, 1, KEEP), lambda y: y["x"]))
+
+    every = F.sequence(F.lit(-SLOTS // 2).cast("long"), F.lit(SLOTS // 2 - 1).cast("long"))
+    lacking = F.filter(every, lambda v: ~F.exists(full, lambda y: F.shiftright(y, 26) == F.pmod(v, F.lit(SLOTS))))
+    value = F.coalesce(F.col(text), F.lit(""))
+    by_word = F.split(value, " ")
+    return (df.withColumn(w, F.when(F.length(value) > LONG_WORD * F.size(by_word), F.split(value, "")).otherwise(by_word))
             .withColumn(s, F.sort_array(F.transform(words, packed)))
             .withColumn(o, F.sort_array(F.transform(kmers, number_repeat)))
             .withColumn(t, F.filter(numbered, lambda x, i: ~_slot(F.get(numbered, i - KEEP)).eqNullSafe(_slot(x))))
-            .withColumn(name, F.array_compact(F.transform(least, tuple_hash)))
-            .drop(w, s, o, t))
+            .withColumn(u, F.array_compact(F.transform(least, full_slot)))
+            .withColumn(name, F.when(F.size(full) == SLOTS, F.sort_array(full)).otherwise(
+                F.sort_array(F.concat(full, F.transform(lacking, filled_slot)))))
+            .drop(w, s, o, t, u))
 
 
 def fingerprint(signature: Column) -> Column:
-    """A signature as text: eight hexadecimal digits per used slot."""
+    """A signature as text: eight hexadecimal digits per slot."""
     return F.array_join(F.transform(signature, lambda x: F.lpad(F.hex(x), 8, "0")), "")
 
 

@@ -64,6 +64,16 @@ def test_fingerprints_react_to_order_and_number_repeats(spark):
     assert a != c
 
 
+def test_fingerprints_of_short_texts_and_of_texts_without_spaces(spark):
+    words, signs = [f"w{i}" for i in range(40)], [chr(0x4E00 + 7 * i) for i in range(200)]
+    moved = sum(([*words[i:i + 5]] for i in range(35, -1, -5)), [])
+    texts = [" ".join(words), " ".join(moved), "".join(signs), "".join(signs[:150] + signs[:50])]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    a, b, c, d = (set(r.s) for r in order_minhash.add_signature(df, "text", "s").orderBy("i").collect())
+    assert len(a) == len(b) == order_minhash.SLOTS and len(a & b) < 0.4 * len(a)
+    assert len(c & d) > 0.3 * len(c)
+
+
 def test_encoder_equals_library():
     rng = random.Random(1)
     parts = list("ab'sre  \n\t\x1c\x85\xa0 .,!é́İΣσ漢1234<|>Éß") + ["'ll", "<|endoftext|>", "\r\n", "word"]
