@@ -7,12 +7,15 @@ the cluster's checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pitchside.llm import (balanced_sharding, decontamination, harmonic_packing, html_text, ngram_join, order_minhash,
-                           page_archive, private_data, token_files, toxicity)
+                           page_archive, private_data, token_counts, token_files, toxicity, vector_codes, whitening)
 from pitchside.llm.batches import table
 from pitchside.llm.tokens import vocabulary
+from pitchside.llm.vectors import fixed_point
 from pitchside.session import scratch_folder
 
 
@@ -104,3 +107,35 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         page_archive.base32(F.sha1("payload")).alias("payload_digest"))
     return page_archive.read_headers(spark, path).join(stored, "digest").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding on the 32 strongest components of all embeddings, scaled to variance one.
+
+    ``deviation`` is null where it does not fit into 64 bits, which takes
+    hundreds of millions of rows.
+    """
+    points = fixed_point(table(spark, root, "embeddings").select("vec_id", "embedding"), "embedding", "x", 64, 1_000_000)
+    return whitening.whiten(points.drop("embedding"), "x", most=32).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def text_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than 512 tokens."""
+    counted = table(spark, root, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.n_tokens("text", vocabulary("byte_bpe_50k.json")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Four bytes for each embedding, with its error and the error of all embeddings of its label."""
+    points = fixed_point(table(spark, root, "embeddings").select("vec_id", "label", "embedding"), "embedding", "x", 1024)
+    coded, books = vector_codes.compress(points.drop("embedding"), "vec_id", "x")
+    entries = ",".join(map(str, books.ravel().tolist()))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    hexed = F.lower(F.hex("codes"))
+    # every second byte: 256 entries leave the high byte of each code empty
+    code = F.concat(*[F.substring(hexed, 4 * part + 1, 2) for part in range(vector_codes.PARTS)])
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
