@@ -10,12 +10,12 @@ id map is passed back in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from pitchside.functions.columns import first_by, last_by, to_json_keep_nulls, utc_before
 from pitchside.functions.ordering import assign_keys, with_keys
 from pitchside.operators.feed import (
-    COMPETITION_ORDER, FEED_ORDER, accepted_competitions, accepted_players, check_players,
+    COMPETITION_ORDER, FEED_ORDER, accepted_competitions, accepted_players, check_competitions, check_players,
     normalize_competitions, normalize_players)
 
 PLAYER_COLUMNS = [
@@ -100,6 +100,47 @@ def teams_from_competitions(competitions: DataFrame) -> DataFrame:
             .select("source_team_id", "r.team_name", "r.source_competition_id"))
 
 
+def merge_teams(known: DataFrame | None, listed: DataFrame, competitions: DataFrame) -> DataFrame:
+    """The teams table after a merge by ``source_team_id``; teams no longer listed stay, but inactive."""
+    teams = (with_keys(listed, ["source_team_id"], "team_id")
+             .join(competitions.select("source_competition_id", "competition_id"), "source_competition_id", "left")
+             .withColumn("is_active", F.lit(True)))
+    if known is None:
+        return teams
+    gone = known.join(teams.select("source_team_id"), "source_team_id", "left_anti")
+    return teams.unionByName(gone.withColumn("is_active", F.lit(False)))
+
+
+def competition_landings(feed: DataFrame) -> DataFrame:
+    """One audit row per competition landing.
+
+    Inserted records are an id's first accepted record over all landings; any
+    other accepted record is an update, whether it changes anything or not.
+    """
+    checked = check_competitions(feed).withColumn("failed", F.size("errors") > 0)
+    first = (checked.filter("not failed").groupBy("source_competition_id").agg(first_by(COMPETITION_ORDER, [], "f"))
+             .select("f.*").groupBy("feed_run").agg(F.count(F.lit(1)).alias("first")))
+    counts = checked.groupBy("feed_run").agg(
+        F.count(F.lit(1)).cast("int").alias("records_fetched"), F.count_if("failed").cast("int").alias("records_failed"),
+        F.min("landed_at").alias("started_at"), F.max("landed_at").alias("completed_at"))
+    place = F.row_number().over(Window.partitionBy("feed_run").orderBy("array_pos"))
+    sample = (checked.filter("failed").select(*COMPETITION_ORDER, place.alias("place")).filter("place <= 10")
+              .groupBy("feed_run").agg(F.sort_array(F.collect_list("array_pos")).alias("failed_sample")))
+    inserted = F.coalesce("first", F.lit(0)).cast("int")
+    return (counts.join(first, "feed_run", "left").join(sample, "feed_run", "left")
+            .select("feed_run", F.lit("competitions").alias("sync_type"), F.lit("completed").alias("status"),
+                    "records_fetched", inserted.alias("records_inserted"),
+                    (F.col("records_fetched") - F.col("records_failed") - inserted).alias("records_updated"),
+                    "records_failed", "started_at", "completed_at",
+                    whole_seconds("started_at", "completed_at").alias("duration_seconds"),
+                    F.coalesce("failed_sample", F.array().cast("array<int>")).alias("failed_sample")))
+
+
+def whole_seconds(start: str, end: str) -> Column:
+    """Whole seconds from one timestamp to another, rounded down."""
+    return F.floor((F.unix_micros(end) - F.unix_micros(start)) / 1_000_000).cast("int")
+
+
 # ------------------------------------------------------------------ players
 
 def player_records(scope: DataFrame) -> DataFrame:

@@ -101,18 +101,6 @@ def players_in_top_tiers(spark, root, max_tier: int = 3):
                 "competition_name_mapped")
 
 
-def test_ingest_sample(spark, root, max_records: int | None = 100, out: str | None = None):
-    """The trial-run sample, loaded as the full ingest would load it into a separate target."""
-    from pitchside.plans.registry_paths import source_warehouse
-    from pitchside.sources.store import WarehouseStore
-    sample = fd.test_ingest_sample(scope(spark, root), max_records)
-    target = WarehouseStore(spark, out or f"{source_warehouse(spark, root)}/trial_run")
-    target.publish("players", wh.players_table(sample.drop("ingest_rank"),
-                                               competition_table(spark, root)))
-    return sample.select("ingest_rank", "sync_run", "page_offset", "page_pos", "source_player_id",
-                         "name", "rating")
-
-
 # ---------------------------------------------------------- warehouse views
 
 def teams_from_competitions(spark, root):
@@ -139,10 +127,6 @@ def sync_run_audit(spark, root):
     return wh.sync_run_audit(scope(spark, root), read_table(spark, root, "feed_pages"))
 
 
-def purge_old_history(spark, root, as_of: str = "2026-01-08 00:00:00", months: int = 6):
-    return wh.purge_history(change_rows(spark, root), as_of, months)
-
-
 def insert_missing_players(spark, root, first_batch_run: int = 2, out: str | None = None):
     """Add later runs' new players to the warehouse of the runs before ``first_batch_run``, as a new snapshot."""
     from pitchside.plans.registry_paths import source_warehouse
@@ -178,57 +162,6 @@ def table_counts(spark, root):
     })
 
 
-def cascade_deletes(spark, root):
-    """Apply the deletions implied by the latest landings to the dependent tables.
-
-    Parents the vendor no longer lists are deleted: competitions missing
-    from the latest competition landing, countries none of that landing's
-    records name, and players missing from the latest player run.  Deleting
-    a country nulls ``country_id`` on its competitions; deleting a
-    competition removes its teams and nulls ``competition_id`` on the
-    players; deleting a player removes its history rows.  Returns one row per
-    dependent table with its row count before and after and the number of
-    NULL references left.
-    """
-    feed = read_table(spark, root, "competition_feed")
-    records = scope(spark, root)
-    comps = competition_table(spark, root)
-    players = player_table(spark, root)
-    history = change_rows(spark, root)
-    teams = wh.teams_from_competitions(comps).join(
-        comps.select("source_competition_id", "competition_id"), "source_competition_id", "left")
-
-    latest_feed = feed.join(feed.agg(F.max("feed_run").alias("feed_run")), "feed_run")
-    latest_run = records.join(records.agg(F.max("sync_run").alias("sync_run")), "sync_run")
-    gone_comps = comps.join(latest_feed.select("source_competition_id"), "source_competition_id",
-                            "left_anti")
-    gone_countries = country_table(spark, root).join(
-        latest_feed.select("source_country_id"), "source_country_id", "left_anti")
-    gone_players = players.join(latest_run.select("source_player_id"), "source_player_id",
-                                "left_anti")
-
-    kept_comps = comps.join(gone_comps.select("competition_id"), "competition_id", "left_anti")
-    new_comps = wh.apply_deletes(kept_comps, gone_countries, "country_id", "set_null")
-    new_teams = wh.apply_deletes(teams, gone_comps, "competition_id", "cascade")
-    kept_players = players.join(gone_players.select("player_id"), "player_id", "left_anti")
-    new_players = wh.apply_deletes(kept_players, gone_comps, "competition_id", "set_null")
-    new_history = wh.apply_deletes(history, gone_players, "source_player_id", "cascade")
-
-    def summary(name, before, after, ref):
-        tagged = (before.select(F.lit(False).alias("_after"), F.lit(False).alias("_null"))
-                  .unionByName(after.select(F.lit(True).alias("_after"),
-                                            F.col(ref).isNull().alias("_null"))))
-        return tagged.agg(F.count_if(~F.col("_after")).alias("rows_before"),
-                          F.count_if(F.col("_after")).alias("rows_after"),
-                          F.count_if(F.col("_after") & F.col("_null")).alias("null_refs")) \
-            .select(F.lit(name).alias("table_name"), "rows_before", "rows_after", "null_refs")
-
-    out = summary("competitions", comps, new_comps, "country_id")
-    out = out.unionByName(summary("teams", teams, new_teams, "competition_id"))
-    out = out.unionByName(summary("players", players, new_players, "competition_id"))
-    return out.unionByName(summary("player_history", history, new_history, "source_player_id"))
-
-
 # -------------------------------------------------------------- scouting
 
 def active_competitions(spark, root):
