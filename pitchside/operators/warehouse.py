@@ -251,19 +251,19 @@ def purge_history(history: DataFrame, as_of, months: int = 6) -> DataFrame:
 
 # ------------------------------------------------------------------- audit
 
-def sync_run_audit(scope: DataFrame, feed_pages: DataFrame) -> DataFrame:
-    """One audit row per player feed run.
+COUNTS = ["records_fetched", "records_inserted", "records_updated", "records_failed"]
+
 
-    ``scope`` holds the in-scope records, optionally already checked (with
-    their ``errors``).
+def run_figures(checked: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Counts and the first ten failures of checked in-scope records, per run or finer.
 
     Inserted records are a player's first accepted record over all runs; any
     other accepted record is an update.  The failure sample takes the first
     ten rejected records per page, then the first ten of those per run, so no
     task ever holds more than one page of a run.
     """
-    checked = (scope if "errors" in scope.columns else check_players(scope)) \
-        .withColumn("failed", F.size("errors") > 0)
+    by = by or ["sync_run"]
+    checked = checked.withColumn("failed", F.size("errors") > 0)
     first_ok = (checked.filter(~F.col("failed"))
                 .groupBy("source_player_id")
                 .agg(first_by(FEED_ORDER, [], "f"))
@@ -273,39 +273,41 @@ def sync_run_audit(scope: DataFrame, feed_pages: DataFrame) -> DataFrame:
                .withColumn("is_insert", ~F.col("failed") & (F.col("sync_run") == F.col("_fr"))
                            & (F.col("page_offset") == F.col("_fo"))
                            & (F.col("page_pos") == F.col("_fp"))))
-    counts = flagged.groupBy("sync_run").agg(
+    counts = flagged.groupBy(*by).agg(
         F.count(F.lit(1)).cast("int").alias("records_fetched"),
         F.count_if(F.coalesce(F.col("is_insert"), F.lit(False))).cast("int").alias("records_inserted"),
         F.count_if(~F.col("failed") & ~F.coalesce(F.col("is_insert"), F.lit(False)))
         .cast("int").alias("records_updated"),
         F.count_if("failed").cast("int").alias("records_failed"))
 
-    failed = checked.filter("failed").select(*FEED_ORDER, "ingest_seq")
+    failed = checked.filter("failed").select(*dict.fromkeys(by + FEED_ORDER), "ingest_seq")
     per_page = failed.withColumn("_r", F.row_number().over(
-        Window.partitionBy("sync_run", "page_offset").orderBy("page_pos"))).filter("_r <= 10")
+        Window.partitionBy(*by, "page_offset").orderBy("page_pos"))).filter("_r <= 10")
     per_run = per_page.withColumn("_r", F.row_number().over(
-        Window.partitionBy("sync_run").orderBy("page_offset", "page_pos"))).filter("_r <= 10")
-    sample = per_run.groupBy("sync_run").agg(
-        F.sort_array(F.collect_list("ingest_seq")).alias("failed_sample"))
+        Window.partitionBy(*by).orderBy("page_offset", "page_pos"))).filter("_r <= 10")
+    sample = per_run.groupBy(*by).agg(F.sort_array(F.collect_list("ingest_seq")).alias("failed_sample"))
+    return counts.join(sample, by, "left")
 
+
+def audit_rows(figures: DataFrame, feed_pages: DataFrame) -> DataFrame:
+    """One audit row per run with a page, from its figures and the landing times of its pages."""
     cuts = (feed_pages.filter(F.col("status") != "ok")
             .groupBy("sync_run").agg(F.min("page_offset").alias("_cut")))
     timing = (feed_pages.join(cuts, "sync_run", "left").groupBy("sync_run").agg(
         F.min("landed_at").alias("started_at"),
         F.max(F.when(F.col("_cut").isNull() | (F.col("page_offset") <= F.col("_cut")),
                      F.col("landed_at"))).alias("completed_at")))
-    zero = F.lit(0).cast("int")
-    return (timing.join(counts, "sync_run", "left").join(sample, "sync_run", "left")
-            .select(
-                "sync_run", F.lit("players").alias("sync_type"), F.lit("completed").alias("status"),
-                F.coalesce("records_fetched", zero).alias("records_fetched"),
-                F.coalesce("records_inserted", zero).alias("records_inserted"),
-                F.coalesce("records_updated", zero).alias("records_updated"),
-                F.coalesce("records_failed", zero).alias("records_failed"),
-                "started_at", "completed_at",
-                F.floor(F.col("completed_at").cast("double") - F.col("started_at").cast("double"))
-                .cast("int").alias("duration_seconds"),
-                F.coalesce("failed_sample", F.array().cast("array<bigint>")).alias("failed_sample")))
+    return (timing.join(figures, "sync_run", "left")
+            .select("sync_run", F.lit("players").alias("sync_type"), F.lit("completed").alias("status"),
+                    *[F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in COUNTS],
+                    "started_at", "completed_at",
+                    whole_seconds("started_at", "completed_at").alias("duration_seconds"),
+                    F.coalesce("failed_sample", F.array().cast("array<bigint>")).alias("failed_sample")))
+
+
+def sync_run_audit(scope: DataFrame, feed_pages: DataFrame) -> DataFrame:
+    """One audit row per player feed run; ``scope`` holds the in-scope records, checked or not."""
+    return audit_rows(run_figures(scope if "errors" in scope.columns else check_players(scope)), feed_pages)
 
 
 # --------------------------------------------------------------- merges

@@ -158,6 +158,8 @@ class WarehouseStore:
         known = self._log().get(table)
         version = 1 if known is None else known.version + 1
         path, schema = self.path(table, version), df.schema.json()
+        if by is not None:   # few files per partition, and several tasks for a large one
+            df = df.hint("rebalance", by)
         # "static": a half-written version of an earlier job goes as a whole
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if by is None:
