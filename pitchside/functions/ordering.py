@@ -102,35 +102,3 @@ def assign_keys(keys: DataFrame, key_cols: list[str], id_col: str,
     """Surrogate ids for the distinct ``key_cols`` of ``keys`` (see ``with_keys``)."""
     distinct = keys.select(*key_cols).dropDuplicates()
     return with_keys(distinct, key_cols, id_col, existing, buckets)
-
-
-def blocked_sequence(df: DataFrame, group_cols: list[str], block_cols: list, inner_order: list,
-                     name: str, unique_on: list[str] | None = None) -> DataFrame:
-    """Number rows 1, 2, ... within each group in (block, inner) order, one block at a time.
-
-    Rows are numbered inside each (group, block) by a window that only ever
-    holds one block; each block's offset is the running row count of the
-    blocks before it in the group, a window over one row per block.  So a
-    group of any size is split into bounded pieces, and the numbers are the
-    same as one ``row_number`` over the whole group.  Block columns must not
-    be NULL.  With ``unique_on``, a row equal on those columns to the row
-    before it (a copy, which sorts next to its original) is dropped inside
-    the same window, so de-duplication costs no extra shuffle.
-    """
-    blocks = [F.col(c) if isinstance(c, str) else c for c in block_cols]
-    block_names = [f"_b{i}" for i in range(len(blocks))]
-    tagged = df.select("*", *[b.alias(n) for b, n in zip(blocks, block_names)])
-    inner = Window.partitionBy(*group_cols, *block_names).orderBy(*_sort_cols(inner_order))
-    if unique_on:
-        key = F.struct(*unique_on)
-        tagged = (tagged.withColumn("_copy", F.coalesce(key == F.lag(key).over(inner), F.lit(False)))
-                  .filter(~F.col("_copy")).drop("_copy"))
-    tagged = tagged.withColumn("_in_block", F.row_number().over(inner))
-    sizes = tagged.groupBy(*group_cols, *block_names).agg(F.count(F.lit(1)).alias("_size"))
-    before = (Window.partitionBy(*group_cols).orderBy(*block_names)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select(*group_cols, *block_names,
-                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return (tagged.join(offsets, group_cols + block_names)
-            .withColumn(name, (F.col("_offset") + F.col("_in_block")).cast("int"))
-            .drop("_in_block", "_offset", *block_names))

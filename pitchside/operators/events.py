@@ -1,19 +1,18 @@
 """Match event analytics for every match at once.
 
-Events are numbered in bounded blocks (a minute of a match, or a range of
-file positions) plus block offsets, and an event meets its predecessor
-through an equi-join on (match, number - 1), so no task ever holds a whole
-match.  The remaining windows run over one team's shots in one match or
-over one row per (match, team).  Lookups between events and line-ups are
+A match has a few thousand events, so numbering them and finding each one's
+predecessor are windows over one match: one scan and one shuffle, whatever the
+number of matches.  The other windows run over one team's shots in one match
+or over one row per (match, team).  Lookups between events and line-ups are
 equi-joins on (match_id, player_id).
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pitchside.functions.columns import decode_number_list, python_literal_to_json
-from pitchside.functions.ordering import blocked_sequence
 
 EVENT_KEY = ["match_id", "file_seq"]
 
@@ -46,33 +45,29 @@ def events_once(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(EVENT_KEY)
 
 
-FILE_BLOCK = 4096
+def _in_order(events: DataFrame, order: str = "match") -> tuple[DataFrame, Window]:
+    """Events once per delivery, and the window of their match in ``match`` or ``file`` order.
 
-
-def _blocks(order: str):
-    """Block columns, order inside a block, and a sortable struct of that order."""
-    if order == "match":
-        return (["period", "minute"], [F.col("second").asc_nulls_last(), F.col("file_seq")],
-                F.struct(F.coalesce("second", F.lit(_LAST_SECOND)), "file_seq"))
-    if order == "file":
-        return ([F.floor(F.col("file_seq") / FILE_BLOCK)], [F.col("file_seq")],
-                F.struct("file_seq"))
-    raise ValueError(f"order must be 'file' or 'match', not {order!r}")
+    Copies of a delivered event stand side by side in either order, so they
+    are dropped inside the same window.
+    """
+    keys = {"match": match_order(), "file": [F.col("file_seq")]}
+    if order not in keys:
+        raise ValueError(f"order must be 'file' or 'match', not {order!r}")
+    w = Window.partitionBy("match_id").orderBy(*keys[order])
+    copy = F.col("file_seq").eqNullSafe(F.lag("file_seq").over(w))
+    return events.withColumn("_copy", copy).filter(~F.col("_copy")).drop("_copy"), w
 
 
 def ordered_events(events: DataFrame) -> DataFrame:
     """Events once per delivery, numbered in match order, with match time and locations.
 
     ``event_seq`` orders a match by period, minute, second (NULL last), then
-    file position.  ``time`` ignores the period.  Numbering (and dropping
-    copies of a delivered event) runs per (match, period, minute) block plus
-    block offsets, so no task ever holds a whole match.
+    file position.  ``time`` ignores the period.
     """
-    blocks, inner, _ = _blocks("match")
-    numbered = blocked_sequence(events, ["match_id"], blocks, inner, "event_seq",
-                                unique_on=["file_seq"])
-    return numbered.select(
-        "match_id", "file_seq", "event_seq",
+    once, w = _in_order(events)
+    return once.select(
+        "match_id", "file_seq", F.row_number().over(w).alias("event_seq"),
         "period", "minute", "second", match_time().alias("time"),
         "type", "team_id", "team", "player_id", "player", "possession_team",
         "pass_recipient_id", "pass_outcome",
@@ -80,41 +75,77 @@ def ordered_events(events: DataFrame) -> DataFrame:
         "obv_total_net", "shot_xg", "shot_type", "shot_outcome", "received_at", "tactics")
 
 
+def _possession_starts(events: DataFrame, order: str) -> tuple[DataFrame, Window]:
+    """Events with ``starts``: whether each opens a run of equal ``possession_team``, NULL being a value."""
+    once, w = _in_order(events, order)
+    same = F.col("possession_team").eqNullSafe(F.lag("possession_team").over(w)) & (F.row_number().over(w) > 1)
+    return once.withColumn("starts", ~same), w
+
+
 def possession_counts(events: DataFrame, order: str = "file") -> DataFrame:
     """Possessions per team and match: runs of equal ``possession_team``.
 
     ``order`` is ``file`` (delivery order, ``file_seq``) or ``match`` (match
     order, as ``event_seq``).  A NULL team breaks a run but is not counted.
-    Events are split into bounded blocks (a minute of the match, or 4,096
-    file positions).  Inside a block one window drops copies and finds each
-    event's predecessor; the first event of a block takes the last team of
-    the block before it, from a window over one row per block.
     """
-    block_cols, inner, sortable = _blocks(order)
-    names = [f"_b{i}" for i in range(len(block_cols))]
-    tagged = events.select("match_id", "file_seq", "period", "minute", "second",
-                           "possession_team",
-                           *[(F.col(b) if isinstance(b, str) else b).alias(n)
-                             for b, n in zip(block_cols, names)])
-    w = Window.partitionBy("match_id", *names).orderBy(*inner)
-    rows = (tagged.withColumn("_prev_fs", F.lag("file_seq").over(w))
-            .filter(F.col("_prev_fs").isNull() | (F.col("_prev_fs") != F.col("file_seq")))
-            .withColumn("_prev_team", F.lag("possession_team").over(w))
-            .withColumn("_first", F.row_number().over(w) == 1))
-    last = (rows.groupBy("match_id", *names)
-            .agg(F.max(F.struct(sortable.alias("at"), "possession_team")).alias("_last")))
-    wb = Window.partitionBy("match_id").orderBy(*names)
-    chain = last.select("match_id", *names,
-                        F.lag(F.col("_last.possession_team")).over(wb).alias("_block_prev"),
-                        (F.row_number().over(wb) == 1).alias("_first_block"))
-    joined = rows.join(chain, ["match_id", *names])
-    prev = F.when(F.col("_first"), F.col("_block_prev")).otherwise(F.col("_prev_team"))
-    opens = (F.col("_first") & F.col("_first_block")) | ~F.col("possession_team").eqNullSafe(prev)
-    return (joined.filter(opens & F.col("possession_team").isNotNull())
+    columns = ["match_id", "file_seq", "possession_team"] + ["period", "minute", "second"] * (order == "match")
+    started, _ = _possession_starts(events.select(*columns), order)
+    return (started.filter(F.col("starts") & F.col("possession_team").isNotNull())
             .groupBy("match_id", "possession_team")
             .agg(F.count(F.lit(1)).alias("possession_count")))
 
 
+# zones of the possession value grid: 10 x 10 on the 120 x 80 pitch
+VALUE_ZONE, VALUE_COLUMNS, VALUE_ROWS = 10, 12, 8
+BALL_ACTIONS = ["Pass", "Carry", "Dribble", "Shot"]
+
+
+def zone_moves(events: DataFrame) -> DataFrame:
+    """How often play went from one pitch zone to the next within a possession.
+
+    Actions are passes, carries, dribbles and shots by the team in possession
+    from a point on the pitch.  Returns ``zone, next_zone, actions, shots,
+    goals`` with zones numbered row by row from 0; ``next_zone`` is NULL after
+    a shot and at the end of a possession.  The result has at most a row per
+    pair of zones, whatever the number of matches.
+    """
+    started, w = _possession_starts(events.select(
+        "match_id", "file_seq", "period", "minute", "second", "type", "team", "possession_team", "location",
+        "shot_outcome"), "match")
+    xy = decode_number_list("location")
+    x, y = F.col("xy")[0], F.col("xy")[1]
+    zone = (F.least(F.floor(x / VALUE_ZONE), F.lit(VALUE_COLUMNS - 1)) * VALUE_ROWS
+            + F.least(F.floor(y / VALUE_ZONE), F.lit(VALUE_ROWS - 1))).cast("int")
+    actions = (started.withColumn("possession", F.sum(F.col("starts").cast("int")).over(w))
+               .filter(F.col("type").isin(BALL_ACTIONS) & (F.col("team") == F.col("possession_team")))
+               .withColumn("xy", xy)
+               .filter((F.size("xy") == 2) & x.between(0.0, PITCH_LENGTH) & y.between(0.0, PITCH_WIDTH))
+               .withColumn("zone", zone))
+    shot = F.col("type") == "Shot"
+    following = F.when(~shot & (F.lead("possession").over(w) == F.col("possession")), F.lead("zone").over(w))
+    return actions.withColumn("next_zone", following).groupBy("zone", "next_zone").agg(
+        F.count(F.lit(1)).alias("actions"), F.count_if(shot).alias("shots"),
+        F.count_if(shot & F.coalesce(F.col("shot_outcome") == "Goal", F.lit(False))).alias("goals"))
+
+
+def zone_values(moves: list) -> list[tuple]:
+    """The chance of a goal from each zone: (zone_x, zone_y, actions, shots, goals, value) per zone with an action.
+
+    A zone is worth the mean over its actions of 1 for a goal, 0 for another
+    shot or a lost ball, and else the worth of the zone that play moves to.
+    These are linear equations, one per zone.
+    """
+    zones = sorted({m["zone"] for m in moves})
+    at = {zone: i for i, zone in enumerate(zones)}
+    to, counts = np.zeros((len(zones), len(zones))), np.zeros((len(zones), 3), np.int64)
+    for m in moves:
+        counts[at[m["zone"]]] += m["actions"], m["shots"], m["goals"]
+        if m["next_zone"] is not None:
+            to[at[m["zone"]], at[m["next_zone"]]] += m["actions"]
+    values = np.linalg.solve(np.diag(counts[:, 0]) - to, counts[:, 2]) if zones else []
+    return [(*divmod(zone, VALUE_ROWS), *map(int, n), float(v)) for zone, n, v in zip(zones, counts, values)]
+
+
 def starting_lineups(events: DataFrame) -> DataFrame:
     """Starting eleven and formation per (match, team) from ``Starting XI`` events.
 

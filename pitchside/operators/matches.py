@@ -291,6 +291,49 @@ def compare_to_season(enriched: DataFrame, scores: DataFrame, season: DataFrame,
                        _display(F.col("value"), F.col("difference"), F.col("metric")).alias("display"))
 
 
+# ------------------------------------------------------- delivered data
+
+PARTS = ["team_stats", "player_stats", "events", "lineups"]
+
+
+def match_data_check(match_list: DataFrame, team_match: DataFrame, player_match: DataFrame, events: DataFrame,
+                     lineups: DataFrame) -> DataFrame:
+    """What is missing of each match, and whether its statistics and its events agree on the score.
+
+    A part is complete when it covers two teams.  Every source is reduced to
+    one row per match and team before the sources meet, so the events are read
+    once and hardly anything is shuffled.
+    """
+    goal = ((F.col("type") == "Shot") & (F.col("shot_outcome") == "Goal")) | (F.col("type") == "Own Goal For")
+    # copies of an event have the same place in the file
+    scored = F.size(F.collect_set(F.when(goal, F.col("file_seq")))).cast("long")
+    own = F.coalesce("team_match_opposition_own_goals", F.lit(0))
+    key = TEAM_MATCH_KEY
+    sources = {
+        "team_stats": team_match.groupBy(*key).agg(F.max(F.col("team_match_goals") + own).alias("stats_goals")),
+        "player_stats": player_match.select(*key).distinct(),
+        "events": events.groupBy(*key).agg(scored.alias("event_goals")),
+        "lineups": lineups.select(*key).distinct(),
+    }
+    rows = match_list.select("match_id", "match_status", F.lit(True).alias("listing"))
+    for part, df in sources.items():
+        rows = rows.unionByName(df.withColumn(part, F.lit(True)), allowMissingColumns=True)
+    teams = rows.groupBy(*key).agg(
+        F.max("match_status").alias("match_status"),
+        *[F.coalesce(F.max(p), F.lit(False)).alias(p) for p in ["listing", *PARTS]],
+        *[F.coalesce(F.max(g), F.lit(0)).cast("long").alias(g) for g in ("stats_goals", "event_goals")])
+    matches = teams.groupBy("match_id").agg(
+        F.max("match_status").alias("match_status"), F.max("listing").alias("listing"),
+        *[(F.count_if(p) >= 2).alias(p) for p in PARTS],
+        F.sum("stats_goals").alias("stats_goals"), F.sum("event_goals").alias("event_goals"),
+        F.every(F.col("stats_goals") == F.col("event_goals")).alias("agrees"))
+    missing = F.array_compact(F.array(*[F.when(~F.col(p), F.lit(p)) for p in ["listing", *PARTS]]))
+    return matches.select(
+        "match_id", "match_status", missing.alias("missing"), F.when(F.col("team_stats"), F.col("stats_goals")).alias("stats_goals"),
+        F.when(F.col("events"), F.col("event_goals")).alias("event_goals"),
+        F.when(F.col("team_stats") & F.col("events"), F.col("agrees")).alias("score_agrees"))
+
+
 # ------------------------------------------------------------ fixtures
 
 def team_fixtures(match_list: DataFrame, team_id, data_version=None) -> DataFrame:

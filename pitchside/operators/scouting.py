@@ -199,6 +199,30 @@ def transfer_history_rows(players: DataFrame) -> DataFrame:
         field("$.fee", integral, "bigint").alias("fee"))
 
 
+def club_transfer_balance(spells: DataFrame) -> DataFrame:
+    """Arrivals, departures and fees per club, from one row per player and club spell.
+
+    Each move is booked twice: the club joined gains an arrival and pays, the
+    club left gains a departure and is paid.  A player's first spell is an
+    arrival without a departure; a spell at the club of the one before is no
+    move.  Over all clubs, arrivals less departures is the number of players.
+    """
+    w = Window.partitionBy("source_player_id").orderBy("joined", "spell_index")
+    dated = spells.filter("team_id is not null and joined is not null").withColumn("left_id", F.lag("team_id").over(w))
+    moves = F.col("left_id").isNull() | (F.col("left_id") != F.col("team_id"))
+    fee = F.when(moves, F.coalesce("fee", F.lit(0))).otherwise(F.lit(0))
+    one, zero = moves.cast("long"), F.lit(0).cast("long")
+    booked = F.array(
+        F.struct("team_id", "team", one.alias("arrivals"), zero.alias("departures"), fee.alias("fees_paid"),
+                 zero.alias("fees_received")),
+        F.struct(F.col("left_id").alias("team_id"), F.lit(None).cast("string").alias("team"), zero.alias("arrivals"),
+                 one.alias("departures"), zero.alias("fees_paid"), fee.alias("fees_received")))
+    sums = ["arrivals", "departures", "fees_paid", "fees_received"]
+    return (dated.select(F.inline(booked)).filter("team_id is not null")
+            .groupBy("team_id").agg(F.max("team").alias("team"), *[F.sum(c).alias(c) for c in sums])
+            .withColumn("net_spend", F.col("fees_paid") - F.col("fees_received")))
+
+
 NUMBER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
 
 

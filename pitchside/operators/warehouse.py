@@ -207,14 +207,37 @@ _WATCHED = [
 ]
 
 
-def run_states(accepted: DataFrame) -> DataFrame:
-    """Per (player, run): the last accepted record of that run."""
-    values = ["current_team", "rating", "contract_expiry", "fetched_at"]
+def run_states(accepted: DataFrame, values: list[str] | None = None) -> DataFrame:
+    """Per (player, run): ``values`` of the last accepted record of that run."""
+    values = values or [field for _, field, _ in _WATCHED]
     return (accepted.groupBy("source_player_id", "sync_run")
-            .agg(last_by(["page_offset", "page_pos"], values, "s"))
+            .agg(last_by(["page_offset", "page_pos"], [*values, "fetched_at"], "s"))
             .select("source_player_id", "sync_run", "s.*"))
 
 
+VERSIONED = ["current_team", "rating", "potential", "xtv", "contract_expiry", "available_sale", "available_loan"]
+
+
+def player_versions(accepted: DataFrame) -> DataFrame:
+    """Every state a player has had, with the runs it held for.
+
+    A version starts at ``from_run`` and ends before ``to_run``, which is NULL
+    for the latest.  Runs that don't list a player, or list it unchanged,
+    start nothing.  The window holds one row per run of a player.
+    """
+    w = Window.partitionBy("source_player_id").orderBy("sync_run")
+    state = F.struct(*VERSIONED)
+    changed = (F.row_number().over(w) == 1) | ~state.eqNullSafe(F.lag(state).over(w))
+    return (run_states(accepted, VERSIONED).withColumn("_changed", changed).filter("_changed")
+            .select("source_player_id", F.row_number().over(w).alias("version_no"), F.col("sync_run").alias("from_run"),
+                    F.lead("sync_run").over(w).alias("to_run"), F.col("fetched_at").alias("seen_at"), *VERSIONED))
+
+
+def versions_as_of(versions: DataFrame, run: int) -> DataFrame:
+    """The players as they stood after ``run``: at most one version of each."""
+    return versions.filter((F.col("from_run") <= run) & (F.col("to_run").isNull() | (F.col("to_run") > run)))
+
+
 def player_changes(accepted: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Club, rating and contract changes between a player's runs.
 

@@ -70,6 +70,20 @@ def goal_markers(spark, root):
     return ev.goal_markers(events, ev.xg_race(events))
 
 
+def possession_value_grid(spark, root):
+    """What a possession is worth in each 10 x 10 zone of the pitch: the chance that it ends in a goal."""
+    moves = ev.zone_moves(_events(spark, root)).collect()   # at most a row per pair of zones
+    return spark.createDataFrame(ev.zone_values(moves), "zone_x int, zone_y int, actions long, shots long, goals long, "
+                                                        "value double")
+
+
+def match_data_check(spark, root):
+    """Matches with holes in their data or two different scores, to be downloaded again."""
+    events = _events(spark, root)
+    return mt.match_data_check(*[read_table(spark, root, t) for t in ("match_list", "team_match_stats", "player_match_stats")],
+                               events, ev.starting_lineups(events))
+
+
 def distinct_event_players_approx(spark, root):
     return ev.distinct_event_players_approx(read_table(spark, root, "match_events"))
 
@@ -468,3 +482,33 @@ SELECT match_id, team_id, metric, value, season_avg, value - season_avg AS diffe
             ELSE 'worse' END AS verdict
 FROM long
 """
+
+MATCH_DATA_CHECK_SQL = """
+WITH ev AS (SELECT DISTINCT ON (match_id, file_seq) * FROM match_events),
+stats AS (SELECT DISTINCT match_id, team_id, team_match_goals + coalesce(team_match_opposition_own_goals, 0) AS goals
+          FROM team_match_stats),
+scored AS (SELECT match_id, team_id, count(*) AS goals FROM ev
+           WHERE (type = 'Shot' AND shot_outcome = 'Goal') OR type = 'Own Goal For' GROUP BY ALL),
+ids AS (SELECT match_id FROM match_list UNION SELECT match_id FROM team_match_stats
+        UNION SELECT match_id FROM player_match_stats UNION SELECT match_id FROM match_events),
+parts AS (
+  SELECT match_id, (SELECT any_value(match_status) FROM match_list l WHERE l.match_id = i.match_id) AS match_status,
+         EXISTS (FROM match_list l WHERE l.match_id = i.match_id) AS listed,
+         (SELECT count(DISTINCT team_id) >= 2 FROM stats s WHERE s.match_id = i.match_id) AS in_stats,
+         (SELECT count(DISTINCT team_id) >= 2 FROM player_match_stats p WHERE p.match_id = i.match_id) AS in_players,
+         (SELECT count(DISTINCT team_id) >= 2 FROM ev e WHERE e.match_id = i.match_id) AS in_events,
+         (SELECT count(DISTINCT team_id) >= 2 FROM ev e WHERE e.match_id = i.match_id AND type = 'Starting XI'
+          AND e.tactics LIKE '%]}') AS in_lineups,
+         coalesce((SELECT sum(goals) FROM stats s WHERE s.match_id = i.match_id), 0)::BIGINT AS stats_goals,
+         coalesce((SELECT sum(goals) FROM scored s WHERE s.match_id = i.match_id), 0)::BIGINT AS event_goals,
+         (SELECT count(*) FROM stats s FULL JOIN scored c USING (match_id, team_id)
+          WHERE match_id = i.match_id AND coalesce(s.goals, 0) <> coalesce(c.goals, 0)) = 0 AS agrees
+  FROM ids i)
+SELECT match_id, match_status,
+       list_filter([CASE WHEN NOT listed THEN 'listing' END, CASE WHEN NOT in_stats THEN 'team_stats' END,
+                    CASE WHEN NOT in_players THEN 'player_stats' END, CASE WHEN NOT in_events THEN 'events' END,
+                    CASE WHEN NOT in_lineups THEN 'lineups' END], lambda x: x IS NOT NULL) AS missing,
+       CASE WHEN in_stats THEN stats_goals END AS stats_goals, CASE WHEN in_events THEN event_goals END AS event_goals,
+       CASE WHEN in_stats AND in_events THEN agrees END AS score_agrees
+FROM parts
+"""

@@ -4,7 +4,7 @@ The SQL lives beside each query's code; this module only gathers it.  The
 queries run over views named after the landed tables.
 """
 
-from pitchside.plans import matches, scouting
+from pitchside.plans import ingest, matches, scouting
 
 ORACLE_SQL = {
     "team_totals": matches.TEAM_TOTALS_SQL,
@@ -67,4 +67,8 @@ ORACLE_SQL = {
     "normalized_competitions": scouting.NORMALIZED_COMPETITIONS_SQL,
     "rejected_competitions": scouting.REJECTED_COMPETITIONS_SQL,
     "sync_health": scouting.SYNC_HEALTH_SQL,
+    "player_versions": scouting.PLAYER_VERSIONS_SQL,
+    "club_transfer_balance": scouting.CLUB_TRANSFER_BALANCE_SQL,
+    "match_data_check": matches.MATCH_DATA_CHECK_SQL,
+    "ingest_competitions_audit": ingest.COMPETITION_LANDINGS_SQL,
 }

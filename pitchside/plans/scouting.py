@@ -256,6 +256,16 @@ def transfer_history_rows(spark, root):
     return sc.transfer_history_rows(player_table(spark, root, _TRANSFER_HISTORY_ROWS_COLUMNS))
 
 
+def club_transfer_balance(spark, root):
+    """Every club's arrivals, departures and net spend, from the career histories of all players."""
+    return sc.club_transfer_balance(transfer_history_rows(spark, root))
+
+
+def player_versions(spark, root):
+    """All states of all players, each with the runs it held for."""
+    return wh.player_versions(accepted_records(spark, root))
+
+
 _CLUB_CHANGES_COLUMNS = ["source_player_id", "name"]
 
 def club_changes(spark, root):
@@ -1028,3 +1038,31 @@ def register_views(spark: SparkSession, root: str, as_of: str = "2026-01-08") ->
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return list(views)
+
+PLAYER_VERSIONS_SQL = _ACCEPTED_CTE + """
+, states AS (
+  SELECT *, (current_team, rating, potential, xtv, contract_expiry, available_sale, available_loan)::VARCHAR AS state
+  FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY source_player_id, sync_run ORDER BY page_offset DESC, page_pos DESC) = 1),
+starts AS (
+  SELECT *, lag(state) OVER (PARTITION BY source_player_id ORDER BY sync_run) AS before FROM states
+  QUALIFY before IS DISTINCT FROM state)
+SELECT source_player_id, (row_number() OVER w)::INT AS version_no, sync_run AS from_run, lead(sync_run) OVER w AS to_run,
+       fetched_at AS seen_at, current_team, rating, potential, xtv, contract_expiry, available_sale, available_loan
+FROM starts WINDOW w AS (PARTITION BY source_player_id ORDER BY sync_run)
+"""
+
+CLUB_TRANSFER_BALANCE_SQL = TRANSFER_HISTORY_ROWS_SQL.replace("SELECT source_player_id, CAST(i AS INTEGER)", """
+, rows AS (SELECT source_player_id, CAST(i AS INTEGER)""", 1) + """),
+moves AS (
+  SELECT *, lag(team_id) OVER (PARTITION BY source_player_id ORDER BY joined, spell_index) AS left_id
+  FROM rows WHERE team_id IS NOT NULL AND joined IS NOT NULL),
+real AS (SELECT * FROM moves WHERE left_id IS DISTINCT FROM team_id),
+paid AS (SELECT team_id, count(*) AS arrivals, sum(fee) AS fees FROM real GROUP BY team_id),
+received AS (SELECT left_id AS team_id, count(*) AS departures, sum(fee) AS fees FROM real WHERE left_id IS NOT NULL GROUP BY left_id)
+SELECT team_id, max(team) AS team, coalesce(any_value(arrivals), 0) AS arrivals,
+       coalesce(any_value(departures), 0) AS departures, coalesce(any_value(p.fees), 0)::BIGINT AS fees_paid,
+       coalesce(any_value(r.fees), 0)::BIGINT AS fees_received,
+       (coalesce(any_value(p.fees), 0) - coalesce(any_value(r.fees), 0))::BIGINT AS net_spend
+FROM moves LEFT JOIN paid p USING (team_id) LEFT JOIN received r USING (team_id) GROUP BY team_id
+"""

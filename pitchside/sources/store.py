@@ -130,15 +130,19 @@ class WarehouseStore:
     def latest(self, table: str) -> DataFrame | None:
         """The committed rows of ``table``, none but its columns if it is empty, or None if it was never written."""
         known = self._log().get(table)
-        if known is None:
-            return None
-        schema = StructType.fromJson(json.loads(known.schema))
-        if not known.parts:
-            return self.spark.createDataFrame([], schema)
-        paths = [self.path(table, v) + (f"/{known.part_column}={p}" if known.part_column else "")
-                 for p, v in sorted(known.parts.items())]
-        return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
-                .select(*schema.names))
+        return None if known is None else self._read(table, known.schema, known.part_column, known.parts)
+
+    def staged(self, s: Staged) -> DataFrame:
+        """The rows of a staged version, before anyone else can see them."""
+        return self._read(s.table, s.schema, s.part_column, dict.fromkeys(s.parts, s.version))
+
+    def _read(self, table: str, schema: str, part_column: str | None, parts: dict[str, int]) -> DataFrame:
+        columns = StructType.fromJson(json.loads(schema))
+        if not parts:
+            return self.spark.createDataFrame([], columns)
+        paths = [self.path(table, v) + (f"/{part_column}={p}" if part_column else "") for p, v in sorted(parts.items())]
+        return (self.spark.read.schema(columns).option("basePath", f"{self.root}/{table}").parquet(*paths)
+                .select(*columns.names))
 
     def is_current(self, table: str, print_: str) -> bool:
         known = self._log().get(table)

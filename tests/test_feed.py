@@ -143,17 +143,3 @@ def test_number_rows_matches_brute_force(spark):
     got = {r.id: r.n for r in number_rows(df, ["v", "id"], "n", partitions=5).collect()}
     want = {i: n + 1 for n, i in enumerate(sorted(range(3000), key=lambda i: ((i * 37) % 101, i)))}
     assert got == want
-
-
-def test_blocked_sequence_matches_one_window(spark):
-    from pyspark.sql import Window
-    from pitchside.functions.ordering import blocked_sequence
-    df = spark.range(0, 4000).selectExpr("id % 3 AS g", "(id * 7919) % 4000 AS pos",
-                                         "IF(id % 5 = 0, NULL, id % 11) AS s")
-    got = blocked_sequence(df, ["g"], [F.floor(F.col("pos") / 37)],
-                           [F.col("s").asc_nulls_last(), "pos"], "n")
-    want = df.withColumn("n", F.row_number().over(
-        Window.partitionBy("g").orderBy(F.floor(F.col("pos") / 37), F.col("s").asc_nulls_last(),
-                                        "pos")))
-    key = lambda d: sorted((r.g, r.pos, r.n) for r in d.collect())
-    assert key(got) == key(want)

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import table
-from compare import assert_same
 from conftest import data_dir
 from pitchside.operators import feed as fd
 from pitchside.operators import warehouse as wh
@@ -130,12 +129,6 @@ def test_competition_landings(spark, scratch, made_up):
     assert (logged.records_inserted, logged.records_updated) == (1, 1)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_competition_landings_match_sql(spark, folder, scratch):
-    root = data_dir(folder)
-    assert_same(ingest.ingest_competitions_audit(spark, root, scratch), root, ingest.COMPETITION_LANDINGS_SQL)
-
-
 def test_sample_is_loaded_like_a_full_ingest(spark, scratch):
     sample = ingest.test_ingest_sample(spark, data_dir("sf0.001"), 20, scratch)
     store = WarehouseStore(spark, scratch)
