@@ -181,9 +181,9 @@ def seen_filter(nodes: DataFrame) -> np.ndarray:
     place = F.col("node").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
     with short_lived_shuffles(nodes.sparkSession):
-        words = nodes.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+        words = nodes.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    out[words.word.to_numpy(np.int64)] = words.bits.to_numpy(np.int64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
     # a sparse filter is folded, as it goes out to every task
     while len(out) > 1024 and np.bitwise_count(out).sum() < len(out) / 4:
         out = out[:len(out) // 2] | out[len(out) // 2:]

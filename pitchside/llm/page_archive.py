@@ -37,25 +37,28 @@ def write_archive(pages: DataFrame, path: str, date: str, page_id: str = "page_i
                   payload: str = "html", least_bytes: int = 0) -> None:
     """Archive every row of ``pages`` under ``path``: ``headers`` and ``payloads``.
 
-    ``date`` is the records' WARC-Date.  Null payloads count as empty.  Rows
-    that repeat an id with an equal payload are separate records of which one
-    responds.  ``pages`` is read twice and must give its rows in the same order
-    each time, as a stored table does.  Other columns are not read.
+    ``date`` is the records' WARC-Date.  Null payloads count as empty.  Equal
+    rows are separate records of which one responds.  Records are told apart by
+    what they hold, never by their place in a scan, so the archive is complete
+    however often Spark reads the pages anew.  Other columns are not read.
     """
     body = F.encode(F.coalesce(F.col(payload), F.lit("")), "UTF-8")
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), body.alias("payload"),
-                        F.unhex(F.sha2(body, 256)).alias("digest"), F.monotonically_increasing_id().alias("row"))
-    narrow = rows.select("page_id", "url", "digest", "row", F.octet_length("payload").cast("long").alias("bytes"),
-                         F.sha1("payload").alias("sha1"))
+                        F.unhex(F.sha2(body, 256)).alias("digest"))
+    place = F.xxhash64("page_id", "url").alias("place")
+    narrow = (rows.select("page_id", "url", "digest", F.octet_length("payload").cast("long").alias("bytes"),
+                          F.sha1("payload").alias("sha1")).groupBy("page_id", "url", "digest", "bytes", "sha1").count())
     original = (narrow.groupBy("digest")
-                .agg(F.min(F.struct(F.col("page_id").isNull().alias("last"), "page_id", "row")).alias("first"))
-                .select("digest", F.col("first.page_id").alias("original"), F.col("first.row").alias("original_row")))
-    # joined by row, so a content with very many copies is spread over all tasks
-    (rows.select("row", "digest", "payload").join(original.select(F.col("original_row").alias("row")), "row", "left_semi")
-     .select("digest", "payload").write.parquet(f"{path}/payloads"))
-
-    headers = narrow.join(original, "digest")
-    revisit = (F.col("row") != F.col("original_row")) & (F.col("bytes") >= least_bytes)
+                .agg(F.min(F.struct(F.col("page_id").isNull().alias("last"), "page_id", "url")).alias("first"))
+                .select("digest", F.col("first.page_id").alias("original"), F.col("first.url").alias("original_url")))
+    # joined by page as well, so a content with very many copies is spread over all tasks
+    (rows.select("digest", place, "payload")
+     .join(original.select("digest", F.xxhash64("original", "original_url").alias("place")), ["digest", "place"], "left_semi")
+     .dropDuplicates(["digest", "place"]).select("digest", "payload").write.parquet(f"{path}/payloads"))
+
+    headers = (narrow.select("*", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy")).join(original, "digest"))
+    first = (F.col("copy") == 1) & F.col("page_id").eqNullSafe(F.col("original")) & F.col("url").eqNullSafe(F.col("original_url"))
+    revisit = ~first & (F.col("bytes") >= least_bytes)
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     header = F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),

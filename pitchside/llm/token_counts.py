@@ -17,12 +17,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, functions as F
 
-from pitchside.llm.tokens import CHUNK, LONG_CHUNK, Encoder
+from pitchside.llm.tokens import CHUNK, KNOWN_CHUNKS, Encoder, Remembered
 
 WINDOW = 32_768                 # characters
 OVERLAP = 256
 LOOK_AHEAD = 8                  # more than any contraction or run the word pattern tests
-KNOWN_CHUNKS = 500_000
 
 
 class Counter(Encoder):
@@ -33,25 +32,15 @@ class Counter(Encoder):
         self.tokenizer.encode_special_tokens = False
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.window, self.overlap, self.counts = window, overlap, {}
+        self.window, self.overlap = window, overlap
+        self.counts = Remembered(lambda piece: len(self._encode(piece)) // 4, KNOWN_CHUNKS)
         special = self.tokenizer.get_added_tokens_decoder().values()
         self.margin = LOOK_AHEAD + max((len(t.content) for t in special), default=0)
 
     def __call__(self, text: str) -> int:
-        return self._spliced(text) if len(text) > self.window else self._by_piece(text)
-
-    def _by_piece(self, text: str) -> int:
-        known, total = self.counts, 0
-        if len(known) > KNOWN_CHUNKS:
-            known.clear()
-        for piece in CHUNK.findall(text):
-            n = known.get(piece)
-            if n is None:
-                n = len(self._encode(piece)) // 4
-                if len(piece) <= LONG_CHUNK:
-                    known[piece] = n
-            total += n
-        return total
+        if len(text) > self.window:
+            return self._spliced(text)
+        return sum(map(self.counts.__getitem__, CHUNK.findall(text)))
 
     def _words(self, text: str, begin: int, end: int) -> tuple[dict[int, int], int]:
         """The tokens before each word of ``text[begin:end]``, by the word's place in ``text``, and their number."""

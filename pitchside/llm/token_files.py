@@ -23,14 +23,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from pitchside.llm.batches import slices
+from pitchside.llm.batches import slices, small_batches
 from pitchside.llm.tokens import encoder
 
 BLOCK = 128
 PERCENTILE = 97
 PLANE = BLOCK // 8                # bytes
 SEGMENT_IDS = 1 << 18
-KNOWN_CHUNKS = 400_000           # sorting the texts needs memory beside the encoder
 END_ID = 0
 FILE_COLUMNS = "part int, start_in_part long, n_ids long, doc_ids array<long>, doc_tokens array<long>, payload binary"
 FILE_ARROW = pa.schema([("part", pa.int32()), ("start_in_part", pa.int64()), ("n_ids", pa.int64()),
@@ -95,18 +94,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str =
     end = end_id.to_bytes(4, "little")
 
     def work(batches):
-        encode, part, before = encoder(tokenizer, KNOWN_CHUNKS), TaskContext.get().partitionId(), 0
-        keys, sizes, held = [], [], []
+        encode, part, before = encoder(tokenizer), TaskContext.get().partitionId(), 0
+        keys, sizes, held, n = [], [], [], 0
 
         def segment():
-            nonlocal before
-            n = sum(sizes)
+            nonlocal before, n
             payload = encode_blocks(np.frombuffer(b"".join(held), "<u4"))
             out = pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(
                 (part, before, n, list(keys), list(sizes), payload), FILE_ARROW)], schema=FILE_ARROW)
             before += n
             for x in (keys, sizes, held):
                 x.clear()
+            n = 0
             return out
 
         for batch in slices(batches, 1):
@@ -115,15 +114,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str =
                 keys.append(key)
                 sizes.append(len(ids) // 4)
                 held.append(ids)
-                if sum(sizes) >= SEGMENT_IDS:
+                n += sizes[-1]
+                if n >= SEGMENT_IDS:
                     yield segment()
         if keys:
             yield segment()
 
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-     .repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(work, FILE_COLUMNS).write.parquet(path))
+    with small_batches(docs.sparkSession):
+        (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+         .repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id")
+         .mapInArrow(work, FILE_COLUMNS)
+         # packed ids don't shrink any more, and a codec would hold whole pages outside the heap
+         .write.option("compression", "none").parquet(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -141,11 +144,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for row in range(batch.num_rows):
                 part, start, _, keys, sizes, payload = (c[row].as_py() for c in batch.columns)
                 ends = np.cumsum([0, *sizes])
-                ids = memoryview(decode_blocks(payload).astype("<u4").tobytes())
+                # the ids of all documents end to end; arrays made of memoryviews would never be freed
+                ids = pa.Array.from_buffers(pa.binary(), len(sizes), [
+                    None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(decode_blocks(payload).astype("<u4"))])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys, pa.int64()), pa.array(start + ends[:-1]), pa.array([part] * len(keys), pa.int32()),
-                     pa.array(sizes, pa.int64()),
-                     pa.array([ids[4 * a:4 * b] for a, b in zip(ends, ends[1:])], pa.binary())], schema=schema)
+                     pa.array(sizes, pa.int64()), ids], schema=schema)
 
     files = spark.read.schema(FILE_COLUMNS).parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

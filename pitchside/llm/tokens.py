@@ -13,8 +13,9 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
+from collections.abc import Callable
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # white space as Unicode defines it; Python's \s also holds four control characters
@@ -22,7 +23,7 @@ SPACE, VISIBLE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 CHUNK = re.compile(rf"{SPACE}*(?:[{LETTERS}]+(?=[.,])|{VISIBLE}+)|{SPACE}+")
 WORD = re.compile(rf" ?[{LETTERS}]+")
-KNOWN_CHUNKS = 1_000_000      # about 200 MB a worker
+KNOWN_CHUNKS = 800_000        # about 160 MB a worker
 LONG_CHUNK = 200
 
 
@@ -31,17 +32,39 @@ def vocabulary(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class Remembered(dict):
+    """Results of ``compute`` by text, of which about ``most`` are kept.
+
+    When the newer half is full, the older one goes.  A text that comes up again
+    moves to the newer half, so common ones stay however many rare ones pass.
+    """
+
+    def __init__(self, compute: Callable, most: int):
+        super().__init__()
+        self.compute, self.half, self.older = compute, most // 2, {}
+
+    def __missing__(self, text: str):
+        found = self.older.get(text)
+        if found is None:
+            found = self.compute(text)
+        if len(text) <= LONG_CHUNK:
+            if len(self) >= self.half:
+                self.older = self.copy()
+                self.clear()
+            self[text] = found
+        return found
+
+
 class Encoder:
     """Encodes texts to little-endian 32-bit ids, remembering about ``most_known`` short chunks."""
 
     def __init__(self, path: str, most_known: int = KNOWN_CHUNKS):
-        self.most_known = most_known
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         # the end-of-text string inside a document is ordinary text
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered(self._encode, most_known)
         self.spelling = {ord(c): self._spelled(c) for c in map(chr, range(32, 256)) if WORD.fullmatch(c) or c == " "}
 
     def _spelled(self, c: str) -> str:
@@ -55,25 +78,10 @@ class Encoder:
             ids = [t.id for t in self.model.tokenize(chunk.translate(self.spelling))]
         else:
             ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: str) -> bytes:
-        chunks, known = CHUNK.findall(text), self.known
-        try:
-            return b"".join(map(known.__getitem__, chunks))
-        except KeyError:
-            pass
-        if len(known) > self.most_known:
-            known.clear()
-        out = []
-        for chunk in chunks:
-            ids = known.get(chunk)
-            if ids is None:
-                ids = self._encode(chunk)
-                if len(chunk) <= LONG_CHUNK:
-                    known[chunk] = ids
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self.known.__getitem__, CHUNK.findall(text)))
 
 
 @functools.lru_cache(maxsize=1)

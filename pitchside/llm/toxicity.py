@@ -1,13 +1,17 @@
-"""Toxicity scores from n-gram models of toxic and of ordinary text.
+"""Toxicity scores from class-conditional Kneser-Ney models of words.
 
-Runs of up to ``WORDS`` words are counted per class, once a text, in tables that
-grow with the labelled text.  The toxic share among a run's texts is drawn
-towards that of the run without its first word, and a single word's towards what
-two Kneser-Ney models of its characters say, so rare runs hardly weigh and words
-never seen before are judged by their characters.  A word speaks for toxicity by
-how far the log-likelihood ratio of the longest known run that it ends exceeds
-``MARGIN``; the sum over a text is divided by its number of words and turned into
-a probability on labelled rows kept out of the counts.
+Toxic and ordinary texts each have a model of runs of up to ``WORDS`` words,
+counted once a text in tables that grow with the labelled text.  A class's
+likelihood of a run is its discounted count, plus ``SHARED_WEIGHT`` counts that
+both classes deal out by what the run without its first word says; behind a
+single word stand two models of its characters, which share their lower orders.
+So rare expressions hardly weigh, and words never seen before are judged by
+their characters.
+
+A text's value is the toxic log-likelihood of its words less the ordinary one,
+over the number of words.  Toxic texts are mostly made of ordinary words, so a
+word counts by how far its difference exceeds ``MARGIN``.  Labelled rows kept
+out of the counts turn the value into a probability.
 
 What a run adds to the value of its shorter form is stored.  A text's value is
 then the sum over its runs, found by a join, on top of its words' characters.
@@ -27,10 +31,9 @@ from pitchside.llm.ngram_join import maybe_seen, seen_filter
 from pitchside.llm.shingles import mix
 from pitchside.session import checkpoint_root, scratch_folder
 
-WORDS = 3
-STRENGTH = 3.0           # texts that the shorter form of a run counts for
+WORDS = 2
 UNIT = 1 << 20           # values are summed as whole numbers, so their order does not matter
-ORDER = 4
+ORDER = 3                # characters
 SYMBOLS = 40
 CELLS = SYMBOLS ** ORDER
 DISCOUNT = 0.75
@@ -143,41 +146,48 @@ def _count(rows: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], schema=schema)
 
     # at most 4 * CELLS rows come back, whatever the corpus holds
-    found = rows.mapInArrow(work, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    found = rows.mapInArrow(work, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(4 * CELLS, np.int64)
-    out[found.cell.to_numpy(np.int64)] = found.n.to_numpy(np.int64)
+    out[found["cell"].to_numpy()] = found["n"].to_numpy()
     return out.reshape(2, 2, CELLS)
 
 
-def _run_counts(rows: DataFrame, length: int, ratio: np.ndarray | None, toxic: np.ndarray | None, telling: np.ndarray | None) -> DataFrame:
-    """``run, shorter, own, n, n_toxic``: texts of ``rows`` (text, part, label) with each run that can add something.
+def _run_counts(rows: DataFrame, length: int, ratios: list[np.ndarray], toxic: np.ndarray | None,
+                telling: np.ndarray | None) -> DataFrame:
+    """Texts of each class with each run that can add something, for all of ``rows`` (text, part, label) and for part 0.
 
-    ``own`` is what the characters of a single word say.
+    Returns ``run, shorter`` and, ending in 0 for part 0 and 1 for all, ``own``
+    (what the characters of a single word say), ``toxic`` and ``plain``.
     """
-    schema = pa.schema([("run", pa.int64()), ("shorter", pa.int64()), ("own", pa.float64()), ("label", pa.int64())])
+    schema = pa.schema([("run", pa.int64()), ("shorter", pa.int64()), ("own0", pa.float64()), ("own1", pa.float64()),
+                        ("part", pa.int64()), ("label", pa.int64())])
 
     def work(batches):
         for batch in slices(batches, 0):
             found = []
-            for text, label in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+            for text, part, label in zip(*(c.to_pylist() for c in batch.columns)):
                 hashes, cells, starts = words(text)
                 if len(hashes) < length:
                     continue
                 run, shorter = runs(hashes, length)
                 run, at = np.unique(run, return_index=True)
-                shorter, own = shorter[at], np.zeros(len(run))
+                shorter, own = shorter[at], np.zeros((2, len(run)))
                 if length == 1:
-                    own = np.add.reduceat(ratio[cells], starts)[at].astype(np.float64)
+                    own = np.stack([np.add.reduceat(r[cells], starts)[at] for r in ratios]).astype(np.float64)
                 elif not label:
                     wanted = maybe_seen(run, toxic) | maybe_seen(shorter, telling)
-                    run, shorter, own = run[wanted], shorter[wanted], own[wanted]
-                found.append((run, shorter, own, np.full(len(run), label)))
+                    run, shorter, own = run[wanted], shorter[wanted], own[:, wanted]
+                found.append((run, shorter, *own, np.full(len(run), part), np.full(len(run), label)))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], schema=schema)
 
-    return (rows.mapInArrow(work, "run long, shorter long, own double, label long").groupBy("run")
-            .agg(F.min("shorter").alias("shorter"), F.min("own").alias("own"), F.count("*").alias("n"),
-                 F.sum("label").alias("n_toxic")))
+    def count(condition):
+        return F.count_if(F.expr(condition))
+
+    return (rows.mapInArrow(work, "run long, shorter long, own0 double, own1 double, part long, label long").groupBy("run")
+            .agg(F.min("shorter").alias("shorter"), F.min("own0").alias("own0"), F.min("own1").alias("own1"),
+                 count("label = 1 and part = 0").alias("toxic0"), count("label = 0 and part = 0").alias("plain0"),
+                 count("label = 1").alias("toxic1"), count("label = 0").alias("plain1")))
 
 
 def _toxic_runs(rows: DataFrame, length: int) -> np.ndarray:
@@ -191,24 +201,34 @@ def _toxic_runs(rows: DataFrame, length: int) -> np.ndarray:
     return seen_filter(rows.filter("label = 1").mapInArrow(work, "node long"))
 
 
-def _learn_runs(rows: DataFrame, ratio: np.ndarray) -> DataFrame:
-    """``run, adds``: what each run adds to the value of its shorter form, in ``UNIT``, where that is not 0."""
-    n, n_toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    prior = float(np.log((n_toxic + 0.5) / (n - n_toxic + 0.5)))
+def _learn_runs(rows: DataFrame, ratios: list[np.ndarray]) -> DataFrame:
+    """``run, adds0, adds1``: what each run adds to the value of its shorter form, in ``UNIT``, where that is not 0.
+
+    ``adds0`` is learned from part 0 alone, ``adds1`` from all rows.
+    """
+    sizes = rows.agg(*[F.count_if(F.expr(c)) for c in ("part = 0 and label = 1", "part = 0 and label = 0", "label = 1", "label = 0")]).first()
+    prior = [float(np.log((sizes[i] + 0.5) / (sizes[i + 1] + 0.5))) for i in (0, 2)]
+
+    def says(i: int) -> Column:
+        """The toxic log-likelihood of a run less the ordinary one; both classes back off to ``own``."""
+        share = 1 / (1 + F.exp(-F.greatest(F.lit(-12.0), F.least(F.lit(12.0), f"own{i}")) - prior[i]))
+        toxic, plain = (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + SHARED_WEIGHT * back
+                        for c, back in ((f"toxic{i}", share), (f"plain{i}", 1 - share)))
+        return (F.log(toxic) - F.log(plain) - prior[i]).alias(f"says{i}")
+
     found, known, telling = [], None, None
     for length in range(1, WORDS + 1):
         toxic = _toxic_runs(rows, length) if length > 1 else None
-        counts = _run_counts(rows, length, ratio if length == 1 else None, toxic, telling)
+        counts = _run_counts(rows, length, ratios, toxic, telling)
         if known is not None:
-            counts = counts.drop("own").join(known.select(F.col("run").alias("shorter"), F.col("says").alias("own")), "shorter")
-        own = F.greatest(F.lit(-12.0), F.least(F.lit(12.0), "own"))
-        share = (F.col("n_toxic") + STRENGTH / (1 + F.exp(-own - prior))) / (F.col("n") + STRENGTH)
-        says = F.log(share / (1 - share)) - prior
-        known = settled(counts.select("run", "own", says.alias("says")))
-        value = [F.round(F.greatest(F.col(c) - MARGIN, F.lit(0.0)) * UNIT).cast("long") for c in ("says", "own")]
-        found.append(known.select("run", (value[0] - value[1]).alias("adds")).filter("adds <> 0"))
+            counts = counts.drop("own0", "own1").join(known.select(
+                F.col("run").alias("shorter"), F.col("says0").alias("own0"), F.col("says1").alias("own1")), "shorter")
+        known = settled(counts.select("run", "own0", "own1", says(0), says(1)))
+        value = {c: F.round(F.greatest(F.col(c) - MARGIN, F.lit(0.0)) * UNIT).cast("long") for c in ("says0", "own0", "says1", "own1")}
+        found.append(known.select("run", (value["says0"] - value["own0"]).alias("adds0"),
+                                  (value["says1"] - value["own1"]).alias("adds1")).filter("adds0 <> 0 or adds1 <> 0"))
         if length < WORDS:
-            telling = seen_filter(known.filter(F.col("says") > MARGIN).select(F.col("run").alias("node")))
+            telling = seen_filter(known.filter(F.greatest("says0", "says1") > MARGIN).select(F.col("run").alias("node")))
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)
@@ -316,9 +336,10 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     counts = _count(rows)
     held = stored.filter("part = 1").orderBy("rank").limit(CALIBRATION_ROWS).select("text", "label")
     half, ratio = log_ratio(counts[0]), log_ratio(counts.sum(axis=0))
-    del counts  # the largest arrays of the driver
-    seen = _scored(held, half, _learn_runs(rows.filter("part = 0"), half), "label").toPandas()
-    learned = _learn_runs(rows, ratio)
-    if seen.label.nunique() < 2:
+    learned = _learn_runs(rows, [half, ratio])
+    seen = _scored(held, half, learned.select("run", F.col("adds0").alias("adds")), "label").toArrow()
+    learned = learned.select("run", F.col("adds1").alias("adds"))
+    excess, label = seen["excess"].to_numpy(), seen["label"].to_numpy().astype(np.float64)
+    if len(set(label)) < 2:
         return Model(ratio, learned, 0.0, -3.0)
-    return Model(ratio, learned, *_logistic(np.log(seen.excess.to_numpy() + 0.01), seen.label.to_numpy(np.float64)))
+    return Model(ratio, learned, *_logistic(np.log(excess + 0.01), label))
