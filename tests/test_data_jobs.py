@@ -126,8 +126,7 @@ def _brute_possessions(rows, key):
     return dict(counts)
 
 
-def test_possession_blocks_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(ev, "FILE_BLOCK", 7)
+def test_possessions_match_brute_force(spark):
     rows = read_table(spark, data_dir("odd"), "match_events").select(
         "match_id", "file_seq", "period", "minute", "second", "possession_team").collect()
     orders = {
