@@ -2,17 +2,19 @@
 
 Every node of a page's tree gets a density: its characters per tag, lowered
 where much of its text is link text compared with the page as a whole.  A
-node's density sum adds those of the blocks right below it; bold words and line
-breaks are part of their block.  Content lies around the node with the largest
-sum.  If an article or main element encloses it, all such elements and top
-headings are kept whole, and outside them each part as dense as the thinnest
-node on the path from there to the body.  Otherwise the whole page is kept,
-without lists of links beside the densest node.
-
-Menus, footers, forms and the like never count as text, whatever their density,
-unless they hold an article, a main element or a top heading: then they wrap the
-content.  So does what only a class, id or role marks, or a form, if it holds
-most of the page's text.
+node's density sum adds those of its text and of the blocks right below it; bold
+words and line breaks are part of their block.  The node with the largest sum is
+the densest part of the text.  It is widened to the article or main element
+around it, or else to the node that also holds its heading and loose text.
+
+Outside that node, a part of the page counts if it is as dense as the thinnest
+node on the path from the densest part to the body, if it is a further section
+of the same kind, or if it is the top heading of a text that has none.
+
+Menus, footers, adverts, comments and the like never count as text.  Names such
+as ``sidebar`` or ``header`` are also given to what surrounds a whole page, so
+such a part stays if it holds every article of the page, or most of its text
+where there is no article.
 """
 
 from __future__ import annotations
@@ -37,63 +39,70 @@ BLOCK = frozenset("address article aside blockquote body center dd details dialo
 # elements that never show text of an article
 SILENT = frozenset("script style noscript template button select textarea iframe object svg canvas head title input "
                    "label".split())
-# elements that are no part of an article unless they wrap one
+# elements, classes, ids and roles of parts that are never text of the article
 ASIDE = frozenset("nav footer aside menu dialog".split())
-WHOLE = frozenset("article main h1".split())
-# classes, ids and roles that mark such parts
-MARKED = frozenset("ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar "
-                   "navigation menu breadcrumb breadcrumbs sidebar footer header masthead comment comments respond replies "
-                   "cookie cookies consent notice newsletter subscribe signup popup modal share sharing social related "
-                   "recommended widget toolbar pagination pager search login complementary contentinfo "
-                   "site-header site-footer page-footer main-nav main-menu site-navigation nav-menu side-bar comment-list "
-                   "comments-area comment-body comment-form cookie-banner cookie-notice cookie-consent related-posts "
-                   "related-articles share-buttons social-share social-links newsletter-signup search-form ad-banner "
-                   "ad-container ad-slot".split())
+NOISE = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion breadcrumb breadcrumbs "
+                  "comment comments respond replies cookie cookies consent notice newsletter subscribe signup share sharing "
+                  "related recommended pagination pager complementary contentinfo site-header site-footer page-footer "
+                  "main-nav main-menu site-navigation nav-menu comment-list comments-area comment-body comment-form "
+                  "cookie-banner cookie-notice cookie-consent related-posts related-articles share-buttons social-share "
+                  "social-links newsletter-signup search-form ad-banner ad-container ad-slot".split())
+# names of places on a page, which may also surround its text
+PLACES = frozenset("banner nav navbar navigation menu sidebar side-bar footer header masthead popup modal social widget "
+                   "toolbar search login".split())
+ARTICLES = frozenset(("article", "main"))
+# blocks that lay out a page; all others are text of what surrounds them
+LAYOUT = frozenset("html body div center table tbody tr td section article main".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "aside", "marked", "item", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "kind", "parent", "parts", "aside", "marked", "item", "chars", "tags", "link_chars", "link_tags",
+                 "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, marked: bool):
-        self.tag, self.parent, self.marked, self.aside, self.parts = tag, parent, marked, False, []
+    def __init__(self, tag: str, parent: Node | None, names: list[str], marked: frozenset | None):
+        self.tag, self.kind, self.parent, self.marked, self.aside, self.parts = tag, names, parent, marked, False, []
         # the open paragraph or list item that a new block would end
         self.item = self if tag in ("p", "li") else None if tag in BLOCK or parent is None else parent.item
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def _marked(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in ASIDE or tag == "form" or tag == "header" and not inside_article:
-        return True
-    if tag in ("body", "html") or not attributes:
-        return False
-    return not MARKED.isdisjoint(" ".join(filter(None, sum(NAMES.findall(attributes), ()))).lower().split())
+def _names(attributes: str) -> list[str]:
+    """The words of a tag's class, id and role."""
+    return " ".join(filter(None, sum(NAMES.findall(attributes), ()))).lower().split() if attributes else []
+
+
+def _marked(tag: str, names: list[str], inside_article: bool) -> frozenset | None:
+    """``NOISE`` or ``PLACES``, as a node's tag or names say, or None."""
+    if tag in ("body", "html"):
+        return None
+    if tag in ASIDE or not NOISE.isdisjoint(names):
+        return NOISE
+    return PLACES if tag == "form" or tag == "header" and not inside_article or not PLACES.isdisjoint(names) else None
 
 
 def set_asides(nodes: list[Node]) -> None:
     """Decide which nodes are no part of the text, now that all they hold is known."""
-    plain, holds = dict.fromkeys(nodes, 0), set()
+    plain, articles, page = dict.fromkeys(nodes, 0), dict.fromkeys(nodes, 0), nodes[0]
     for node in reversed(nodes):
-        if node.tag in SILENT:
+        if node.tag in SILENT or node.marked is NOISE:
+            plain[node] = articles[node] = 0
             continue
         # text of links is left out, or a long menu would pass for most of a page
         plain[node] = 0 if node.tag == "a" else plain[node] + sum(len(p.strip()) for p in node.parts if isinstance(p, str))
-        # comments and teasers are often article elements themselves
-        if node.tag in WHOLE and not (node.tag == "article" and node.marked):
-            holds.add(node)
+        articles[node] += node.tag in ARTICLES
         if node.parent is not None:
             plain[node.parent] += plain[node]
-            if node in holds:
-                holds.add(node.parent)
+            articles[node.parent] += articles[node]
     for node in nodes:
-        most = node.tag not in ASIDE and 2 * plain[node] > plain[nodes[0]]
-        wrapper = node in holds or node.tag == "article" or most
-        node.aside = node.tag in SILENT or node.marked and not wrapper or node.parent is not None and node.parent.aside
+        around = articles[node] == articles[page] if articles[page] else 2 * plain[node] > plain[page]
+        node.aside = (node.tag in SILENT or node.marked is NOISE or node.marked is PLACES and not around
+                      or node.parent is not None and node.parent.aside)
 
 
 def parse(page: str) -> list[Node]:
     """The page's nodes in page order, the root first; text stands between child nodes in ``parts``."""
-    root = node = Node("html", None, False)
+    root = node = Node("html", None, [], None)
     nodes, at, articles, quoted = [root], 0, 0, True
     while True:
         match = TOKEN.search(page, at)
@@ -120,13 +129,14 @@ def parse(page: str) -> list[Node]:
                 # a stray end tag of a phrase does not close the block around it
                 up = None if up.tag in BLOCK and tag not in BLOCK else up.parent
             if up is not None and up.parent is not None:
-                articles -= up.tag in ("article", "main")
+                articles -= up.tag in ARTICLES
                 node = up.parent
             continue
         if tag in BLOCK:
             while node.item is not None and (node.item.tag == "p" or tag == "li"):
                 node = node.item.parent
-        child = Node(tag, node, _marked(tag, attributes, articles > 0))
+        names = _names(attributes)
+        child = Node(tag, node, names, _marked(tag, names, articles > 0))
         node.parts.append(child)
         nodes.append(child)
         if tag in RAW:
@@ -134,13 +144,14 @@ def parse(page: str) -> list[Node]:
             at = end.end() if end else len(page)
         elif tag not in VOID and not attributes.endswith("/"):
             node = child
-            articles += tag in ("article", "main")
+            articles += tag in ARTICLES
 
 
 def measure(nodes: list[Node]) -> None:
     """Set every node's density and density sum."""
+    loose = {}
     for node in reversed(nodes):
-        own = 0 if node.aside else sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        own = loose[node] = 0 if node.aside else sum(len(p.strip()) for p in node.parts if isinstance(p, str))
         node.chars += own
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
@@ -150,14 +161,22 @@ def measure(nodes: list[Node]) -> None:
             up.link_chars, up.link_tags = up.link_chars + node.link_chars, up.link_tags + node.link_tags
     page = nodes[0]
     share = page.link_chars / max(page.chars, 1)
+
+    def density(chars: int, tags: int, link_chars: int, link_tags: int) -> float:
+        plain = max(chars - link_chars, 1)
+        base = math.log(chars * max(link_chars, 1) / plain + share * chars + math.e)
+        ratio = chars / max(link_chars, 1) * max(tags, 1) / max(link_tags, 1)
+        return chars / max(tags, 1) * max(math.log(max(ratio, 1.0)) / base, 0.0)
+
     for node in reversed(nodes):
         if node.chars:
-            plain = max(node.chars - node.link_chars, 1)
-            base = math.log(node.chars * max(node.link_chars, 1) / plain + share * node.chars + math.e)
-            ratio = node.chars / max(node.link_chars, 1) * max(node.tags, 1) / max(node.link_tags, 1)
-            node.density = node.chars / max(node.tags, 1) * max(math.log(max(ratio, 1.0)) / base, 0.0)
-        if node.parent is not None:
-            node.parent.total += node.density if node.tag in BLOCK else node.total
+            node.density = density(node.chars, node.tags, node.link_chars, node.link_tags)
+        if loose[node] and node.tag != "a":
+            node.total += density(loose[node], 1, 0, 0)
+        up = node.parent
+        # the parts that a page is laid out in do not add up to one text
+        if up is not None and not (up.tag in ("html", "body") and node.tag in LAYOUT):
+            up.total += node.density if node.tag in BLOCK else node.total
 
 
 def _drop_link_lists(nodes: list[Node], top: Node) -> None:
@@ -174,24 +193,69 @@ def _drop_link_lists(nodes: list[Node], top: Node) -> None:
             node.aside = True
 
 
+def _has_text(node: Node) -> bool:
+    """Whether headings, paragraphs, lists or loose words stand right in a node."""
+    return any(p.strip() if isinstance(p, str) else not p.aside and p.tag not in LAYOUT and p.chars > p.link_chars
+               for p in node.parts)
+
+
+def _titled(node: Node) -> bool:
+    waiting = [node]
+    while waiting:
+        node = waiting.pop()
+        if node.tag == "h1" and node.chars:
+            return True
+        waiting += [p for p in node.parts if isinstance(p, Node) and not p.aside]
+    return False
+
+
+def _widened(top: Node) -> Node:
+    """The node that holds all of the text of which ``top`` is the densest part."""
+    path = [top]
+    while path[-1].parent is not None:
+        path.append(path[-1].parent)
+    for node in reversed(path):
+        if node.tag in ARTICLES:
+            return node
+    for node, up in zip(path, path[1:]):
+        if node.tag in LAYOUT and (up.tag in ("html", "body") or _titled(node) or not _has_text(up)):
+            return node
+    return path[-1]
+
+
 def content(nodes: list[Node]) -> list[Node]:
     """The roots of the subtrees that hold the main text, in page order."""
     top = path = max((n for n in nodes if n.tag in BLOCK and not n.aside), key=lambda n: n.total)
-    threshold, above, enclosed = top.density, set(), top.tag in ("article", "main")
+    threshold = top.density
     while path.parent is not None and path.tag != "body":
-        threshold, path = min(threshold, path.density), path.parent
-        above.add(path)
-        enclosed = enclosed or path.tag in ("article", "main")
-    if not enclosed:
+        path = path.parent
+        threshold = min(threshold, path.density)
+    text, above = _widened(top), set()
+    if text.tag not in ARTICLES:
         _drop_link_lists(nodes, top)
-        return nodes[:1]
+    if text.tag in ("html", "body"):
+        for part in text.parts:
+            if isinstance(part, Node) and part.tag in ("div", "center", "table") and part.density < threshold:
+                part.aside = True
+        return [text]
+    up = text.parent
+    while up is not None:
+        above.add(up)
+        up = up.parent
+    titled = _titled(text)
+
+    def belongs(node: Node) -> bool:
+        alike = node.parent is text.parent and node.tag == text.tag and node.kind == text.kind
+        return (node is text or node.density >= threshold or node.tag == "h1" and not titled
+                or alike and (node.tag not in ("div", "td") or bool(node.kind)))
+
     kept, waiting = [], [nodes[0]]
     while waiting:
         node = waiting.pop()
-        if node.tag in WHOLE or node not in above and node is not nodes[0] and node.density >= threshold:
-            kept.append(node)
-        else:
+        if node in above:
             waiting += reversed([p for p in node.parts if isinstance(p, Node) and not p.aside])
+        elif belongs(node):
+            kept.append(node)
     return kept
 
 
@@ -232,7 +296,12 @@ def main_text(page: str | None) -> str:
 
 
 def extract(pages: DataFrame, page: str = "html", name: str = "text") -> DataFrame:
-    """``pages`` with the column ``page`` replaced by the main text as ``name``; other columns are kept."""
+    """``pages`` with the column ``page`` replaced by the main text as ``name``.
+
+    Other columns are kept, but for one that is already called ``name``.
+    """
+    if name != page:
+        pages = pages.drop(name)
     at = pages.columns.index(page)
     names = [name if i == at else c for i, c in enumerate(pages.columns)]
 

@@ -288,6 +288,34 @@ def test_every_section_of_an_article_is_kept(around):
     assert html_text.main_text(page).split("\n") == ["Direct text", "T", *[long] * 4, "S", short]
 
 
+# made-up page furniture around a short article
+STORY = "<h1>Tide tables</h1><p>" + "The harbour falls dry twice a day. " * 5 + "</p><p>" + "Boats wait for the flood. " * 6 + "</p>"
+TOLD = ["Tide tables", ("The harbour falls dry twice a day. " * 5).strip(), ("Boats wait for the flood. " * 6).strip()]
+
+
+@pytest.mark.parametrize("page", [
+    f"<header><h1>Harbour News</h1></header><article>{STORY}</article>",
+    f"<article>{STORY}</article><aside><article><h2>Also new</h2><p>Ten ways to tie a knot</p></article></aside>",
+    f"<article>{STORY}</article><div><article class='comment'><p>{'What a lovely read, thank you. ' * 20}</p></article></div>",
+    f"<div>Harbour News, since 1904</div><div><div>{STORY}</div><div><h3>Weather</h3><p>Fair, some wind</p></div></div>"
+    "<div>Copyright Harbour News</div>",
+    f"<div>Harbour News</div><div>{STORY}</div><div>Call us any day from nine to five</div><div>Copyright 2026</div>",
+    f"<div class=sidebar><p>{'About this paper and its people. ' * 30}</p></div><article>{STORY}</article>",
+    f"<div>{STORY}</div><div class=comments><article><p>{'I was there too. ' * 80}</p></article></div>",
+    f"<table><tr><td><a href=/>Home</a><a href=/n>News</a></td><td>{STORY}</td></tr></table>",
+    f"<form><div>{STORY}</div></form><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul>",
+    f"{STORY}<div>Copyright Harbour News</div>",
+])
+def test_density_leaves_page_furniture_out(page):
+    assert html_text.main_text(f"<html><body>{page}</body></html>").split("\n") == TOLD
+
+
+def test_extracted_text_replaces_a_column_of_that_name(spark):
+    pages = spark.createDataFrame([(1, "old", "<p>new"), (2, "old", None)], "page_id long, text string, html string")
+    assert [tuple(r) for r in html_text.extract(pages).orderBy("page_id").collect()] == [(1, "new"), (2, "")]
+    assert html_text.extract(pages.limit(0)).columns == ["page_id", "text"]
+
+
 def test_archive_returns_exact_records(spark, tmp_path):
     pages = spark.createDataFrame([(3, "u", "same"), (1, "u", "same"), (1, "u", "same"), (5, None, None), (None, "u", "é")],
                                   "page_id long, url string, html string")
