@@ -141,6 +141,35 @@ def normalize_players(records: DataFrame) -> DataFrame:
     )
 
 
+def feed_reconciliation(player_feed: DataFrame, feed_pages: DataFrame) -> DataFrame:
+    """What became of every record of every landed page, per (sync_run, page_offset).
+
+    A landed record is out of scope, rejected, superseded by a later record of
+    its player, or stored.  ``missing`` is what the page announced beyond that.
+    The rules are checked where the feed is read, so only keys are shuffled.
+    """
+    page = ["sync_run", "page_offset"]
+    cut = F.coalesce(F.col("page_offset") >= F.col("cut_offset"), F.lit(False))
+    records = (player_feed.join(page_cuts(feed_pages), "sync_run", "left")
+               .withColumn("errors", rule_list(player_rules()))
+               .select(*FEED_ORDER, "source_player_id", F.when(cut, "out_of_scope").when(F.size("errors") > 0, "rejected")
+                       .otherwise("accepted").alias("fate")))
+    fates = (records.groupBy(*FEED_ORDER).agg(F.count(F.lit(1)).alias("copies"), F.first("fate").alias("fate"))
+             .groupBy(*page).agg(F.count(F.lit(1)).alias("landed"), (F.sum("copies") - F.count(F.lit(1))).alias("repeats"),
+                                 *[F.count_if(F.col("fate") == f).alias(f) for f in ("out_of_scope", "rejected", "accepted")]))
+    stored = (records.filter("fate = 'accepted'").groupBy("source_player_id").agg(F.max(F.struct(*FEED_ORDER)).alias("last"))
+              .groupBy("last.sync_run", "last.page_offset").agg(F.count(F.lit(1)).alias("stored")))
+    pages = feed_pages.dropDuplicates(page).select(*page, "status", "record_count")
+
+    def number(c):
+        return F.coalesce(F.col(c), F.lit(0))
+
+    return pages.join(fates, page, "full").join(stored, page, "left").select(
+        *page, "status", "record_count", *[number(c).alias(c) for c in ("landed", "repeats", "out_of_scope", "rejected")],
+        (number("accepted") - number("stored")).alias("superseded"), number("stored").alias("stored"),
+        (F.col("record_count") - number("landed")).alias("missing"))
+
+
 def first_seen_players(scope: DataFrame) -> DataFrame:
     """The first record in feed order per player, as the legacy export keeps it.
 

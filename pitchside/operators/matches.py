@@ -163,7 +163,7 @@ def team_results(team_match: DataFrame) -> DataFrame:
             "match_id", F.col(f"{me}.match_date").alias("match_date"),
             F.col(f"{me}.competition_name").alias("competition_name"),
             F.col(f"{me}.season_name").alias("season_name"),
-            F.col(f"{me}.team_id").alias("team_id"),
+            F.col(f"{me}.team_id").alias("team_id"), F.col(f"{other}.team_id").alias("opponent_id"),
             _goals(me).alias("gf"), _goals(other).alias("ga"))
 
     return side_rows("home", "away").unionByName(side_rows("away", "home"))

@@ -249,3 +249,19 @@ def table_counts(counts: dict) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def contract_expiry_outlook(players: DataFrame) -> DataFrame:
+    """Per club and year: players whose contract ends then, with their value and its share of the club's.
+
+    Players without a known expiry form a row of their own; players without a
+    club are left out.  A club without any value has NULL shares.
+    """
+    club = Window.partitionBy("current_team_id")
+    years = (players.filter(F.col("current_team_id").isNotNull())
+             .groupBy("current_team_id", F.year("contract_expiry").alias("expiry_year"))
+             .agg(F.max("current_team").alias("current_team"), F.count(F.lit(1)).alias("players"),
+                  F.sum(F.coalesce("xtv", F.lit(0).cast("decimal(15,2)"))).alias("xtv_total")))
+    return years.select(
+        "current_team_id", F.max("current_team").over(club).alias("current_team"), "expiry_year", "players", "xtv_total",
+        F.try_divide(F.col("xtv_total").cast("double"), F.sum("xtv_total").over(club).cast("double")).alias("value_share"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pitchside.functions.columns import decode_number_list
 from pitchside.operators import events as ev
 from pitchside.operators import matches as mt
+from pitchside.operators import seasons as se
 from pitchside.sources.tables import read_table
 
 DEFAULT_FOCUS_TEAM = 3999000017
@@ -77,6 +78,20 @@ def possession_value_grid(spark, root):
                                                         "value double")
 
 
+def player_season_profiles(spark, root):
+    return se.player_season_profiles(*(read_table(spark, root, t) for t in (
+        "player_match_stats", "team_match_stats", "match_events", "player_season_stats")))
+
+
+def expected_points(spark, root):
+    return se.expected_points(read_table(spark, root, "team_match_stats"), _events(spark, root))
+
+
+def match_previews(spark, root):
+    return se.match_previews(read_table(spark, root, "match_list"), read_table(spark, root, "team_match_stats"),
+                             _events(spark, root))
+
+
 def match_data_check(spark, root):
     """Matches with holes in their data or two different scores, to be downloaded again."""
     events = _events(spark, root)
@@ -512,3 +527,28 @@ SELECT match_id, match_status,
        CASE WHEN in_stats AND in_events THEN agrees END AS score_agrees
 FROM parts
 """
+
+PLAYER_SEASON_PROFILES_SQL = """
+WITH ev AS (SELECT DISTINCT ON (match_id, file_seq) * FROM match_events),
+seasons AS (SELECT DISTINCT match_id, team_id, season_name FROM team_match_stats),
+rows AS (SELECT p.*, s.season_name FROM player_match_stats p LEFT JOIN seasons s USING (match_id, team_id)),
+acts AS (
+  SELECT r.player_id, r.team_id, r.season_name, count(*) FILTER (type = 'Pass') AS passes,
+         count(*) FILTER (type = 'Pass' AND pass_outcome IS NULL) AS completed, sum(obv_total_net) AS obv
+  FROM ev JOIN (SELECT DISTINCT match_id, team_id, player_id, season_name FROM rows) r USING (match_id, team_id, player_id)
+  GROUP BY ALL),
+sums AS (
+  SELECT player_id, team_id, season_name, arg_max(player_name, (match_date, match_id)) AS player_name, count(*) AS matches,
+         sum(player_match_minutes) AS minutes, sum(player_match_goals)::BIGINT AS goals, sum(player_match_np_xg) AS np_xg,
+         sum(player_match_tackles)::BIGINT AS tackles, sum(player_match_interceptions)::BIGINT AS interceptions
+  FROM rows GROUP BY player_id, team_id, season_name),
+vendor AS (SELECT DISTINCT ON (player_id, team_id, season_name) * FROM player_season_stats),
+whole AS (
+  SELECT s.*, coalesce(a.passes, 0) AS passes, coalesce(a.completed, 0) AS passes_completed, coalesce(a.obv, 0) AS obv
+  FROM sums s LEFT JOIN acts a ON s.player_id = a.player_id AND s.team_id = a.team_id
+                              AND s.season_name IS NOT DISTINCT FROM a.season_name)
+SELECT w.*, 90 * goals / nullif(minutes, 0) AS goals_90, 90 * np_xg / nullif(minutes, 0) AS np_xg_90,
+       90 * passes / nullif(minutes, 0) AS passes_90, 90 * obv / nullif(minutes, 0) AS obv_90,
+       v.player_season_np_xg_90 AS vendor_np_xg_90
+FROM whole w LEFT JOIN vendor v USING (player_id, team_id, season_name)
+"""

@@ -70,5 +70,7 @@ ORACLE_SQL = {
     "player_versions": scouting.PLAYER_VERSIONS_SQL,
     "club_transfer_balance": scouting.CLUB_TRANSFER_BALANCE_SQL,
     "match_data_check": matches.MATCH_DATA_CHECK_SQL,
+    "player_season_profiles": matches.PLAYER_SEASON_PROFILES_SQL,
+    "contract_expiry_outlook": scouting.CONTRACT_EXPIRY_OUTLOOK_SQL,
     "ingest_competitions_audit": ingest.COMPETITION_LANDINGS_SQL,
 }

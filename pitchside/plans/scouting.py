@@ -79,6 +79,14 @@ def countries(spark, root):
     return country_table(spark, root)
 
 
+def feed_reconciliation(spark, root):
+    return fd.feed_reconciliation(read_table(spark, root, "player_feed"), read_table(spark, root, "feed_pages"))
+
+
+def contract_expiry_outlook(spark, root):
+    return sm.contract_expiry_outlook(player_table(spark, root, ["current_team_id", "current_team", "contract_expiry", "xtv"]))
+
+
 def first_seen_players(spark, root):
     return fd.first_seen_players(scope(spark, root)).select(
         "sync_run", "page_offset", "page_pos", "source_player_id", "name", "rating")
@@ -1066,3 +1074,12 @@ SELECT team_id, max(team) AS team, coalesce(any_value(arrivals), 0) AS arrivals,
        (coalesce(any_value(p.fees), 0) - coalesce(any_value(r.fees), 0))::BIGINT AS net_spend
 FROM moves LEFT JOIN paid p USING (team_id) LEFT JOIN received r USING (team_id) GROUP BY team_id
 """
+
+CONTRACT_EXPIRY_OUTLOOK_SQL = _WITH_PLAYERS + """
+, named AS (SELECT current_team_id, max(current_team COLLATE "binary") AS current_team FROM players GROUP BY current_team_id)
+, years AS (
+  SELECT current_team_id, year(contract_expiry::DATE) AS expiry_year, count(*) AS players, sum(coalesce(xtv, 0)) AS xtv_total
+  FROM players WHERE current_team_id IS NOT NULL GROUP BY ALL)
+SELECT y.*, current_team, xtv_total::DOUBLE / nullif(sum(xtv_total) OVER (PARTITION BY current_team_id), 0)::DOUBLE AS value_share
+FROM years y JOIN named USING (current_team_id)
+"""
