@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from pitchside.llm.batches import slices
 
 WINDOW = 10
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 512 << 10     # an automaton takes about 400 times its item text, so some 200 MB a worker
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
 # every byte that is no part of a word becomes a space; multi-byte characters are kept as they are

@@ -1,8 +1,8 @@
 """Order MinHash fingerprints: signatures that react to the order of words, not only to their set.
 
-A text's k-mers (runs of ``K`` space-separated words, or of characters where
-spaces are rare; the last ones are shorter) are numbered by occurrence, so a
-repeated k-mer counts each time.  Every occurrence gets one hash, whose top bits
+A text's k-mers are runs of ``K`` space-separated words; the last ones are
+shorter.  Words too long for one, as in scripts without spaces, are taken by
+characters.  K-mers are numbered by occurrence, so a repeated one counts each time.  Every occurrence gets one hash, whose top bits
 choose one of ``SLOTS`` slots.  Each slot ranks all k-mers: first those that chose
 it, then the others by a hash of their own for that slot, which only short texts
 need.  A slot keeps the ``KEEP`` first ones, puts them back into text order and
@@ -24,7 +24,7 @@ K = 3
 KEEP = 2
 SLOTS = 64
 PLACE_BITS = 28          # a k-mer's place in the text, kept beside its hash in one long
-LONG_WORD = 12           # characters a word on average, above which a text is taken by characters
+LONG_WORD = 16           # characters, above which a word is taken by characters
 LOWEST = -(1 << 63)
 
 
@@ -81,8 +81,9 @@ def add_signature(df: DataFrame, text: str, name: str) -> DataFrame:
     every = F.sequence(F.lit(-SLOTS // 2).cast("long"), F.lit(SLOTS // 2 - 1).cast("long"))
     lacking = F.filter(every, lambda v: ~F.exists(full, lambda y: F.shiftright(y, 26) == F.pmod(v, F.lit(SLOTS))))
     value = F.coalesce(F.col(text), F.lit(""))
-    by_word = F.split(value, " ")
-    return (df.withColumn(w, F.when(F.length(value) > LONG_WORD * F.size(by_word), F.split(value, "")).otherwise(by_word))
+    pieces = F.flatten(F.transform(F.split(value, " "), lambda word: F.when(
+        F.length(word) > LONG_WORD, F.split(word, "")).otherwise(F.array(word))))
+    return (df.withColumn(w, pieces)
             .withColumn(s, F.sort_array(F.transform(words, packed)))
             .withColumn(o, F.sort_array(F.transform(kmers, number_repeat)))
             .withColumn(t, F.filter(numbered, lambda x, i: ~_slot(F.get(numbered, i - KEEP)).eqNullSafe(_slot(x))))

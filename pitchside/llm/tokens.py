@@ -56,13 +56,18 @@ class Remembered(dict):
 
 
 class Encoder:
-    """Encodes texts to little-endian 32-bit ids, remembering about ``most_known`` short chunks."""
+    """Encodes texts to little-endian 32-bit ids, remembering about ``most_known`` short chunks.
+
+    A special string inside a text, such as an end-of-text mark, gets its own
+    id, as the library reads it by default.
+    """
 
     def __init__(self, path: str, most_known: int = KNOWN_CHUNKS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        # the end-of-text string inside a document is ordinary text
-        self.tokenizer.encode_special_tokens = True
+        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special = {text: struct.pack("<I", i) for text, i in special.items()}
+        self.special_text = re.compile(f"({'|'.join(map(re.escape, special))})")
         self.model = self.tokenizer.model
         self.known = Remembered(self._encode, most_known)
         self.spelling = {ord(c): self._spelled(c) for c in map(chr, range(32, 256)) if WORD.fullmatch(c) or c == " "}
@@ -81,6 +86,11 @@ class Encoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: str) -> bytes:
+        if any(mark in text for mark in self.special):
+            return b"".join(self.special.get(part) or self._plain(part) for part in self.special_text.split(text))
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         return b"".join(map(self.known.__getitem__, CHUNK.findall(text)))
 
 

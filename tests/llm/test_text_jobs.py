@@ -74,13 +74,21 @@ def test_fingerprints_of_short_texts_and_of_texts_without_spaces(spark):
     assert len(c & d) > 0.3 * len(c)
 
 
+def test_fingerprints_of_texts_in_two_scripts(spark):
+    # made-up text; an edit that takes away the smaller part leaves a text in the other script alone
+    words, signs = [f"w{i}" for i in range(400)], [chr(0x4E00 + 7 * i) for i in range(400)]
+    texts = [" ".join(words + ["".join(signs[:100])]), " ".join(words), " ".join(["".join(signs)] + words[:100]), "".join(signs)]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    a, b, c, d = (set(r.s) for r in order_minhash.add_signature(df, "text", "s").orderBy("i").collect())
+    assert len(a & b) > 20 and len(c & d) > 20   # about 0.8 ** 2 of 64 slots
+
+
 def test_encoder_equals_library():
     rng = random.Random(1)
     parts = list("ab'sre  \n\t\x1c\x85\xa0 .,!é́İΣσ漢1234<|>Éß") + ["'ll", "<|endoftext|>", "\r\n", "word"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(40))) for _ in range(3000)]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         library, encode = Tokenizer.from_file(vocabulary(name)), Encoder(vocabulary(name), 500)
-        library.encode_special_tokens = True
         for text, whole in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
             assert np.frombuffer(encode(text), "<u4").tolist() == whole.ids
 
