@@ -174,8 +174,12 @@ def add_spans(docs: DataFrame, tagger: Tagger | None, text: str = "text", name:
 
     Offsets count code points.  Null and empty texts have no spans.  With
     ``mask`` the text itself is returned with each span replaced by its kind in
-    angle brackets; where spans overlap, the first one covers the rest.
+    angle brackets; where spans overlap, the first one covers the rest.  A column
+    of ``docs`` that is already called ``name`` is replaced.
     """
+    if name == text:
+        raise ValueError(f"the spans need a name other than that of the text column, {text!r}")
+    docs = docs.drop(name)
     at, names = docs.columns.index(text), docs.columns
 
     def work(batches):

@@ -255,6 +255,8 @@ def test_personal_data(spark, docs, none):
     assert "<EMAIL>" in masked and "4111" not in masked
     out = private_data.add_spans(docs, tagger, name="found")
     assert out.columns == [*docs.columns, "found"] and out.filter("size(found) > 0").count() == 0
+    again = private_data.add_spans(docs, None)  # these rows already have a column called spans
+    assert sorted(again.columns) == sorted(docs.columns) and again.filter("size(spans) > 0").count() == 0
     assert not private_data.train(none).trained and private_data.add_spans(none, None, name="found").count() == 0
 
 
