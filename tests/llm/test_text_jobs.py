@@ -225,6 +225,15 @@ def test_shingle_join_equals_brute_force(spark, tile):
     assert {tuple(r) for r in found.collect()} == _groups(rows, 4, 85)
 
 
+def test_a_common_passage_makes_no_candidates(spark):
+    # made up for the test: every text holds the same 40 words, followed by 60 of its own
+    passage = " ".join(f"common{i}" for i in range(40))
+    rows = [(passage + " " + " ".join(f"w{n}x{i}" for i in range(60)),) for n in range(200)]
+    rows.append((rows[7][0] + " end",))
+    shared = ngram_join._shared_shingles(spark.createDataFrame(rows, "text string"), 4, (85, 100))
+    assert shared.select("node").distinct().count() == 2
+
+
 def test_drop_similar(docs, none):
     kept = ngram_join.drop_similar(docs)
     assert kept.columns == docs.columns and ngram_join.drop_similar(none).count() == 0
