@@ -234,6 +234,16 @@ def test_a_common_passage_makes_no_candidates(spark):
     assert shared.select("node").distinct().count() == 2
 
 
+def test_rare_shingles_of_similar_sets_meet():
+    random = np.random.default_rng(3)
+    counts = random.integers(0, 5, ngram_join.COUNTERS).astype(np.int32)
+    for n in [*range(1, 60), 400]:
+        whole = np.unique(random.integers(0, 1 << 63, n, np.uint64))
+        part = np.delete(whole, random.choice(n, n * 15 // 100, replace=False))  # just similar enough
+        rare = [ngram_join.rare_shingles(s, counts, (85, 100)) for s in (whole, part)]
+        assert np.intersect1d(*rare).size
+
+
 def test_drop_similar(docs, none):
     kept = ngram_join.drop_similar(docs)
     assert kept.columns == docs.columns and ngram_join.drop_similar(none).count() == 0
