@@ -1,5 +1,7 @@
 """A warehouse must come out the same when a page lands late or a job breaks off half-way."""
 
+import os
+
 import pytest
 
 from conftest import data_dir
@@ -69,6 +71,12 @@ def test_pass_network_tables_are_written(spark, scratch):
     assert ends.join(nodes, ["match_id", "player_id"], "left_anti").count() == 0
 
 
+def test_several_tasks_write_many_small_matches(spark, scratch):
+    publish.write_match_partitions(spark.range(40).selectExpr("id as match_id", "id as n"), scratch, ["match_id"])
+    written = {f.split("-")[1] for _, _, files in os.walk(scratch) for f in files if f.startswith("part-")}
+    assert len(written) > 1
+
+
 def test_insert_only_merge_is_written(spark, scratch):
     merged = scouting.insert_missing_players(spark, data_dir("sf0.001"), out=scratch)
     assert _rows(WarehouseStore(spark, scratch).latest("players")) == _rows(merged) != []
