@@ -77,6 +77,13 @@ def test_several_tasks_write_many_small_matches(spark, scratch):
     assert len(written) > 1
 
 
+def test_enriched_matches_are_not_read_back(spark, scratch):
+    rows = publish.enrich_team_match(spark, data_dir("sf0.001"), scratch)
+    assert rows.inputFiles() == []     # one file per match would be listed and opened again
+    stored = publish.read_match_partitions(spark, f"{scratch}/team_match_enriched")
+    assert _rows(stored.select(*rows.columns)) == _rows(rows) != []
+
+
 def test_insert_only_merge_is_written(spark, scratch):
     merged = scouting.insert_missing_players(spark, data_dir("sf0.001"), out=scratch)
     assert _rows(WarehouseStore(spark, scratch).latest("players")) == _rows(merged) != []
