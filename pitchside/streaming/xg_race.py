@@ -21,6 +21,7 @@ from pitchside.operators.events import RACE_COLUMNS, xg_race
 from pitchside.session import scratch_folder
 from pitchside.sources.schemas import MATCH_EVENTS
 from pitchside.sources.store import WarehouseStore
+from pitchside.streaming.backlog import files_for_batches
 
 BUCKETS = 32
 
@@ -66,9 +67,10 @@ def read_race(spark: SparkSession, out: str) -> DataFrame:
 def live_xg_race(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int | None = 8) -> DataFrame:
     """Stream all files of the landed match events and return the races.
 
-    With ``out``, a later call goes on where the last one stopped.
+    With ``out``, a later call goes on where the last one stopped.  A batch
+    takes ``files_per_batch`` files, and more of a large backlog.
     """
-    out = out or scratch_folder(spark, "xg-race")
-    start_live_xg_race(spark, f"{root}/match_events*.parquet", f"{out}/tables", f"{out}/checkpoint",
-                       files_per_batch).awaitTermination()
+    out, landing = out or scratch_folder(spark, "xg-race"), f"{root}/match_events*.parquet"
+    start_live_xg_race(spark, landing, f"{out}/tables", f"{out}/checkpoint",
+                       files_for_batches(spark, landing, MATCH_EVENTS, files_per_batch)).awaitTermination()
     return read_race(spark, f"{out}/tables")

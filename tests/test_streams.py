@@ -10,7 +10,7 @@ from pitchside.operators import warehouse as wh
 from pitchside.plans import matches, scouting
 from pitchside.sources.store import WarehouseStore
 from pitchside.sources.tables import read_table
-from pitchside.streaming import player_sync, xg_race
+from pitchside.streaming import backlog, player_sync, xg_race
 
 
 def rows(df, columns):
@@ -94,3 +94,10 @@ def test_jobs_stream_the_landed_tables(spark):
     root = data_dir("sf0.001")
     assert player_sync.sync_players_incremental(spark, root).count() == scouting.player_table(spark, root, ["source_player_id"]).count()
     assert xg_race.live_xg_race(spark, root).count() == matches.xg_race(spark, root).count()
+
+
+def test_a_backlog_of_events_takes_few_batches(spark, scratch):
+    events = read_table(spark, data_dir("sf0.001"), "match_events").limit(500)
+    land(events, f"{scratch}/match_events.parquet", F.hash("file_seq"), 5)
+    xg_race.live_xg_race(spark, scratch, f"{scratch}/out", files_per_batch=1)
+    assert len(os.listdir(f"{scratch}/out/tables/events")) - 1 <= backlog.MOST_BATCHES    # one file marks success
