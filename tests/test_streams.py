@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from pitchside.operators import warehouse as wh
 from pitchside.plans import matches, scouting
+from pitchside.sources.schemas import PLAYER_FEED
 from pitchside.sources.store import WarehouseStore
 from pitchside.sources.tables import read_table
 from pitchside.streaming import backlog, player_sync, xg_race
@@ -101,3 +102,9 @@ def test_a_backlog_of_events_takes_few_batches(spark, scratch):
     land(events, f"{scratch}/match_events.parquet", F.hash("file_seq"), 5)
     xg_race.live_xg_race(spark, scratch, f"{scratch}/out", files_per_batch=1)
     assert len(os.listdir(f"{scratch}/out/tables/events")) - 1 <= backlog.MOST_BATCHES    # one file marks success
+
+
+def test_batches_of_player_pages_grow_with_the_backlog(spark, scratch):
+    land(read_table(spark, data_dir("sf0.001"), "player_feed").limit(90), f"{scratch}/feed", F.col("page_pos"), 9)
+    assert [backlog.files_for_batches(spark, f"{scratch}/feed", PLAYER_FEED, n) for n in (2, 8, None)] == [5, 8, None]
+    assert backlog.files_for_batches(spark, f"{scratch}/nothing", PLAYER_FEED, 8) == 8
