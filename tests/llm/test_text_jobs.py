@@ -8,13 +8,17 @@ import re
 import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
 from pitchside.llm import (balanced_sharding, decontamination, harmonic_packing, html_text, ngram_join, order_minhash,
                            page_archive, private_data, token_files, toxicity)
+from pitchside.llm.batches import BATCH_BYTES
+from pitchside.llm.components import settled
 from pitchside.llm.tagger import Tagger
 from pitchside.llm.tokens import Encoder, vocabulary
 from pitchside.session import build_session
@@ -244,6 +248,18 @@ def test_rare_shingles_of_similar_sets_meet():
         assert np.intersect1d(*rare).size
 
 
+def test_stored_steps_hand_python_little_text_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["n"])
+
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), F.lit(1 << 20)).alias("text"))
+    before = spark.conf.get(BATCH_BYTES)
+    found = [r.n for r in settled(texts.mapInArrow(sizes, "n long")).collect()]
+    assert sum(found) == 40 and max(found) <= 8
+    assert spark.conf.get(BATCH_BYTES) == before
+
+
 def test_drop_similar(docs, none):
     kept = ngram_join.drop_similar(docs)
     assert kept.columns == docs.columns and ngram_join.drop_similar(none).count() == 0
