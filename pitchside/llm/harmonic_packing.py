@@ -108,8 +108,8 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
                 schema=ARROW)
 
         for batch in slices(batches, 1):
-            yield emit([piece for key, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                        for piece in packer.add(key, encode(value or "") + end)])
+            yield emit([piece for key, ids in zip(batch.column(0).to_pylist(), encode.encode_all(batch.column(1)))
+                        for piece in packer.add(key, ids + end)])
         yield emit(packer.finish())
 
     return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(work, COLUMNS)

@@ -109,8 +109,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str =
             return out
 
         for batch in slices(batches, 1):
-            for key, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encode(value or "") + end
+            for key, ids in zip(batch.column(0).to_pylist(), encode.encode_all(batch.column(1))):
+                ids += end
                 keys.append(key)
                 sizes.append(len(ids) // 4)
                 held.append(ids)

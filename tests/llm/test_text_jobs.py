@@ -97,6 +97,20 @@ def test_encoder_equals_library():
             assert np.frombuffer(encode(text), "<u4").tolist() == whole.ids
 
 
+def test_the_new_words_of_a_batch_are_encoded_together():
+    # made-up words and marks, with single and repeated white space of all kinds around them
+    texts = ["", "flumberty (grobnick), Zwélfin's!", "\tqarplot\n\n\u00a0 vexomil\u3000 trunbop", "drelkin\nmoopsy***", "..flumberty"]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        encode, alone = Encoder(vocabulary(name)), []
+        one = encode.known.compute
+        encode.known.compute = lambda chunk: alone.append(chunk) or one(chunk)
+        found = encode.encode_all(pa.array([None, *texts]).slice(1))
+        whole = Tokenizer.from_file(vocabulary(name)).encode_batch(texts, add_special_tokens=False)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [w.ids for w in whole]
+        assert encode.encode_all(pa.array([None, ""])) == [b"", b""]
+        assert not {"flumberty", "grobnick", "drelkin", "moopsy"} & {chunk.strip() for chunk in alone}
+
+
 def test_packing_keeps_every_id_once(docs, none):
     path = vocabulary("word_bpe_49k.json")
     pieces = harmonic_packing.pack(docs, path).collect()
