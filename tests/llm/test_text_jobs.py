@@ -390,3 +390,10 @@ def test_archive_returns_exact_records(spark, tmp_path):
         assert body == (b"" if b"Type: revisit" in head else r.payload)
     page_archive.write_archive(pages.limit(0), f"{tmp_path}/b", "2026-01-05T00:00:00Z")
     assert page_archive.read_records(spark, f"{tmp_path}/b").count() == 0
+
+
+def test_copies_in_many_tasks_are_no_crowd(spark):
+    texts = [" ".join(f"w{i}" for i in range(60)), " ".join(f"w{i}" for i in range(1, 61))]
+    copies = spark.createDataFrame([(t,) for t in texts * 40], "text string").repartition(40)
+    shared = ngram_join._shared_shingles(copies, 4, (85, 100)).collect()
+    assert shared and {r.n for r in shared} == {2} and len(shared) == 2 * len({r.key for r in shared})
