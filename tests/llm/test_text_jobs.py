@@ -397,3 +397,10 @@ def test_copies_in_many_tasks_are_no_crowd(spark):
     copies = spark.createDataFrame([(t,) for t in texts * 40], "text string").repartition(40)
     shared = ngram_join._shared_shingles(copies, 4, (85, 100)).collect()
     assert shared and {r.n for r in shared} == {2} and len(shared) == 2 * len({r.key for r in shared})
+
+
+def test_a_filter_of_several_parts_holds_all_of_them(spark):
+    parts = [spark.range(a, a + 300).select((F.col("id") * 7919).alias("node")) for a in (0, 10_000)]
+    seen = ngram_join.seen_filter(*parts)
+    assert ngram_join.maybe_seen(np.array([r.node for p in parts for r in p.collect()]), seen).all()
+    assert np.array_equal(seen, ngram_join.seen_filter(parts[0].union(parts[1])))
