text_fingerprints ranks a few k-mers for each unfilled slot, not the whole text

Symptom: Order-sensitive fingerprints took 2,277 CPU seconds per GB of documents, nearly all of it in the JVM.
Evidence: On 10,000 documents, 21 of 29 CPU seconds went into slots that few k-mers chose. Each of them built and sorted a struct for every k-mer of the text to keep the first two, and finding these slots compared all slots with each other.
Fix: A filter first keeps the k-mers whose hash for the slot is low, about eight, and only these are sorted. If fewer than two are left, all are ranked as before. Unfilled slots are found by a set difference. Fingerprints are the same.
Effect: at 0.6 GB of input CPU 1852 -> 1015 s, shuffle 1.24 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 77 -> 38 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 15816 -> 7821 s, shuffle 12.32 -> 12.32 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 192 -> 93 s, peak JVM execution memory of a task 137 -> 137 MB; with hot keys, at 0.6 GB of input CPU 1531 -> 721 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 75 -> 28 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -25,6 +25,7 @@ KEEP = 2
 SLOTS = 64
 PLACE_BITS = 28          # a k-mer's place in the text, kept beside its hash in one long
 LONG_WORD = 16           # characters, above which a word is taken by characters
+CANDIDATES = 8           # about how many k-mers a slot without enough of its own puts in order
 LOWEST = -(1 << 63)
 
 
@@ -46,8 +47,8 @@ def add_signature(df: DataFrame, text: str, name: str) -> DataFrame:
     Null counts as the empty text, which has one k-mer: the empty word.
     Equal texts get equal signatures.
     """
-    w, s, o, t, u = (f"_{name}_{x}" for x in ("words", "sorted", "numbered", "least", "full"))
-    words, kmers, numbered, least, full = map(F.col, (w, s, o, t, u))
+    w, s, o, t, u, b, c = (f"_{name}_{x}" for x in ("words", "sorted", "numbered", "least", "full", "bound", "open"))
+    words, kmers, numbered, least, full, bound, unfilled = map(F.col, (w, s, o, t, u, b, c))
 
     def packed(word, i):
         following = [F.get(words, i + j) for j in range(1, K)]
@@ -72,14 +73,21 @@ def add_signature(df: DataFrame, text: str, name: str) -> DataFrame:
         starts = ~_slot(F.get(least, i - 1)).eqNullSafe(_slot(x)) & _slot(F.get(least, i + KEEP - 1)).eqNullSafe(_slot(x))
         return F.when(starts, tuple_hash(_slot(x), F.slice(least, i + 1, KEEP)))
 
-    def filled_slot(slot):
-        ranked = F.sort_array(F.transform(numbered, lambda x: F.struct(
+    def candidates(slot):
+        return F.filter(numbered, lambda x: (F.xxhash64(_kmer(x), slot) < bound) | (_slot(x) == slot))
+
+    def filled_slot(slot, low):
+        # the first KEEP are among the candidates; where chance left too few of these, all k-mers are ranked
+        ranked = F.sort_array(F.transform(F.when(F.size(low) >= KEEP, low).otherwise(numbered), lambda x: F.struct(
             (_slot(x) != slot).alias("other"),
             F.when(_slot(x) == slot, _kmer(x)).otherwise(F.xxhash64(_kmer(x), slot)).alias("rank"), x.alias("x"))))
         return tuple_hash(slot, F.transform(F.slice(ranked, 1, KEEP), lambda y: y["x"]))
 
+    # hashes spread evenly over all longs: CANDIDATES of a text lie below its bound, or half of a short text
+    n = F.size(numbered)
+    low_hash = F.when(n > 2 * CANDIDATES, F.lit(LOWEST) + F.floor(F.lit(1 << 62) / n) * (4 * CANDIDATES)).otherwise(F.lit(0))
     every = F.sequence(F.lit(-SLOTS // 2).cast("long"), F.lit(SLOTS // 2 - 1).cast("long"))
-    lacking = F.filter(every, lambda v: ~F.exists(full, lambda y: F.shiftright(y, 26) == F.pmod(v, F.lit(SLOTS))))
+    lacking = F.array_except(every, F.transform(full, lambda y: _slot(F.shiftleft(y, 32))))
     value = F.coalesce(F.col(text), F.lit(""))
     pieces = F.flatten(F.transform(F.split(value, " "), lambda word: F.when(
         F.length(word) > LONG_WORD, F.split(word, "")).otherwise(F.array(word))))
@@ -88,9 +96,10 @@ def add_signature(df: DataFrame, text: str, name: str) -> DataFrame:
             .withColumn(o, F.sort_array(F.transform(kmers, number_repeat)))
             .withColumn(t, F.filter(numbered, lambda x, i: ~_slot(F.get(numbered, i - KEEP)).eqNullSafe(_slot(x))))
             .withColumn(u, F.array_compact(F.transform(least, full_slot)))
-            .withColumn(name, F.when(F.size(full) == SLOTS, F.sort_array(full)).otherwise(
-                F.sort_array(F.concat(full, F.transform(lacking, filled_slot)))))
-            .drop(w, s, o, t, u))
+            .withColumn(b, low_hash)
+            .withColumn(c, F.transform(lacking, lambda v: F.struct(v.alias("slot"), candidates(v).alias("low"))))
+            .withColumn(name, F.sort_array(F.concat(full, F.transform(unfilled, lambda y: filled_slot(y["slot"], y["low"])))))
+            .drop(w, s, o, t, u, b, c))
 
 
 def fingerprint(signature: Column) -> Column:

@@ -87,6 +87,19 @@ def test_fingerprints_of_texts_in_two_scripts(spark):
     assert len(a & b) > 20 and len(c & d) > 20   # about 0.8 ** 2 of 64 slots
 
 
+@pytest.mark.parametrize("candidates", [0, 1, 8])
+def test_fingerprints_do_not_depend_on_how_many_kmers_a_slot_compares(spark, monkeypatch, candidates):
+    # fingerprints are kept and compared later, so those of each kind of text stay as they are
+    monkeypatch.setattr(order_minhash, "CANDIDATES", candidates)
+    words = [f"w{i}" for i in range(300)]
+    texts = [None, "", "a", " ".join(words[:20]), " ".join(words[:100]), " ".join(words), "a b " * 90, "漢字" * 60]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    signed = order_minhash.add_signature(df, "text", "s").orderBy("i")
+    assert [r.h for r in signed.select(F.xxhash64("s").alias("h")).collect()] == [
+        2186435677357186448, 2186435677357186448, -1848820031866987372, 6146968693020863341,
+        2387517418835640091, 4887238736571877221, -6087336608868633596, 7694006705683586016]
+
+
 def test_encoder_equals_library():
     rng = random.Random(1)
     parts = list("ab'sre  \n\t\x1c\x85\xa0 .,!é́İΣσ漢1234<|>Éß") + ["'ll", "<|endoftext|>", "\r\n", "word"]
