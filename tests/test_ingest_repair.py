@@ -1,11 +1,13 @@
 """A warehouse must come out the same when a page lands late or a job breaks off half-way."""
 
 import os
+import re
 
 import pytest
 
 from conftest import data_dir
 from pitchside.plans import ingest, publish, scouting
+from pitchside.plans.matches import DEFAULT_FOCUS_TEAM
 from pitchside.sources.store import WarehouseStore
 from pitchside.sources.tables import read_table, table_path
 
@@ -77,6 +79,28 @@ def test_several_tasks_write_many_small_matches(spark, scratch):
     assert len(written) > 1
 
 
+def test_copies_of_a_row_are_written_once(spark, scratch):
+    rows = [(m, None if m == 2 else "2024-05-01", seq, "x") for m in (1, 1, 2, 2, None, None) for seq in (0, 1, None)]
+    df = spark.createDataFrame(rows, "match_id long, match_date string, file_seq int, type string")
+    publish.write_match_partitions(df, scratch, row_key=["file_seq"])
+    stored = publish.read_match_partitions(spark, scratch).selectExpr("match_id", "file_seq", "type")
+    assert _rows(stored) == sorted({(seq, m, "x") for m, _, seq, _ in rows}, key=str)
+
+
+def test_download_selects_events_before_it_drops_copies(spark, scratch, monkeypatch):
+    plans, write = {}, publish.write_match_partitions
+
+    def watched(df, path, *args, **kwargs):
+        plans[os.path.basename(path)] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(publish, "write_match_partitions", watched)
+    counts = publish.download_team_matches(spark, data_dir("sf0.001"), out=scratch)
+    assert not re.search(r"Aggregate \[.*file_seq", plans["events"])
+    stored = publish.read_match_partitions(spark, f"{scratch}/team_matches/{DEFAULT_FOCUS_TEAM}/events")
+    assert stored.count() == counts.selectExpr("sum(event_rows)").first()[0] > 0
+
+
 def test_enriched_matches_are_not_read_back(spark, scratch):
     rows = publish.enrich_team_match(spark, data_dir("sf0.001"), scratch)
     assert rows.inputFiles() == []     # one file per match would be listed and opened again
